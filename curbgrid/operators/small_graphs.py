@@ -1,0 +1,38 @@
+"""Finish a graph problem in one task once a count has shown that the graph is small.
+
+Graphs between zones or grid cells are aggregates: trips change their weights, not their size. An
+algorithm of many short steps takes milliseconds on such a graph in memory, and one Spark job per
+step otherwise. Every operator that uses this also has a join-based form for larger graphs.
+"""
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+ONE_TASK_SETTING = "spark.curbgrid.maxRowsInOneTask"
+DEFAULT_ONE_TASK_ROWS = 1_000_000
+
+
+def fits_one_task(frame: DataFrame, rows: int) -> bool:
+    """Whether the session of ``frame`` allows one task to hold this many rows."""
+    return rows <= int(frame.sparkSession.conf.get(ONE_TASK_SETTING, str(DEFAULT_ONE_TASK_ROWS)))
+
+
+def solve_in_one_task(
+    frame: DataFrame, solve: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Apply ``solve`` to all rows of ``frame``, sorted so that the outcome is repeatable."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if parts := list(batches):
+            rows = pd.concat(parts)
+            yield solve(rows.sort_values(list(rows.columns), ignore_index=True))
+
+    return frame.coalesce(1).mapInPandas(run, schema)
+
+
+def number_nodes(links: pd.DataFrame) -> tuple[pd.Index, pd.Series, pd.Series]:
+    """The sorted node ids of ``source, target`` links, and both ends as positions among them."""
+    positions, nodes = pd.factorize(pd.concat([links["source"], links["target"]]), sort=True)
+    return nodes, positions[: len(links)], positions[len(links) :]
