@@ -5,6 +5,7 @@ generates a method too long for the JVM to compile, and runs ten times slower.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,24 @@ def spacing(resolution: int) -> float:
     return math.degrees(abs(lattice_step(resolution)))
 
 
+def locator() -> Callable[..., Column]:
+    """The function of longitude, latitude and resolution behind ``locate``, for use from SQL."""
+    frames, tables = face_frames(), base_cell_tables()
+
+    @F.arrow_udf("id bigint, face bigint, a bigint, b bigint")
+    def hexagon(x: pa.Array, y: pa.Array, resolutions: pa.Array) -> pa.Array:
+        x, y, resolutions = (column.to_numpy(zero_copy_only=False) for column in (x, y, resolutions))
+        known = (abs(x) <= 180) & (abs(y) <= 90) & (resolutions >= 0) & (resolutions <= MAX_RESOLUTION)
+        found = np.zeros((4, len(x)), np.int64)
+        for resolution in map(int, np.unique(resolutions[known])):
+            rows = known & (resolutions == resolution)
+            place = _lattice_point(frames, np.radians(x[rows]), np.radians(y[rows]), resolution)
+            found[:, rows] = _encode(*tables, *place, resolution), *place
+        return pa.StructArray.from_arrays(list(found), ["id", "face", "a", "b"], mask=pa.array(~known))
+
+    return hexagon
+
+
 def locate(longitude: str, latitude: str, resolution: int = DEFAULT_RESOLUTION) -> Column:
     """A point's hexagon as ``struct<id, face, a, b>``: its bigint id and its place on a lattice.
 
@@ -33,17 +52,7 @@ def locate(longitude: str, latitude: str, resolution: int = DEFAULT_RESOLUTION)
     """
     if not 0 <= resolution <= MAX_RESOLUTION:
         raise ValueError(f"resolution must be from 0 to {MAX_RESOLUTION}, not {resolution}")
-    frames, tables = face_frames(), base_cell_tables()
-
-    @F.arrow_udf("id bigint, face bigint, a bigint, b bigint")
-    def hexagon(x: pa.Array, y: pa.Array) -> pa.Array:
-        degrees = np.stack([x.to_numpy(zero_copy_only=False), y.to_numpy(zero_copy_only=False)])
-        on_globe = (np.abs(degrees[0]) <= 180) & (np.abs(degrees[1]) <= 90)
-        place = _lattice_point(frames, *np.radians(np.where(on_globe, degrees, 0)), resolution)
-        columns = [_encode(*tables, *place, resolution), *place]
-        return pa.StructArray.from_arrays(columns, ["id", "face", "a", "b"], mask=pa.array(~on_globe))
-
-    return hexagon(F.expr(f"double({longitude})"), F.expr(f"double({latitude})"))
+    return locator()(F.expr(f"double({longitude})"), F.expr(f"double({latitude})"), F.lit(resolution))
 
 
 def outline(hexagon: str, resolution: int = DEFAULT_RESOLUTION) -> Column:

@@ -8,6 +8,10 @@ the numbers of the edge they come from, so the grid has no influence on which si
 None of these formulas loops, so joins on pieces stay within whole-stage code generation.
 """
 
+PIECE_TYPE = """struct<bottom: double, top: double,
+    west_x: double, west_y: double, west_slope: double,
+    east_x: double, east_y: double, east_slope: double>"""
+
 
 def wall_at(piece: str, wall: str, y: str) -> str:
     """The longitude of the piece's ``'west'`` or ``'east'`` wall at latitude ``y``."""
@@ -22,13 +26,6 @@ def contains(piece: str, x: str, y: str) -> str:
     )
 
 
-def corners(piece: str) -> str:
-    """The four corners as an array of positions, counter-clockwise from the south-west."""
-    order = [("west", "bottom"), ("east", "bottom"), ("east", "top"), ("west", "top")]
-    points = (f"array({wall_at(piece, wall, f'{piece}.{y}')}, {piece}.{y})" for wall, y in order)
-    return f"array({', '.join(points)})"
-
-
 def _gap(piece: str, wall: str, other: str, other_wall: str, y: str) -> str:
     """How far one wall lies east of another. Subtracting the large terms first keeps precision."""
     return (

@@ -63,6 +63,12 @@ def from_shape(shape: str, multi: str, decimals: int = 6) -> str:
         array_join(transform({shape}, polygon -> {polygon}), ', '), IF({multi}, ')', ''))"""
 
 
+def line_to_shape(text: str) -> str:
+    """A ``LINESTRING`` as a shape of one open ring, so that it can be measured; else null."""
+    positions_text = rf"regexp_extract({text}, r'(?is)\A\s*+LINESTRING(.*)', 1)"
+    return to_shape(f"concat('POLYGON (', {positions_text}, ')')")
+
+
 def is_multi(text: str) -> str:
     """True if the text starts as a ``MULTIPOLYGON``."""
     return rf"({text} RLIKE r'(?i)\A\s*+MULTIPOLYGON')"

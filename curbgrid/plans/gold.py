@@ -17,6 +17,7 @@ from curbgrid.sources.warehouse import Warehouse
 from curbgrid.trips import BOTH_ENDS, DROPOFF, PICKUP, End
 
 TABLE = "trips_gold"
+HEXAGON_TABLE = "trips_gold_h3"
 INDEXED_TRIPS_VIEW = "trips_indexed"
 INDEXED_ZONES_VIEW = "zones_indexed"
 PICKUP_ZONE_VIEW = "trips_with_pickup_zone"
@@ -101,6 +102,12 @@ def with_hexagons(trips: DataFrame, resolution: int = hexagons.DEFAULT_RESOLUTIO
     )
 
 
+def keyed_by_hexagon(gold: DataFrame, resolution: int = hexagons.DEFAULT_RESOLUTION) -> DataFrame:
+    """Gold rows of either pipeline with ``pickup_h3`` and ``dropoff_h3`` in place of the cells."""
+    swapped = {end.column("cell"): end.column("h3") for end in BOTH_ENDS}
+    return with_hexagons(gold, resolution).select(*(swapped.get(name, name) for name in gold.columns))
+
+
 def gold_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table: each trip with its pickup zone, dropoff zone, grid cells and straight line."""
     zones = ZoneMap.read(spark, data_dir).index("zone")
@@ -108,6 +115,13 @@ def gold_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(Warehouse.scratch(spark), with_pickup, zones)
 
 
+def gold_hex_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table keyed by resolution-9 hexagons, for consumers that expect H3 ids."""
+    zones = ZoneMap.read(spark, data_dir).index("zone")
+    rows = gold_rows(silver.with_points(TRIPS.read(spark, data_dir)), zones)
+    return Warehouse.scratch(spark).create_if_absent(HEXAGON_TABLE, lambda: keyed_by_hexagon(rows))
+
+
 def trips_indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver trip with the grid cells of both ends and its line, also as a session view."""
     indexed = index_trips(silver.with_points(TRIPS.read(spark, data_dir)))

@@ -22,7 +22,7 @@ def exists(name: str) -> bool:
 def statement(name: str) -> str:
     """The statement with all that it uses, ready to run on views of the input tables."""
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in dict.fromkeys(_steps(name)))
-    return f"WITH RECURSIVE {steps}\nSELECT * FROM {name}"
+    return f"WITH {steps}\nSELECT * FROM {name}"
 
 
 def _steps(name: str) -> list[str]:
