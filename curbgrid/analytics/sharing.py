@@ -3,10 +3,12 @@
 Only the existence of a partner matters, so pairs of trips are not listed. Trips are grouped into
 *cells* so small that any two trips in one are partners. A cell with two different trips is settled
 by that alone, however many it holds, which disposes of every crowd. The lonely cells are compared
-with the boxes of the bounded number of cells around them, and single trips only where a box
-straddles a limit.
+with the bounding balls of the limited number of cells around them, and single trips only where a
+ball straddles a limit.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +22,12 @@ from curbgrid.trips import DROPOFF, PICKUP
 PARTNER_SECONDS = 300
 PARTNER_METRES = 200.0
 # Buckets hold this many cells along each axis: few enough to search, and a search reaches only few.
-CELLS_PER_BUCKET = 12
-SLOTS_PER_BUCKET = 6
+CELLS_PER_BUCKET = 16
+SLOTS_PER_BUCKET = 8
 
 _CELL = ("pickup_date", "slot", "start_cube", "end_cube")
 _OTHER_CELL = tuple(f"other_{name}" for name in _CELL)
+_BALLS = ("starts", "ends")
 
 
 def count_shareable(
@@ -35,56 +38,85 @@ def count_shareable(
     A partner has another ``trip_id``, is picked up within ``seconds``, and starts and ends within
     ``metres`` of the trip's own ends.
     """
-    side, reach, micros = sphere.cube_side_within(metres), sphere.chord_for(metres), seconds * 10**6
-    rows = _place_in_cells(trips, seconds, side)
+    limits = _Limits(seconds, metres)
+    rows = limits.place_in_cells(trips)
     cells = Lookup.of(_summarise(rows, *_CELL))
-
-    bucket_side = CELLS_PER_BUCKET * side
-    bucket = bucket_of(
-        {"other_slot": SLOTS_PER_BUCKET}
-        | along_axes("other_starts.low", bucket_side)
-        | along_axes("other_ends.low", bucket_side)
-    )
-    searched = (
-        {("slot - 1", "slot + 1"): SLOTS_PER_BUCKET}
-        | around("starts.low", "starts.high", reach, bucket_side)
-        | around("ends.low", "ends.high", reach, bucket_side)
-    )
-    others = cells.narrowed(lambda found: _as_other(found).withColumn("_bucket", F.expr(bucket)))
-    lonely = with_buckets(cells.rows.where("low_id = high_id"), searched)
+    others = cells.prefixed("other_").select("*", f"{limits.bucket_of_other} AS _bucket")
+    lonely = limits.with_buckets_around(cells.rows.where("low_id = high_id"))
     verdicts, found = checkpoint_with_totals(
-        others.join(lonely, ["_bucket"], _some_are_partners(micros, reach))
+        others.join(lonely, ["_bucket"], limits.may_hold_partner)
         .groupBy(*_CELL, "trips")
-        .agg(
-            F.expr(f"bool_or({_all_are_near(micros, reach)}) AS certain"),
-            F.collect_list(F.struct(*_OTHER_CELL)).alias("nearby"),
-        ),
+        .agg(F.expr(f"bool_or({limits.all_are_near}) AS certain")),
         doubtful="count_if(NOT certain)",
     )
-    counts = cells.rows.selectExpr(
-        "pickup_date", "trips", "IF(low_id < high_id, trips, 0L) AS shareable"
-    ).union(verdicts.where("certain").selectExpr("pickup_date", "0L", "trips"))
+    partnered = verdicts.where("certain").select("pickup_date", "trips")
     if found["doubtful"]:
-        doubts = verdicts.where("NOT certain").selectExpr(*_CELL, "inline(nearby)")
-        confirmed = _compare_trips(rows, Lookup.of(doubts), _some_are_partners(micros, reach))
-        counts = counts.union(confirmed.selectExpr("pickup_date", "0L", "trips"))
-    return counts.groupBy("pickup_date").agg(
-        F.sum("trips").alias("trips"), F.sum("shareable").alias("shareable")
+        doubtful = cells.rows.join(verdicts.where("NOT certain"), list(_CELL), "left_semi")
+        around_doubtful = Lookup.of(limits.with_buckets_around(doubtful))
+        doubts = around_doubtful.join(others.rows, ["_bucket"], limits.may_hold_partner)
+        partnered = partnered.union(_compare_trips(rows, doubts, limits))
+    return (
+        cells.rows.selectExpr("pickup_date", "trips", "IF(low_id < high_id, trips, 0L) AS shareable")
+        .union(partnered.selectExpr("pickup_date", "0L", "trips"))
+        .groupBy("pickup_date")
+        .agg(F.sum("trips").alias("trips"), F.sum("shareable").alias("shareable"))
     )
 
 
-def _place_in_cells(trips: DataFrame, seconds: int, side: float) -> DataFrame:
-    usable = trips.where(f"{PICKUP.is_valid} AND {DROPOFF.is_valid} AND pickup_datetime IS NOT NULL")
-    return usable.selectExpr(
-        "trip_id",
-        f"{clock.microseconds('pickup_datetime')} AS time",
-        f"{sphere.vector(*PICKUP.point)} AS origin",
-        f"{sphere.vector(*DROPOFF.point)} AS destination",
-        "date(pickup_datetime) AS pickup_date",
-        f"{clock.period('pickup_datetime', seconds)} AS slot",
-        f"{sphere.cube('origin', side)} AS start_cube",
-        f"{sphere.cube('destination', side)} AS end_cube",
-    )
+@dataclass(frozen=True)
+class _Limits:
+    """How far partners may be apart, and the cells, buckets and SQL conditions that follow from it."""
+
+    seconds: int
+    metres: float
+
+    def place_in_cells(self, trips: DataFrame) -> DataFrame:
+        usable = trips.where(f"{PICKUP.is_valid} AND {DROPOFF.is_valid} AND pickup_datetime IS NOT NULL")
+        side = sphere.cube_side_within(self.metres)
+        return usable.selectExpr(
+            "trip_id",
+            f"{clock.microseconds('pickup_datetime')} AS time",
+            f"{sphere.vector(*PICKUP.point)} AS origin",
+            f"{sphere.vector(*DROPOFF.point)} AS destination",
+            "date(pickup_datetime) AS pickup_date",
+            f"{clock.period('pickup_datetime', self.seconds)} AS slot",
+            f"{sphere.cube('origin', side)} AS start_cube",
+            f"{sphere.cube('destination', side)} AS end_cube",
+        )
+
+    def with_buckets_around(self, cells: DataFrame) -> DataFrame:
+        ranges = {("slot - 1", "slot + 1"): SLOTS_PER_BUCKET}
+        for ball in _BALLS:
+            ranges |= around(ball, f"{ball}.radius + {self._reach}", self._bucket_side)
+        return with_buckets(cells, ranges)
+
+    @property
+    def bucket_of_other(self) -> str:
+        coordinates = {"other_slot": SLOTS_PER_BUCKET}
+        for ball in _BALLS:
+            coordinates |= along_axes(f"other_{ball}", self._bucket_side)
+        return bucket_of(coordinates)
+
+    @property
+    def may_hold_partner(self) -> str:
+        """True if the other group may hold a partner for a lonely one; exact for single points."""
+        near = (f"{sphere.least_chord(ball, f'other_{ball}')} <= {self._reach}" for ball in _BALLS)
+        return f"""greatest(other_earliest - latest, earliest - other_latest) <= {self.seconds * 10**6}
+            AND (other_low_id != low_id OR other_high_id != low_id) AND {" AND ".join(near)}"""
+
+    @property
+    def all_are_near(self) -> str:
+        near = (f"{sphere.greatest_chord(ball, f'other_{ball}')} <= {self._reach}" for ball in _BALLS)
+        return f"""greatest(other_latest - earliest, latest - other_earliest) <= {self.seconds * 10**6}
+            AND {" AND ".join(near)}"""
+
+    @property
+    def _reach(self) -> str:
+        return f"{sphere.chord_for(self.metres)!r}D"
+
+    @property
+    def _bucket_side(self) -> float:
+        return CELLS_PER_BUCKET * sphere.cube_side_within(self.metres)
 
 
 def _summarise(rows: DataFrame, *keys: str) -> DataFrame:
@@ -95,37 +127,20 @@ def _summarise(rows: DataFrame, *keys: str) -> DataFrame:
         F.max("trip_id").alias("high_id"),
         F.min("time").alias("earliest"),
         F.max("time").alias("latest"),
-        F.expr(sphere.box_around("origin")).alias("starts"),
-        F.expr(sphere.box_around("destination")).alias("ends"),
+        F.expr(sphere.ball_around("origin")).alias("starts"),
+        F.expr(sphere.ball_around("destination")).alias("ends"),
     )
 
 
-def _as_other(frame: DataFrame) -> DataFrame:
-    return frame.toDF(*(f"other_{name}" for name in frame.columns))
-
-
-def _some_are_partners(micros: int, reach: float) -> str:
-    """True if the other group may hold a partner for a lonely one; exact for groups of one point."""
-    return f"""other_earliest - latest <= {micros} AND earliest - other_latest <= {micros}
-        AND (other_low_id != low_id OR other_high_id != low_id)
-        AND {sphere.least_chord("ends", "other_ends")} <= {reach!r}D
-        AND {sphere.least_chord("starts", "other_starts")} <= {reach!r}D"""
-
-
-def _all_are_near(micros: int, reach: float) -> str:
-    return f"""other_latest - earliest <= {micros} AND latest - other_earliest <= {micros}
-        AND {sphere.greatest_chord("ends", "other_ends")} <= {reach!r}D
-        AND {sphere.greatest_chord("starts", "other_starts")} <= {reach!r}D"""
-
-
-def _compare_trips(rows: DataFrame, doubts: Lookup, are_partners: str) -> DataFrame:
-    """The trips of doubtful cells that do have a partner in one of the cells in question."""
+def _compare_trips(rows: DataFrame, doubts: DataFrame, limits: _Limits) -> DataFrame:
+    """``pickup_date, trips`` of the points that have a partner within a doubtful pair of cells."""
+    pairs = Lookup.of(doubts.select(*_CELL, *_OTHER_CELL))
     point = [*_CELL, "time", "origin", "destination"]
-    involved = doubts.narrowed(lambda pairs: pairs.select(*_CELL).union(pairs.select(*_OTHER_CELL)))
+    involved = pairs.narrowed(lambda found: found.select(*_CELL).union(found.select(*_OTHER_CELL)))
     points = Lookup.of(_summarise(involved.join(rows, _CELL, how="left_semi"), *point))
-    asking = doubts.join(points.rows, _CELL)
-    matched = points.narrowed(_as_other).join(asking, _OTHER_CELL, are_partners, "left_semi")
-    return matched.select(*point, "trips").distinct()
+    asking = pairs.join(points.rows, _CELL)
+    matched = points.prefixed("other_").join(asking, _OTHER_CELL, limits.may_hold_partner)
+    return matched.select(*point, "trips").distinct().select("pickup_date", "trips")
 
 
 def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:

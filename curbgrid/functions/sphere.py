@@ -75,27 +75,24 @@ def cube_side_within(metres: float) -> float:
     return chord_for(metres) / math.sqrt(3) * (1 - 1e-9)
 
 
-def box_around(point: str) -> str:
-    """An aggregate: the *box* ``struct<low, high>`` of two vectors that bound a group's vectors."""
-    low, high = (
-        ", ".join(f"'{axis}', {extreme}({point}.{axis})" for axis in AXES)
-        for extreme in ("min", "max")
-    )
-    return f"named_struct('low', named_struct({low}), 'high', named_struct({high}))"
+def ball_around(point: str) -> str:
+    """An aggregate: a *ball* ``struct<x, y, z, radius>`` that holds all of a group's vectors."""
+    centre = (f"'{axis}', (min({point}.{axis}) + max({point}.{axis})) * 0.5D" for axis in AXES)
+    diagonal = _norm([f"(max({point}.{axis}) - min({point}.{axis}))" for axis in AXES])
+    return f"named_struct({', '.join(centre)}, 'radius', {diagonal} * 0.5D)"
 
 
-def box_of(point: str) -> str:
-    """The box of a single vector."""
-    return f"named_struct('low', {point}, 'high', {point})"
+def ball_of(point: str) -> str:
+    """The ball of a single vector."""
+    centre = (f"'{axis}', {point}.{axis}" for axis in AXES)
+    return f"named_struct({', '.join(centre)}, 'radius', 0D)"
 
 
 def least_chord(a: str, b: str) -> str:
-    """No vector of box ``a`` is nearer than this to one of box ``b``."""
-    return _norm(
-        [f"greatest({a}.low.{i} - {b}.high.{i}, {b}.low.{i} - {a}.high.{i}, 0D)" for i in AXES]
-    )
+    """No vector of ball ``a`` is nearer than this to one of ball ``b``."""
+    return f"({chord(a, b)} - {a}.radius - {b}.radius)"
 
 
 def greatest_chord(a: str, b: str) -> str:
-    """No vector of box ``a`` is farther than this from one of box ``b``."""
-    return _norm([f"greatest({a}.high.{i} - {b}.low.{i}, {b}.high.{i} - {a}.low.{i})" for i in AXES])
+    """No vector of ball ``a`` is farther than this from one of ball ``b``."""
+    return f"({chord(a, b)} + {a}.radius + {b}.radius)"

@@ -2,18 +2,19 @@
 
 Single nodes move to the neighbouring group that raises modularity most; then whole groups do; and
 so on in turn until no move helps.
+
+A *grouping* is a ``Lookup`` of ``node``, its ``strength`` and the ``label`` of its group.
 """
 
+from dataclasses import dataclass
 from itertools import count
+from typing import Self
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbgrid.operators.lookup import Lookup
-from curbgrid.operators.small_graphs import fits_one_task, number_nodes, solve_in_one_task
-from curbgrid.runtime import checkpoint, checkpoint_with_totals
+from curbgrid.runtime import checkpoint_with_totals
 
 MIN_GAIN = 1e-9
 
@@ -25,145 +26,100 @@ def communities(links: DataFrame, start: DataFrame) -> DataFrame:
     ``start`` gives every ``node`` a bigint ``label``, a known grouping that the result is at least
     as good as. In the result, moving any one node gains at most ``MIN_GAIN``.
     """
-    both_ways = (
-        links.selectExpr("stack(2, source, target, target, source) AS (source, target)", "weight")
-        .groupBy("source", "target")
-        .agg(F.expr("double(sum(weight)) AS weight"))
-    )
-    labelled = Lookup.of(start.selectExpr("node AS source", "label")).join(both_ways, ["source"])
-    labelled, found = checkpoint_with_totals(labelled, rows="count(*)", weight="sum(weight)")
-    if fits_one_task(labelled, found["rows"]):
-        schema = "node bigint, strength double, community bigint"
-        return solve_in_one_task(labelled, _group_in_memory, schema)
-    return _group_with_joins(labelled, found["weight"])
-
-
-def _group_with_joins(labelled: DataFrame, total: float) -> DataFrame:
-    links = labelled.selectExpr("source", "target", f"weight / {total!r}D AS weight")
-    labels = Lookup.of(labelled.selectExpr("source AS node", "label").distinct())
+    both_ways_and_stays = """stack(4,
+        source, target, double(weight), target, source, double(weight),
+        source, source, 0D, target, target, 0D)"""
+    graph = _Graph.of(links.selectExpr(both_ways_and_stays))
+    strengths = graph.links.groupBy("source").sum("weight").toDF("node", "strength")
+    grouping = Lookup.of(strengths.join(start, "node"))
     while True:
-        labels = _move_with_joins(links, labels) or labels
-        between = checkpoint(_between_groups(links, labels))
-        apart = Lookup.of(between.selectExpr("source AS node", "source AS label").distinct())
-        merged = _move_with_joins(between, apart)
-        if merged is None:
+        grouping = graph.settle(graph.rate(grouping))
+        between_groups = graph.contract(grouping)
+        groups = between_groups.rate(grouping.narrowed(_groups_as_nodes))
+        if groups.totals["best_mover"] is None:
             break
-        renamed = merged.narrowed(lambda rows: rows.toDF("label", "merged"))
-        labels = Lookup.of(renamed.join(labels.rows, ["label"]).selectExpr("node", "merged AS label"))
-    strengths = labelled.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
-    names = Lookup.of(labels.rows.groupBy("label").agg(F.min("node").alias("community")))
-    return names.join(labels.join(strengths, ["node"]), ["label"]).drop("label")
-
-
-def _with_labels(links: DataFrame, labels: Lookup) -> DataFrame:
-    at_source = labels.narrowed(lambda rows: rows.toDF("source", "own"))
-    at_target = labels.narrowed(lambda rows: rows.toDF("target", "label"))
-    return at_target.join(at_source.join(links, ["source"]), ["target"])
-
-
-def _between_groups(links: DataFrame, labels: Lookup) -> DataFrame:
-    summed = _with_labels(links, labels).groupBy("own", "label").sum("weight")
-    return summed.toDF("source", "target", "weight")
-
-
-def _weigh_groups(links: DataFrame, labels: Lookup) -> Lookup:
-    """Each group's ``volume``, and the grouping's modularity among the totals."""
-    groups = _with_labels(links, labels).groupBy("label").agg(
-        F.sum("weight").alias("volume"), F.expr("sum(IF(own = label, weight, 0D)) AS inside")
-    )
-    return Lookup.of(groups, modularity="sum(inside - volume * volume)")
-
-
-def _move_with_joins(links: DataFrame, labels: Lookup) -> Lookup | None:
-    """Move nodes until none gains; None if none did. The weights add up to 1.
-
-    Many nodes move at once. Moves can spoil each other, so a step that doesn't raise modularity is
-    tried again with half as many, down to the single best move, which always does.
-    """
-    first, groups = labels, _weigh_groups(links, labels)
-    for step in count():
-        moves, found = checkpoint_with_totals(
-            _best_moves(links, labels, groups), best="max(struct(gain, node)).node"
+        merged = between_groups.settle(groups).select("node AS label", "label AS merged")
+        relabelled = merged.join(grouping.rows, ["label"])
+        grouping = Lookup.of(relabelled.selectExpr("node", "strength", "merged AS label"))
+    names = grouping.narrowed(lambda rows: rows.groupBy("label").agg(F.min("node").alias("community")))
+    return names.join(grouping.rows, ["label"]).select("node", "strength", "community")
+
+
+@dataclass(frozen=True)
+class _Graph:
+    """Links in both directions and from every node to itself, with their total weight."""
+
+    links: DataFrame
+    total: float
+
+    @classmethod
+    def of(cls, links: DataFrame) -> Self:
+        named = links.toDF("source", "target", "weight")
+        summed = named.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+        stored, found = checkpoint_with_totals(summed, weight="coalesce(sum(weight), 1D)")
+        return cls(stored, found["weight"])
+
+    def contract(self, grouping: Lookup) -> Self:
+        """The graph whose nodes are the groups."""
+        links = self.links
+        for end in ("source", "target"):
+            links = grouping.select(f"node AS {end}", f"label AS {end}_label").join(links, [end])
+        return self.of(links.select("source_label", "target_label", "weight"))
+
+    def rate(self, grouping: Lookup) -> Lookup:
+        """Add each node's ``better`` group and the ``gain`` of moving there alone.
+
+        The totals hold the ``modularity``, and the ``best_mover`` if any node gains.
+        """
+        ties = (
+            grouping.select("node AS target", "label")
+            .join(self.links, ["target"])
+            .groupBy(F.col("source").alias("node"), "label")
+            .agg(
+                F.sum("weight").alias("weight"),
+                F.expr("sum(IF(source = target, 0D, weight)) AS to_others"),
+                F.expr("bool_or(source = target) AS is_own"),
+            )
         )
-        if found["best"] is None:
-            break
-        for halvings in count():
-            chance = f"abs(xxhash64(node, {step}) / pow(2D, 63D)) <= {0.5**halvings}D"
-            chosen = moves.where(f"node = {found['best']} OR {chance}")
-            trial = Lookup.of(
-                labels.rows.join(chosen, "node", "left").selectExpr(
-                    "node", "coalesce(better, label) AS label"
-                )
+        volumes = grouping.narrowed(_groups_as_nodes).select("label", "strength AS volume")
+        total = f"{self.total!r}D"
+        by_chance = f"strength * (volume - IF(is_own, strength, 0D)) / {total}"
+        rated = (
+            volumes.join(ties, ["label"])
+            .selectExpr("*", "sum(weight) OVER (PARTITION BY node) AS strength")
+            .selectExpr("*", f"round(2D * (to_others - {by_chance}) / {total}, 12) AS worth")
+            .selectExpr("*", "max(struct(worth, label)) OVER (PARTITION BY node) AS best")
+            .where("is_own")
+            .selectExpr(
+                "node",
+                "strength",
+                "label",
+                "best.label AS better",
+                "best.worth - worth AS gain",
+                f"(weight - strength * volume / {total}) / {total} AS modularity",
             )
-            trial_groups = _weigh_groups(links, trial)
-            if trial_groups.totals["modularity"] > groups.totals["modularity"] + MIN_GAIN / 2:
-                labels, groups = trial, trial_groups
-                break
-    return None if labels is first else labels
-
-
-def _best_moves(links: DataFrame, labels: Lookup, groups: Lookup) -> DataFrame:
-    """For each node that can raise modularity: the ``better`` group and the ``gain``."""
-    strengths = Lookup.of(links.groupBy("source").agg(F.sum("weight").alias("strength")))
-    staying = strengths.rows.selectExpr("source", "source AS target", "0D AS weight")
-    ties = (
-        _with_labels(links.where("source != target").union(staying), labels)
-        .groupBy("source", "own", "label")
-        .agg(F.sum("weight").alias("tie"))
-    )
-    worth = "round(2D * (tie - strength * (volume - IF(own = label, strength, 0D))), 12)"
-    return (
-        groups.join(strengths.join(ties, ["source"]), ["label"])
-        .groupBy(F.col("source").alias("node"))
-        .agg(
-            F.expr(f"max(struct({worth}, label)).label AS better"),
-            F.expr(f"max({worth}) - max(IF(own = label, {worth}, NULL)) AS gain"),
         )
-        .where(f"gain > {MIN_GAIN}D")
-    )
-
-
-def _group_in_memory(links: pd.DataFrame) -> pd.DataFrame:
-    """Improve both the given grouping and that of single nodes, and keep the better outcome."""
-    nodes, source, target = number_nodes(links)
-    weight = links["weight"].to_numpy() / links["weight"].sum()
-
-    def improve(labels: np.ndarray) -> np.ndarray:
-        while True:
-            labels = pd.factorize(_move_in_memory(source, target, weight, labels))[0]
-            apart = np.arange(labels.max() + 1)
-            merged = _move_in_memory(labels[source], labels[target], weight, apart)
-            if (merged == apart).all():
-                return labels
-            labels = merged[labels]
-
-    def modularity(labels: np.ndarray) -> float:
-        inside = weight[labels[source] == labels[target]].sum()
-        return inside - (np.bincount(labels[source], weight) ** 2).sum()
-
-    given = pd.factorize(links.groupby("source")["label"].first())[0]
-    best = max(improve(given), improve(np.arange(len(nodes))), key=modularity)
-    result = pd.DataFrame({"node": nodes, "strength": np.bincount(source, links["weight"])})
-    return result.assign(community=result.groupby(best)["node"].transform("min"))
-
-
-def _move_in_memory(
-    source: np.ndarray, target: np.ndarray, weight: np.ndarray, labels: np.ndarray
-) -> np.ndarray:
-    labels, strength = labels.copy(), np.bincount(source, weight)
-    volume = np.bincount(labels, strength)
-    outward = np.flatnonzero(source != target)
-    links_of = pd.Series(outward).groupby(source[outward]).indices
-    moved = True
-    while moved:
-        moved = False
-        for node, positions in links_of.items():
-            own, rows = labels[node], outward[positions]
-            volume[own] -= strength[node]
-            which, options = pd.factorize(np.append(own, labels[target[rows]]))
-            ties = np.bincount(which, np.append(0.0, weight[rows]))
-            worth = 2 * (ties - strength[node] * volume[options])
-            if worth.max() - worth[0] > MIN_GAIN:
-                labels[node], moved = options[worth.argmax()], True
-            volume[labels[node]] += strength[node]
-    return labels
+        best_mover = f"max(IF(gain > {MIN_GAIN}D, struct(gain, node), NULL)).node"
+        return Lookup.of(rated, modularity="sum(modularity)", best_mover=best_mover)
+
+    def settle(self, rated: Lookup) -> Lookup:
+        """Move nodes until none gains.
+
+        Many nodes move at once. Moves can spoil each other, so a step that doesn't raise modularity
+        is tried again with half as many, down to the single best move, which always does.
+        """
+        share, seeds = 1.0, count()
+        while (best := rated.totals["best_mover"]) is not None:
+            drawn = f"abs(xxhash64(node, {next(seeds)}) / pow(2D, 63D)) <= {share}D"
+            moves = f"node = {best} OR (gain > {MIN_GAIN}D AND {drawn})"
+            trial = self.rate(rated.select("node", "strength", f"IF({moves}, better, label) AS label"))
+            if trial.totals["modularity"] > rated.totals["modularity"] + MIN_GAIN / 2:
+                rated, share = trial, min(2 * share, 1.0)
+            else:
+                share /= 2
+        return rated
+
+
+def _groups_as_nodes(grouping: DataFrame) -> DataFrame:
+    groups = grouping.groupBy("label").agg(F.sum("strength").alias("strength"))
+    return groups.selectExpr("label AS node", "strength", "label")

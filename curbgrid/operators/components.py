@@ -1,32 +1,57 @@
 """Connected components of an undirected graph."""
 
+from collections.abc import Iterator
+from itertools import batched
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbgrid.operators.lookup import Lookup
-from curbgrid.operators.small_graphs import fits_one_task, number_nodes, solve_in_one_task
-from curbgrid.runtime import checkpoint, checkpoint_with_totals
+from curbgrid.runtime import checkpoint
+
+# A task holds this many Arrow batches of links at a time: half a million by default.
+BATCHES_PER_MERGE = 50
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the lowest node it is connected to, for two columns of bigints.
 
-    Link a node to itself to have it listed without any neighbour. Large graphs use the alternating
-    star algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), whose
-    number of passes grows with the logarithm of the longest chain.
+    Link a node to itself to have it listed without any neighbour. Each task first shrinks its own
+    links to stars, which settles most of a graph whose neighbours have close ids, as grid cells do.
+    Stars of different tasks are joined by the alternating algorithm of Kiveris et al. ("Connected
+    Components in MapReduce and Beyond", 2014), in a number of passes that grows with the logarithm
+    of the longest chain.
     """
-    links, found = checkpoint_with_totals(links.toDF("source", "target").distinct(), rows="count(*)")
-    if fits_one_task(links, found["rows"]):
-        return solve_in_one_task(links, _merge_in_memory, "node bigint, component bigint")
+    first = stars = _merge_within_tasks(links.toDF("node", "other").distinct())
+    while _has_node_in_two_stars(stars):
+        stars = _merge_within_tasks(_small_star(checkpoint(_large_star(stars))))
+    return stars.union(first).groupBy("node").agg(F.min("other").alias("component"))
+
+
+def _merge_within_tasks(links: DataFrame) -> DataFrame:
+    ordered = links.repartitionByRange("node", "other").sortWithinPartitions("node")
+    return checkpoint(ordered.mapInArrow(_stars, "node bigint, other bigint"))
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link every node to the lowest one that it is connected to within a few batches."""
+    for held in batched(batches, BATCHES_PER_MERGE):
+        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(held).columns])
+        nodes, positions = np.unique(ends, return_inverse=True)
+        one, other = positions.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[one] != root[other]).any():
+            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch([nodes, nodes[root]], ["node", "other"])
 
-    downward = links.selectExpr("greatest(source, target) AS node", "least(source, target) AS other")
-    downward = downward.where("node != other")
-    while not _is_star_forest(downward):
-        downward = checkpoint(_small_star(checkpoint(_large_star(downward))))
-    own = links.selectExpr("explode(array(source, target)) AS node").select("node", "node")
-    return downward.union(own).groupBy("node").agg(F.min("other").alias("component"))
+
+def _has_node_in_two_stars(stars: DataFrame) -> bool:
+    centres = stars.groupBy("node").agg(F.expr("min(other) < max(other) AS several"))
+    return centres.where("several").count() > 0
 
 
 def _with_lowest(links: DataFrame) -> DataFrame:
@@ -45,21 +70,3 @@ def _small_star(downward: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     moved = _with_lowest(downward).selectExpr("IF(other = lowest, node, other)", "lowest")
     return moved.toDF("node", "other").distinct()
-
-
-def _is_star_forest(downward: DataFrame) -> bool:
-    """True if each node either has a single link down or has only links from above."""
-    ends = downward.selectExpr("stack(2, node, 1, other, 0) AS (node, down)")
-    degrees = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("links"))
-    return degrees.where("down > 0 AND links > 1").isEmpty()
-
-
-def _merge_in_memory(links: pd.DataFrame) -> pd.DataFrame:
-    nodes, source, target = number_nodes(links)
-    root = np.arange(len(nodes))
-    while (root[source] != root[target]).any():
-        ends = root[source], root[target]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root != root[root]).any():
-            root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})

@@ -1,13 +1,4 @@
-"""Exact density clustering (DBSCAN) of weighted locations on the globe.
-
-Listing every pair of neighbours would be quadratic wherever the data is dense, which is where the
-clusters are. Locations are therefore grouped twice: into *cubes*, so small that all locations of one
-are neighbours, and those into *patches*, which are finer the fuller the cube is. Most questions are
-settled from the patches' boxes and weights. Single locations are compared only where the boxes
-straddle the radius and the answer still depends on them.
-"""
-
-from dataclasses import dataclass
+"""Exact density clustering (DBSCAN) of weighted locations on the globe."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +6,8 @@ from pyspark.sql import functions as F
 from curbgrid.functions import sphere
 from curbgrid.operators.components import connected_components
 from curbgrid.operators.lookup import Lookup
-from curbgrid.operators.proximity import along_axes, around, bucket_of, with_buckets
-from curbgrid.runtime import checkpoint, spread
-
-CUBES_PER_BUCKET = 4
-LOCATION = ("longitude", "latitude")
+from curbgrid.operators.radius_search import RadiusSearch
+from curbgrid.runtime import checkpoint
 
 
 def density_clusters(locations: DataFrame, metres: float, min_weight: float) -> DataFrame:
@@ -29,115 +17,60 @@ def density_clusters(locations: DataFrame, metres: float, min_weight: float) ->
     within that distance share a cluster. Any other location that near to a core one is ``border``
     and joins the lowest such cluster; the rest is ``noise``. A cluster is named by its smallest core
     location, as ``struct<longitude, latitude>``.
-    """
-    search = _Search(sphere.chord_for(metres), sphere.cube_side_within(metres))
-    placed = checkpoint(search.place(locations))
-    dense = placed.where(f"cube_weight >= {min_weight!r}D")
-    sparse = placed.where(f"cube_weight < {min_weight!r}D")
-    crowded = search.reaching(sparse, placed.withColumn("group", F.lit(0)), min_weight)
-    core = checkpoint(dense.unionByName(crowded.drop("group")))
 
-    # Linking one location per cube joins most of each cluster, which leaves few open questions.
-    samples = core.groupBy("cube").agg(F.min("point").alias("point"))
-    groups = Lookup.of(connected_components(search.links(samples)).toDF("cube", "group"))
-    grouped = groups.join(core, ["cube"])
-    reached = checkpoint(
-        search.reaching(placed, grouped, 1)
-        .select(*LOCATION, "group")
-        .join(grouped.selectExpr(*LOCATION, "group AS own_group"), list(LOCATION), "left")
-    )
-    merged = connected_components(reached.where("own_group IS NOT NULL").select("own_group", "group"))
-    names = Lookup.of(
-        grouped.groupBy("group")
-        .agg(F.min(F.struct(*LOCATION)).alias("first"))
-        .join(merged.toDF("group", "component"), "group")
-        .selectExpr("group", "min(first) OVER (PARTITION BY component) AS cluster")
+    Pairs of neighbours are never listed; see ``curbgrid.operators.radius_search``.
+    """
+    search = RadiusSearch(metres)
+    placed = search.place(locations)
+    core = search.reaching(placed.withColumn("group", F.lit(0)), min_weight)
+    flagged = checkpoint(placed.join(core.selectExpr("id", "true AS is_core"), "id", "left"))
+
+    groups = _core_groups(search, flagged.where("is_core"))
+    grouped = groups.select("cube", "group").join(flagged, ["cube"], how="left")
+    asked = grouped.selectExpr("id", "point", "cube", "group", "IF(is_core, 1L, 0L) AS weight")
+    contacts = checkpoint(search.reaching(asked, 1, "NOT group <=> other_group").drop("point"))
+
+    names = _cluster_names(groups, contacts.where("weight > 0").select("group", "other_group"))
+    touched = (
+        names.select("group AS other_group", "cluster")
+        .join(contacts.where("weight = 0"), ["other_group"])
+        .groupBy("id")
+        .agg(F.min("cluster").alias("touched"))
     )
-    members = (
-        names.join(reached, ["group"])
-        .groupBy(*LOCATION)
-        .agg(
-            F.expr("IF(count(own_group) > 0, 'core', 'border') AS role"),
-            F.min("cluster").alias("cluster"),
+    return (
+        names.join(grouped, ["group"], how="left")
+        .join(touched, "id", "left")
+        .withColumn("cluster", F.least("cluster", "touched"))
+        .selectExpr(
+            *locations.columns,
+            "CASE WHEN is_core THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END AS role",
+            "cluster",
         )
     )
-    return locations.join(members, list(LOCATION), "left").fillna({"role": "noise"})
-
 
-@dataclass(frozen=True)
-class _Search:
-    """Neighbour searches for one radius, given as a chord, and the cube side that goes with it."""
 
-    reach: float
-    side: float
+def _core_groups(search: RadiusSearch, core: DataFrame) -> Lookup:
+    """Each ``cube`` that has core locations, the ``first`` of them, and a ``group`` within its cluster.
 
-    def place(self, locations: DataFrame) -> DataFrame:
-        """Add each location's ``point``, ``cube``, ``cube_weight`` and ``patch`` within the cube."""
-        in_cubes = locations.withColumn("point", F.expr(sphere.vector(*LOCATION))).withColumn(
-            "cube", F.expr(sphere.cube("point", self.side))
-        )
-        # The cube root balances the pairs of patches against the pairs of locations left over.
-        cubes = in_cubes.groupBy("cube").agg(
-            F.sum("weight").alias("cube_weight"), F.expr("ceil(cbrt(count(*)) / 2D) AS splits")
-        )
-        patch = sphere.cube_id(
-            *(f"floor(pmod(point.{axis} / {self.side!r}D, 1D) * splits)" for axis in sphere.AXES)
-        )
-        placed = Lookup.of(cubes).join(in_cubes, ["cube"])
-        return placed.withColumn("patch", F.expr(patch)).drop("splits")
-
-    def links(self, samples: DataFrame) -> DataFrame:
-        """The pairs of cubes whose sample points are neighbours, each cube with itself included."""
-        boxes = samples.selectExpr("cube", f"{sphere.box_of('point')} AS box")
-        others = self._bucketed(boxes.toDF("other_cube", "other_box"))
-        return self._nearby(boxes, others).select("cube", "other_cube")
+    Linking just one location per cube already joins most of each cluster, so the search for the
+    remaining links has to ask only where two groups meet.
+    """
+    ball = sphere.ball_of(sphere.vector("first.longitude", "first.latitude"))
+    firsts = Lookup.of(
+        core.groupBy("cube")
+        .agg(F.min(F.struct("longitude", "latitude")).alias("first"))
+        .withColumn("ball", F.expr(ball))
+    )
+    links = search.nearby_cubes(firsts, firsts).select("cube", "other_cube")
+    groups = connected_components(links).toDF("cube", "group")
+    return Lookup.of(firsts.select("cube", "first").join(groups, ["cube"]))
 
-    def reaching(self, probes: DataFrame, targets: DataFrame, needed: float) -> DataFrame:
-        """Each probe with every ``group`` of targets that has ``needed`` weight within reach."""
-        patches = self._bucketed(
-            targets.groupBy("group", "cube", "patch")
-            .agg(F.sum("weight"), F.expr(sphere.box_around("point")))
-            .toDF("group", "other_cube", "other_patch", "other_weight", "other_box")
-        )
-        all_near = f"{sphere.greatest_chord('box', 'other_box')} <= {self.reach!r}D"
-        boxes = spread(probes, "cube", "patch").groupBy("cube", "patch")
-        verdicts = (
-            self._nearby(boxes.agg(F.expr(sphere.box_around("point")).alias("box")), patches)
-            .groupBy("cube", "patch", "group")
-            .agg(
-                F.expr(f"sum(other_weight) >= {needed!r}D AS possible"),
-                F.expr(f"sum(IF({all_near}, other_weight, 0)) >= {needed!r}D AS certain"),
-            )
-            .where("possible")
-        )
-        judged = Lookup.of(verdicts).join(probes, ["cube", "patch"])
-        columns = [*probes.columns, "group"]
 
-        in_doubt = judged.where("NOT certain").withColumn("box", F.expr(sphere.box_of("point")))
-        by_patch = self._nearby(in_doubt, patches, "group").withColumn("all_near", F.expr(all_near))
-        members = Lookup.of(
-            targets.selectExpr(
-                "cube AS other_cube",
-                "patch AS other_patch",
-                "false AS all_near",
-                "point AS other_point",
-                "weight AS member_weight",
-            )
+def _cluster_names(groups: Lookup, links: DataFrame) -> Lookup:
+    """The ``cluster`` of each ``group``, given the links between groups."""
+    firsts = groups.rows.groupBy("group").agg(F.min("first").alias("first"))
+    return Lookup.of(
+        firsts.join(connected_components(links).toDF("group", "component"), "group", "left").selectExpr(
+            "group", "min(first) OVER (PARTITION BY coalesce(component, group)) AS cluster"
         )
-        near = f"{sphere.chord('point', 'other_point')} <= {self.reach!r}D"
-        confirmed = (
-            members.join(by_patch, ["other_cube", "other_patch", "all_near"], near, "left")
-            .groupBy(*columns)
-            .agg(F.expr("sum(IF(all_near, other_weight, member_weight)) AS found"))
-            .where(f"found >= {needed!r}D")
-        )
-        return judged.where("certain").select(*columns).union(confirmed.select(*columns))
-
-    def _bucketed(self, others: DataFrame) -> Lookup:
-        bucket = bucket_of(along_axes("other_box.low", CUBES_PER_BUCKET * self.side))
-        return Lookup.of(others.withColumn("_bucket", F.expr(bucket)))
-
-    def _nearby(self, boxes: DataFrame, others: Lookup, *keys: str) -> DataFrame:
-        ranges = around("box.low", "box.high", self.reach, CUBES_PER_BUCKET * self.side)
-        some_near = f"{sphere.least_chord('box', 'other_box')} <= {self.reach!r}D"
-        return others.join(with_buckets(boxes, ranges), ["_bucket", *keys], some_near)
+    )

@@ -10,15 +10,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbgrid.runtime import checkpoint_with_totals
 
-SUMMARY_CELLS_PER_SIDE = 96
+SUMMARY_CELLS_PER_SIDE = 160
 RESTARTS = 3
 # Steps end once moving every centre to its points' mean would save less than this share of the cost.
 MIN_SAVING = 1e-3
+# Centres move this many times the way to their mean. Anything below 2 still lowers the cost, and
+# overshooting about halves the number of passes.
+OVERSHOOT = 1.5
 
 _SUMS = ["weight", "pull_x", "pull_y", "cost"]
 
@@ -49,10 +53,10 @@ def k_means(points: DataFrame, k: int, scale: tuple[float, float], seed: int = 0
         saving = (sums["weight"] * ((shift * stretch) ** 2).sum(axis=1)).sum()
         if len(sums) == k and saving <= MIN_SAVING * sums["cost"].sum():
             placed = sums.assign(x=centres[:, 0], y=centres[:, 1])
-            return spark.createDataFrame(placed[["centre", "x", "y", "weight", "cost"]], schema)
+            return spark.createDataFrame(pa.table(placed[["centre", "x", "y", "weight", "cost"]]), schema)
         # Centres that are missing or lost their points start again at the worst-served points.
         worst = sums[sums["away"] > 0].nlargest(k - len(sums), "away")[["x", "y"]].to_numpy()
-        centres = np.vstack([centres[sums["centre"]] + shift.round(12), worst])
+        centres = np.vstack([centres[sums["centre"]] + (OVERSHOOT * shift).round(12), worst])
 
 
 def _summary(points: DataFrame, extent: float, scale: tuple[float, float]) -> pd.DataFrame:

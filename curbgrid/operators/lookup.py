@@ -47,6 +47,18 @@ class Lookup:
         """The table after a change that adds no data, such as a filter or a renaming."""
         return replace(self, rows=change(self.rows))
 
+    def select(self, *columns: str) -> Self:
+        """The table with only these SQL ``columns``, which must add next to no data."""
+        return replace(self, rows=self.rows.selectExpr(*columns))
+
+    def where(self, condition: str) -> Self:
+        """The table with only the rows that meet a SQL ``condition``."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def prefixed(self, prefix: str) -> Self:
+        """The table with ``prefix`` before every column name, so that it can be joined to itself."""
+        return replace(self, rows=self.rows.toDF(*(prefix + name for name in self.rows.columns)))
+
     def join(
         self,
         probes: DataFrame,

@@ -25,8 +25,7 @@ class CutLayer:
 
     def select(self, *attributes: str) -> Self:
         """The same layer with only these attributes, which may be renamed with ``AS``."""
-        columns = ["level", "x", "y", "piece", *attributes]
-        return type(self)(self.table.narrowed(lambda rows: rows.selectExpr(*columns)))
+        return type(self)(self.table.select("level", "x", "y", "piece", *attributes))
 
     def overlay(self, other: Self, condition: str = "true") -> DataFrame:
         """The pairs of ``piece`` and ``other_piece`` that share ground and meet ``condition``.

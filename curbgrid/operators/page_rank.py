@@ -1,16 +1,13 @@
 """PageRank of a weighted, directed graph."""
 
-from functools import partial
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbgrid.operators.lookup import Lookup
-from curbgrid.operators.small_graphs import fits_one_task, number_nodes, solve_in_one_task
 from curbgrid.runtime import checkpoint_with_totals
 
+# The steps between two checkpoints share one shuffle of the links; only the scores move each time.
+STEPS_PER_CHECKPOINT = 6
+
 
 def page_rank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
@@ -24,44 +21,35 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    # A weightless link to itself keeps every node in the result.
+    # A weightless link to itself keeps every node in the result and carries its figures along.
     stay = nodes.toDF("source").selectExpr("source", "source AS target", "0D AS weight")
-    links, found = checkpoint_with_totals(
-        stay.unionByName(links), rows="count(*)", nodes="count_if(weight = 0)"
-    )
-    if fits_one_task(links, found["rows"]):
-        solve = partial(_iterate_in_memory, damping=damping, tolerance=tolerance)
-        return solve_in_one_task(links, solve, "node bigint, score double")
-    return _iterate_with_joins(links, found["nodes"], damping, tolerance)
-
-
-def _iterate_with_joins(links: DataFrame, nodes: int, damping: float, tolerance: float) -> DataFrame:
+    links, found = checkpoint_with_totals(stay.unionByName(links), nodes="count_if(weight = 0)")
     scores = links.groupBy("source").agg(
-        F.sum("weight").alias("outflow"), F.lit(1 / nodes).alias("score"), F.lit(1.0).alias("moved")
+        F.sum("weight").alias("outflow"), F.lit(1.0).alias("score"), F.lit(0.0).alias("earlier")
     )
     while True:
-        step = Lookup.of(scores, moved="sum(moved)", walking="sum(IF(outflow > 0, score, 0D))")
-        if step.totals["moved"] < tolerance:
-            return step.rows.selectExpr("source AS node", "score")
-        jump = (1 - damping * step.totals["walking"]) / nodes
-        score = f"{jump!r}D + {damping!r}D * arriving"
-        scores = (
-            step.join(links, ["source"])
-            .groupBy(F.col("target").alias("source"))
-            .agg(F.expr("sum(IF(weight > 0, score * weight / outflow, 0D)) AS arriving"))
-            .join(step.rows, "source")
-            .selectExpr("source", "outflow", f"{score} AS score", f"abs({score} - score) AS moved")
+        scores, totals = checkpoint_with_totals(
+            scores,
+            moved="coalesce(sum(abs(score - earlier)) / sum(score), 0D)",
+            mass="sum(score)",
+            walking="sum(IF(outflow > 0, score, 0D))",
         )
-
-
-def _iterate_in_memory(links: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
-    nodes, source, target = number_nodes(links)
-    weight = links["weight"].to_numpy()
-    outflow = np.bincount(source, weight)[source]
-    chance = damping * np.divide(weight, outflow, out=np.zeros(len(links)), where=weight > 0)
-    scores, moved = np.full(len(nodes), 1 / len(nodes)), 1.0
-    while moved >= tolerance:
-        arriving = np.bincount(target, scores[source] * chance)
-        arriving += (1 - arriving.sum()) / len(nodes)
-        scores, moved = arriving, np.abs(arriving - scores).sum()
-    return pd.DataFrame({"node": nodes, "score": scores})
+        if totals["moved"] < tolerance:
+            return scores.select("source", F.col("score") / totals["mass"]).toDF("node", "score")
+        # In units of what jumps bring to each node, every pass runs the same compiled code.
+        by_jumps = (totals["mass"] - damping * totals["walking"]) / found["nodes"]
+        scores = scores.withColumn("score", F.col("score") / by_jumps)
+        for _ in range(STEPS_PER_CHECKPOINT):
+            scores = _step(links, scores, damping)
+
+
+def _step(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+    return (
+        links.join(scores.hint("shuffle_hash"), "source")
+        .groupBy(F.col("target").alias("source"))
+        .agg(
+            F.expr("sum(IF(weight = 0, outflow, 0D)) AS outflow"),
+            F.expr(f"1D + {damping!r}D * sum(IF(weight > 0, score * weight / outflow, 0D)) AS score"),
+            F.expr("sum(IF(weight = 0, score, 0D)) AS earlier"),
+        )
+    )

@@ -44,7 +44,7 @@ class PolygonIndex:
         levels = tuple(n for n in range(grid.MAX_LEVEL + 1) if (in_use or 1 << level) >> n & 1)
         extent = Box(*(table.totals[side] for side in Box._fields)) if in_use else WORLD
         keyed = [f"{grid.cell_id('x', 'y', 'level')} AS _cell", "piece AS _piece", *attributes]
-        return cls(table.narrowed(lambda rows: rows.selectExpr(*keyed)), levels, extent)
+        return cls(table.select(*keyed), levels, extent)
 
     def pieces(self) -> DataFrame:
         """The index as rows of ``cell``, ``piece`` and the attributes."""
@@ -52,12 +52,11 @@ class PolygonIndex:
 
     def select(self, *attributes: str) -> Self:
         """The same index with only these attributes, which may be renamed with ``AS``."""
-        table = self.table.narrowed(lambda rows: rows.selectExpr("_cell", "_piece", *attributes))
-        return replace(self, table=table)
+        return replace(self, table=self.table.select("_cell", "_piece", *attributes))
 
     def where(self, condition: str) -> Self:
         """The index of only those shapes whose attributes meet ``condition``."""
-        return replace(self, table=self.table.narrowed(lambda rows: rows.where(condition)))
+        return replace(self, table=self.table.where(condition))
 
     def join(
         self, points: DataFrame, x: str, y: str, how: str = "inner", condition: str = "true"

@@ -41,9 +41,9 @@ def along_axes(vector: str, size: float) -> dict[str, float]:
     return {f"{vector}.{axis}": size for axis in sphere.AXES}
 
 
-def around(low: str, high: str, reach: float, size: float) -> dict[tuple[str, str], float]:
-    """The ranges within ``reach`` of the box between two vectors, for ``with_buckets``."""
-    return {(f"{low}.{i} - {reach!r}D", f"{high}.{i} + {reach!r}D"): size for i in sphere.AXES}
+def around(vector: str, reach: str, size: float) -> dict[tuple[str, str], float]:
+    """The coordinate ranges within a SQL ``reach`` of a vector, for ``with_buckets``."""
+    return {(f"{vector}.{i} - ({reach})", f"{vector}.{i} + ({reach})"): size for i in sphere.AXES}
 
 
 def join_within(
@@ -58,7 +58,7 @@ def join_within(
     size = max(reach, 1.0)
     located = places.withColumn("_place", F.expr(sphere.vector("longitude", "latitude")))
     table = Lookup.of(
-        with_buckets(located.drop("longitude", "latitude"), around("_place", "_place", reach, size))
+        with_buckets(located.drop("longitude", "latitude"), around("_place", f"{reach!r}D", size))
     )
     probes = points.withColumn("_point", F.expr(sphere.vector(x, y))).withColumn(
         "_bucket", F.expr(bucket_of(along_axes("_point", size)))
@@ -73,9 +73,9 @@ def with_nearest_site(points: DataFrame, x: str, y: str, sites: DataFrame, key:
     ``sites`` has ``key``, ``longitude`` and ``latitude``; all coordinates must be valid. The lowest
     key wins a tie; without any site both columns are null.
 
-    Only a site at most one diagonal farther from a cube's centre than the nearest can be nearest to
-    a point in the cube. That rule thins out the sites from large cubes to small ones, for the cubes
-    that hold points. Each point then chooses among the few sites left for its cube.
+    A site is out of the running for a cube if another one is nearer to every point of that cube. This
+    thins out the sites from large cubes to small ones, for the cubes that hold points. Each point
+    then chooses among the one or two sites left for its cube, without being shuffled.
     """
     finest = NEAREST_CUBE_SIDES[-1]
     located = points.withColumn("_point", F.expr(sphere.vector(x, y)))
@@ -98,19 +98,7 @@ def with_nearest_site(points: DataFrame, x: str, y: str, sites: DataFrame, key:
             .distinct()
             .withColumn("_cube", F.expr(sphere.cube("centre", parent)))
         )
-        candidates = (
-            Lookup.of(candidates)
-            .join(cubes, ["_cube"])
-            .selectExpr(
-                "key",
-                "site",
-                f"{sphere.cube('centre', side)} AS _cube",
-                f"{sphere.chord('centre', 'site')} AS away",
-            )
-            .selectExpr("*", "min(away) OVER (PARTITION BY _cube) AS least_away")
-            .where(f"away <= least_away + {side * math.sqrt(3) + EQUAL_METRES!r}D")
-            .select("key", "site", "_cube")
-        )
+        candidates = _contenders(Lookup.of(candidates).join(cubes, ["_cube"]), side)
     shortlists = Lookup.of(
         candidates.groupBy("_cube").agg(F.expr("collect_list(struct(key, site.*)) AS _sites"))
     )
@@ -119,12 +107,32 @@ def with_nearest_site(points: DataFrame, x: str, y: str, sites: DataFrame, key:
     probes = located.withColumn("_cube", F.expr(sphere.cube("_point", finest)))
     return (
         shortlists.join(probes, ["_cube"], how="left")
-        .withColumn("_nearest", F.expr(nearest))
+        .withColumn("_nearest", F.expr(f"IF(size(_sites) = 1, _sites[0], {nearest}.site)"))
         .selectExpr(
             *points.columns,
             f"_nearest.key AS {key}",
-            f"{sphere.arc_for(sphere.chord('_point', '_nearest.site'))} AS distance_m",
+            f"{sphere.arc_for(sphere.chord('_point', '_nearest'))} AS distance_m",
+        )
+    )
+
+
+def _contenders(pairs: DataFrame, side: float) -> DataFrame:
+    """For each cube, the sites that aren't beaten all over it by the one nearest to its ``centre``.
+
+    Two squared distances differ by a linear function of the point, so a corner decides that.
+    """
+    apart = " + ".join(f"abs(site.{axis} - best.site.{axis})" for axis in sphere.AXES)
+    leeway = f"{side!r}D * ({apart}) + {4 * EQUAL_METRES!r}D * (away + {side!r}D)"
+    return (
+        pairs.selectExpr(
+            "key",
+            "site",
+            f"{sphere.cube('centre', side)} AS _cube",
+            f"{sphere.chord('centre', 'site')} AS away",
         )
+        .selectExpr("*", "min(struct(away, site)) OVER (PARTITION BY _cube) AS best")
+        .where(f"away * away - best.away * best.away <= {leeway}")
+        .select("key", "site", "_cube")
     )
 
 

@@ -48,7 +48,7 @@ def exact_quantiles(
             _mark_wanted(histogram.unionByName(settled, allowMissingColumns=True), keys, quantiles),
             largest="max(IF(_wanted, _rows, 0L))",
         )
-        wanted = buckets.narrowed(lambda found: found.where("_wanted").select(*keys, "_bucket"))
+        wanted = buckets.where("_wanted").select(*keys, "_bucket")
         settled = buckets.rows.where("NOT _wanted").select(*columns)
         undecided = wanted.join(undecided, [*keys, "_bucket"], how="left_semi", nulls_match=True)
         if (buckets.totals["largest"] or 0) <= max_bucket_rows:

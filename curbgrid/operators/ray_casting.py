@@ -15,7 +15,8 @@ from curbgrid.functions import shapes
 from curbgrid.functions.scalars import clamp
 from curbgrid.operators.lookup import Lookup
 
-BAND_DEGREES = 0.002
+# About 55 m: a band holds only a few edges even of an intricate outline.
+BAND_DEGREES = 0.0005
 
 
 def _band(latitude: str) -> str:
@@ -48,6 +49,6 @@ class EdgeBands:
     def join(self, points: DataFrame, x: str, y: str, *attributes: str) -> DataFrame:
         """One row per point and containing shape, with the given columns of the shape."""
         own = ["_band", "_west", "_east", "_edges"]
-        table = self.table.narrowed(lambda rows: rows.selectExpr(*own, *attributes))
+        table = self.table.select(*own, *attributes)
         inside = f"{x} >= _west AND {x} <= _east AND {shapes.encloses('_edges', x, y)}"
         return table.join(points.withColumn("_band", F.expr(_band(y))), ["_band"], inside).drop(*own)

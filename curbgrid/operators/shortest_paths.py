@@ -1,62 +1,54 @@
 """The cheapest chain of links between all pairs of nodes of a directed graph."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbgrid.operators.lookup import Lookup
-from curbgrid.operators.small_graphs import fits_one_task, number_nodes, solve_in_one_task
-from curbgrid.runtime import checkpoint_with_totals
+from curbgrid.runtime import checkpoint_with_totals, spread
+
+# While the links are broadcast, a task extends the paths of its own sources without any shuffle.
+HOPS_PER_CHECKPOINT = 4
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
     """``source, target, cost, direct_cost`` for every pair of different nodes joined by a chain.
 
     ``links`` has one row per bigint ``source`` and ``target``, with a ``cost`` that is not negative.
-    ``direct_cost`` is that of the pair's own link, null without one.
+    ``direct_cost`` is that of the pair's own link, null without one. The paths that just became
+    cheaper are extended by one link until none does (Bellman-Ford, from all sources at once).
     """
-    table = Lookup.of(links.where("source != target").selectExpr("source", "target", "cost"))
-    nodes = table.rows.selectExpr("explode(array(source, target))").distinct().count()
-    if fits_one_task(links, nodes * nodes):
-        schema = "source bigint, target bigint, cost double, direct_cost double"
-        return solve_in_one_task(table.rows, _floyd_warshall, schema)
-    return _relax_with_joins(table)
-
-
-def _relax_with_joins(links: Lookup) -> DataFrame:
-    """Extend the paths that just became cheaper by one link, until none does."""
-    onward = links.narrowed(lambda rows: rows.toDF("target", "beyond", "extra"))
-    paths = links.rows.selectExpr("*", "cost AS direct_cost", "true AS improved")
+    # An improved path may follow a link. Any path may stay where it is, which has no extra cost.
+    options = """stack(3,
+        source, true, target, cost,
+        target, true, target, NULL,
+        target, false, target, NULL) AS (target, improved, beyond, extra)"""
+    hops = Lookup.of(links.where("source != target").selectExpr(options).distinct())
+    paths = hops.rows.where("extra IS NOT NULL").selectExpr(
+        "target AS source", "beyond AS target", "extra AS cost", "extra AS direct_cost", "improved"
+    )
     while True:
-        longer = (
-            onward.join(paths.where("improved"), ["target"], "beyond != source")
-            .selectExpr("source", "beyond", "cost + extra", "double(NULL)", "double(NULL)")
-        )
-        cheapest = (
-            paths.selectExpr("source", "target", "cost", "direct_cost", "cost AS earlier")
-            .union(longer)
-            .groupBy("source", "target")
-            .agg(
-                F.min("cost").alias("cost"),
-                F.min("direct_cost").alias("direct_cost"),
-                F.expr("coalesce(min(cost) < min(earlier), true) AS improved"),
-            )
-        )
-        paths, found = checkpoint_with_totals(cheapest, improved="count_if(improved)")
+        paths = spread(paths, "source")
+        for _ in range(HOPS_PER_CHECKPOINT if hops.is_small else 1):
+            paths = _extend(paths, hops)
+        paths, found = checkpoint_with_totals(paths, improved="count_if(improved)")
         if not found["improved"]:
             return paths.drop("improved")
 
 
-def _floyd_warshall(links: pd.DataFrame) -> pd.DataFrame:
-    nodes, source, target = number_nodes(links)
-    cost = np.full((len(nodes), len(nodes)), np.inf)
-    cost[source, target] = links["cost"]
-    for via in range(len(nodes)):
-        np.minimum(cost, cost[:, via, None] + cost[via], out=cost)
-    np.fill_diagonal(cost, np.inf)
-    source, target = np.nonzero(np.isfinite(cost))
-    paths = pd.DataFrame(
-        {"source": nodes[source], "target": nodes[target], "cost": cost[source, target]}
+def _extend(paths: DataFrame, hops: Lookup) -> DataFrame:
+    return (
+        hops.join(paths, ["target", "improved"], "beyond != source")
+        .groupBy("source", "beyond")
+        .agg(
+            F.expr("min(cost + extra) AS offered"),
+            F.expr("min(IF(extra IS NULL, cost, NULL)) AS earlier"),
+            F.expr("min(IF(extra IS NULL, direct_cost, NULL)) AS direct_cost"),
+        )
+        .selectExpr(
+            "source",
+            "beyond AS target",
+            "least(offered, earlier) AS cost",
+            "direct_cost",
+            "coalesce(offered < earlier, earlier IS NULL) AS improved",
+        )
     )
-    return paths.merge(links.rename(columns={"cost": "direct_cost"}), how="left")

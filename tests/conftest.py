@@ -6,7 +6,6 @@ import pytest
 
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.operators.lookup import BROADCAST_SETTING
-from curbgrid.operators.small_graphs import ONE_TASK_SETTING
 from curbgrid.runtime import session_builder
 from curbgrid.sources.tables import TRIPS
 from curbgrid.sources.warehouse import Warehouse
@@ -21,6 +20,8 @@ def spark(tmp_path_factory):
         session_builder("curbgrid-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        # Hundreds of tiny jobs finish before the JVM's optimising compiler would pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.showConsoleProgress", "false")
@@ -89,9 +90,3 @@ def nothing_is_small(setting):
 def either_join(request):
     if request.param == "shuffled":
         request.getfixturevalue("nothing_is_small")
-
-
-@pytest.fixture(params=["one task", "joins"])
-def either_graph_form(request, setting):
-    if request.param == "joins":
-        setting(ONE_TASK_SETTING, 0)

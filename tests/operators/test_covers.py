@@ -79,7 +79,10 @@ def test_overlay_finds_the_area_that_shapes_share(layer, common_areas, other_lev
     found = (
         ours.overlay(theirs, "a < b")
         .groupBy("a", "b")
-        .agg(F.expr(f"sum({COMMON_AREA}) AS area"), F.expr("collect_list(struct(piece, other_piece)) AS pairs"))
+        .agg(
+            F.expr(f"sum({COMMON_AREA}) AS area"),
+            F.expr("collect_list(struct(piece, other_piece)) AS pairs"),
+        )
         .select("a", "b", "area", common_outline("pairs").alias("shape"))
         .collect()
     )
@@ -101,7 +104,8 @@ def test_hexagon_chips_add_up_and_decide_containment(spark):
         total = sum(chip.area for (owner, _), chip in chips.items() if owner == number)
         assert total == pytest.approx(float(geometry.common_area(shape)), rel=1e-9)
         for (x, y), _ in geometry.edges(shape):
-            offsets = [(dx * 0.00171 + 1e-7, dy * 0.00093 + 3e-7) for dx in range(-4, 5) for dy in range(-4, 5)]
+            steps = range(-4, 5)
+            offsets = [(dx * 0.00171 + 1e-7, dy * 0.00093 + 3e-7) for dx in steps for dy in steps]
             probes += [(number, x + dx, y + dy) for dx, dy in offsets if abs(x + dx) < 180]
     table = frame(spark, probes, "id bigint, x double, y double")
     for number, x, y, cell in table.withColumn("cell", hexagons.locate("x", "y")["id"]).collect():

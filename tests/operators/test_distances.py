@@ -5,7 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from curbgrid.operators import radius_search
 from curbgrid.operators.density import density_clusters
 from curbgrid.operators.k_means import k_means
 from curbgrid.operators.proximity import join_within, with_nearest_site
@@ -16,6 +18,7 @@ from tests.geometry import metres
 
 POINTS = "point bigint, x double, y double"
 PLACES = "place bigint, longitude double, latitude double"
+LOCATIONS = "longitude double, latitude double, weight bigint"
 
 
 def scattered(draw: random.Random, count: int, degrees: float) -> list:
@@ -58,10 +61,22 @@ def test_the_lowest_of_equally_near_sites_wins(spark):
 
 
 def test_without_sites_the_nearest_is_null(spark):
-    found = with_nearest_site(frame(spark, [(0, 1.0, 2.0)], POINTS), "x", "y", frame(spark, [], PLACES), "place")
+    points = frame(spark, [(0, 1.0, 2.0)], POINTS)
+    found = with_nearest_site(points, "x", "y", frame(spark, [], PLACES), "place")
     assert_same_rows(found, [(0, 1.0, 2.0, None, None)])
 
 
+def test_radius_search_is_exact_through_several_levels(spark, monkeypatch, either_join):
+    monkeypatch.setattr(radius_search, "FEW_COMPARISONS", 1.5)
+    draw = random.Random(5)
+    rows = [(*spot, draw.randint(0, 3)) for spot in scattered(draw, 900, 0.0002)]
+    search = radius_search.RadiusSearch(50)
+    placed = search.place(frame(spark, rows, LOCATIONS)).withColumn("group", F.lit(0))
+    expected = [a for a in rows if sum(b[2] for b in rows if metres(a[:2], b[:2]) <= 50) >= 350]
+    assert 100 < len(expected) < 800
+    assert_same_rows(search.reaching(placed, 350).select("longitude", "latitude", "weight"), expected)
+
+
 @pytest.mark.parametrize("min_weight", [5, 400])
 def test_density_clusters(spark, min_weight):
     draw = random.Random(3)
@@ -69,7 +84,7 @@ def test_density_clusters(spark, min_weight):
     weights = Counter(scattered(draw, 1500, 0.003) + scattered(draw, 2500, 0.0003) + street)
     weights[-73.74, 40.75] = 2000
     rows = [(*spot, weight) for spot, weight in weights.items()]
-    found = density_clusters(frame(spark, rows, "longitude double, latitude double, weight bigint"), 50, min_weight)
+    found = density_clusters(frame(spark, rows, LOCATIONS), 50, min_weight)
     labels = {(r.longitude, r.latitude): (r.role, r.cluster and tuple(r.cluster)) for r in found.collect()}
     assert labels == dbscan(weights, 50, min_weight)
     assert {role for role, _ in labels.values()} == {"core", "border", "noise"}

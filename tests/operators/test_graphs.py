@@ -1,4 +1,4 @@
-"""The graph operators give the same, right answers in one task and as joins."""
+"""The graph operators agree with the textbook algorithms."""
 
 import heapq
 import random
@@ -18,24 +18,28 @@ from tests.frames import frame
 LINKS = "source bigint, target bigint"
 
 
-def test_components_follow_long_chains_and_hubs(spark, either_graph_form):
+@pytest.mark.parametrize("links_per_batch", [1, 10_000])
+def test_components_follow_long_chains_and_hubs(spark, setting, links_per_batch):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_batch)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", links_per_batch > 1)
     draw = random.Random(1)
     chain = draw.sample(range(2**62, 2**62 + 1000), 60)
     links = [*zip(chain, chain[1:], strict=False), *((-5, n) for n in range(-40, 0)), (7, 7), (9, 8), (8, 9)]
     assert_same_rows(connected_components(frame(spark, links, LINKS)), list(components_of(links).items()))
 
 
-def test_page_rank_solves_the_walk(spark, either_graph_form):
+def test_page_rank_solves_the_walk(spark):
     draw = random.Random(2)
     nodes = list(range(12))
     weights = {(a, b): draw.randint(1, 9) for a in range(9) for b in range(10) if draw.random() < 0.8}
     links = frame(spark, [(*pair, weight) for pair, weight in weights.items()], f"{LINKS}, weight bigint")
-    scores = dict(page_rank(frame(spark, [(n,) for n in nodes], "id bigint"), links, tolerance=1e-7).collect())
+    ids = frame(spark, [(node,) for node in nodes], "id bigint")
+    scores = dict(page_rank(ids, links, tolerance=1e-7).collect())
     assert scores == pytest.approx(stationary_scores(nodes, weights), abs=1e-7)
     assert np.isclose(sum(scores.values()), 1)
 
 
-def test_shortest_paths_equal_dijkstra(spark, either_graph_form):
+def test_shortest_paths_equal_dijkstra(spark, either_join):
     draw = random.Random(3)
     costs = {(a, b): float(draw.randint(0, 20)) for a in range(15) for b in range(17) if draw.random() < 0.2}
     expected = []
@@ -48,12 +52,13 @@ def test_shortest_paths_equal_dijkstra(spark, either_graph_form):
                 for (a, b), extra in costs.items():
                     if a == node:
                         heapq.heappush(queue, (cost + extra, b))
-        expected += [(start, end, cost, costs.get((start, end))) for end, cost in best.items() if end != start]
+        del best[start]
+        expected += [(start, end, cost, costs.get((start, end))) for end, cost in best.items()]
     links = frame(spark, [(*pair, cost) for pair, cost in costs.items()], f"{LINKS}, cost double")
     assert_same_rows(shortest_paths(links), expected)
 
 
-def test_communities_recover_planted_groups(spark, either_graph_form):
+def test_communities_recover_planted_groups(spark, either_join):
     draw = random.Random(4)
     weights = Counter()
     for a in range(18):

@@ -64,7 +64,8 @@ def test_every_kind_of_join(spark, index, points, matches, either_join):
 
 
 def test_plain_ray_casting_agrees(spark, points, matches):
-    found = EdgeBands.build(geometry.layer_of(spark, SHAPES)).join(frame(spark, points, POINTS), "x", "y", "id")
+    outlines = EdgeBands.build(geometry.layer_of(spark, SHAPES))
+    found = outlines.join(frame(spark, points, POINTS), "x", "y", "id")
     assert_same_rows(found.select("point", "id"), matches)
 
 
@@ -81,7 +82,8 @@ def test_a_point_on_a_shared_border_lies_in_exactly_one_shape(spark):
     a, b = (-73.79, 40.70), (-73.72, 40.73)
     halves = [[[ring((-73.8, 40.7), a, b, (-73.8, 40.73))]], [[ring(a, (-73.7, 40.7), (-73.7, 40.73), b)]]]
     on_border = [(n, round(a[0] + 7e-5 * n, 6), round(a[1] + 3e-5 * n, 6)) for n in range(1000)]
-    found = PolygonIndex.build(geometry.layer_of(spark, halves)).join(frame(spark, on_border, POINTS), "x", "y")
+    index = PolygonIndex.build(geometry.layer_of(spark, halves))
+    found = index.join(frame(spark, on_border, POINTS), "x", "y")
     assert sorted(row.point for row in found.collect()) == list(range(1000))
 
 
@@ -101,12 +103,14 @@ def test_segments_meet_the_shapes_they_pass_over(spark, points, either_join):
 
     def separates(edge, other) -> bool:
         (x1, y1), (x2, y2) = ((Fraction(x), Fraction(y)) for x, y in edge)
-        return math.prod((x2 - x1) * (Fraction(y) - y1) - (y2 - y1) * (Fraction(x) - x1) for x, y in other) < 0
+        sides = ((x2 - x1) * (Fraction(y) - y1) - (y2 - y1) * (Fraction(x) - x1) for x, y in other)
+        return math.prod(sides) < 0
 
     expected = []
     for line, segment in enumerate(ends):
         for number, shape in enumerate(simple):
             holds_end = any(geometry.contains(shape, *end) for end in segment)
-            if holds_end or any(separates(e, segment) and separates(segment, e) for e in geometry.edges(shape)):
+            crosses = any(separates(e, segment) and separates(segment, e) for e in geometry.edges(shape))
+            if holds_end or crosses:
                 expected.append((line, number, holds_end))
     assert_same_rows(PolygonIndex.build(geometry.layer_of(spark, simple)).join_segments(segments), expected)
