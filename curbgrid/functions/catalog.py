@@ -2,12 +2,17 @@
 
 from pyspark.sql import SparkSession
 
-from curbgrid.functions import geojson, grid, hexagons, pieces, shapes, wkt
+from curbgrid.functions import chips, geojson, grid, hexagons, pieces, shapes, wkt
 from curbgrid.functions.scalars import let
 
 _X, _Y = wkt.point_x("point"), wkt.point_y("point")
 _SHAPE = shapes.well_formed_or_null(wkt.to_shape("geom"))
 
+
+def _encloses_point(edges: str) -> str:
+    return let("at", f"struct({_X} AS x, {_Y} AS y)", shapes.encloses(edges, "at.x", "at.y"))
+
+
 # Each function's signature and body.
 SQL_FUNCTIONS = {
     "st_point(x DOUBLE, y DOUBLE) RETURNS STRING": wkt.point("x", "y"),
@@ -23,10 +28,12 @@ SQL_FUNCTIONS = {
     "st_length(geom STRING) RETURNS DOUBLE": shapes.outline_length(
         f"coalesce({_SHAPE}, {wkt.line_to_shape('geom')})"
     ),
-    "st_contains(geom STRING, point STRING) RETURNS BOOLEAN": let(
-        "at", f"struct({_X} AS x, {_Y} AS y)", shapes.encloses(shapes.edges(_SHAPE), "at.x", "at.y")
-    ),
+    "st_contains(geom STRING, point STRING) RETURNS BOOLEAN": _encloses_point(shapes.edges(_SHAPE)),
     "grid_cell(point STRING, level INT) RETURNS BIGINT": grid.point_cell(_X, _Y, "level"),
+    f"grid_chips(geom STRING, level INT) RETURNS TABLE ({chips.CHIP_COLUMNS})": (
+        f"SELECT inline({let('shape', _SHAPE, chips.split('shape', 'level'))})"
+    ),
+    f"chip_contains(edges {chips.EDGES_TYPE}, point STRING) RETURNS BOOLEAN": _encloses_point("edges"),
     f"piece_contains(piece {pieces.PIECE_TYPE}, point STRING) RETURNS BOOLEAN": pieces.contains(
         "piece", _X, _Y
     ),

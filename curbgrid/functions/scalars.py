@@ -33,15 +33,16 @@ def is_valid_point(longitude: str, latitude: str) -> str:
     )
 
 
-def fixed_decimals(value: str, decimals: int = 6) -> str:
-    """A finite number as text with exactly ``decimals`` decimals and no exponent.
+def fixed_decimals(*values: str, decimals: int = 6) -> str:
+    """Numbers as text with exactly ``decimals`` decimals, a space apart; null unless all are finite.
 
-    Integer arithmetic is several times faster than ``format_string``, which is kept for numbers
-    too large for it.
+    Going through a whole number of the last decimal's units is several times faster than
+    ``format_string``, which is kept for the numbers too small or too large for that.
     """
     scale = 10**decimals
-    units = f"bigint(abs({value}) * {scale}D + 0.5D)"
-    return f"""CASE WHEN abs({value}) < {1e14 / scale}D
-        THEN concat(IF({value} < 0D, '-', ''), string({units} DIV {scale}), '.',
-                    lpad(string({units} % {scale}), {decimals}, '0'))
-        WHEN {is_finite(value)} THEN format_string('%.{decimals}f', {value}) END"""
+    unit = f"{1 / scale:.{decimals}f}BD"
+    texts = (f"string(cast(bigint(rint({v} * {scale}D)) AS DECIMAL(15, 0)) * {unit})" for v in values)
+    ordinary = " AND ".join(f"abs({v}) >= 1e-6D AND abs({v}) < {1e14 / scale}D" for v in values)
+    pattern = " ".join([f"%.{decimals}f"] * len(values))
+    return f"""CASE WHEN {ordinary} THEN concat_ws(' ', {", ".join(texts)})
+        WHEN {is_finite(*values)} THEN format_string('{pattern}', {", ".join(values)}) END"""

@@ -17,7 +17,7 @@ _POLYGONAL = rf"(?i)\A\s*+(?:POLYGON\s*+{_POLYGON}|MULTIPOLYGON\s*+{_list_of(_PO
 
 def point(x: str, y: str) -> str:
     """``POINT (x y)`` with six decimals; null unless both coordinates are finite."""
-    return f"concat('POINT (', {fixed_decimals(x)}, ' ', {fixed_decimals(y)}, ')')"
+    return f"concat('POINT (', {fixed_decimals(x, y)}, ')')"
 
 
 def _point_body(text: str) -> str:
@@ -52,8 +52,7 @@ def _joined(items: str, name: str, item_text: str) -> str:
 
 def position_list(ring: str, decimals: int = 6) -> str:
     """``(x y, x y, ...)`` for an array of positions."""
-    x, y = fixed_decimals("p[0]", decimals), fixed_decimals("p[1]", decimals)
-    return _joined(ring, "p", f"concat({x}, ' ', {y})")
+    return _joined(ring, "p", fixed_decimals("p[0]", "p[1]", decimals=decimals))
 
 
 def from_shape(shape: str, multi: str, decimals: int = 6) -> str:

@@ -1,10 +1,14 @@
 """The spatial functions work from plain SQL."""
 
+import random
+
 import pytest
 
 from curbgrid.functions import catalog
 from curbgrid.plans import gold, silver
+from tests import geometry
 from tests.comparing import assert_same_rows, by_sql
+from tests.frames import frame, plan_of
 
 DONUT = "'POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0), (1 1, 2 1, 2 2, 1 2, 1 1))'"
 
@@ -38,6 +42,34 @@ def test_function(spark, call, expected):
     assert spark.sql(f"SELECT {call}").first()[0] == expected
 
 
+@pytest.mark.parametrize("level", [14, 16])
+def test_a_join_on_chips_finds_what_ray_casting_finds(spark, level):
+    shapes, draw = geometry.awkward_shapes(16), random.Random(1)
+    (west, south), _, (east, north), *_ = shapes[0][0][0]
+    xs = [draw.uniform(west - 0.01, east + 0.01) for _ in range(600)]
+    ys = [draw.uniform(south, north) for _ in range(400)]
+    ys += [south + (north - south) * (n % 17) / 16 for n in range(200)]
+    points = [(n, f"POINT ({x!r} {y!r})") for n, (x, y) in enumerate(zip(xs, ys, strict=True))]
+    texts = [*map(geometry.to_wkt, shapes), None, "POLYGON ((0 0, 1 0, 1 1))"]
+    matches = spark.sql(
+        """SELECT point, shape
+        FROM (SELECT shape, chip.* FROM {layer}, LATERAL grid_chips(text, :level) AS chip) AS chips
+        JOIN {points} ON chips.cell = grid_cell(geom, :level)
+        WHERE is_core OR chip_contains(edges, geom)""",
+        args={"level": level},
+        layer=frame(spark, list(enumerate(texts)), "shape int, text string"),
+        points=frame(spark, points, "point int, geom string"),
+    )
+    expected = [
+        (point, number)
+        for point, _ in points
+        for number, shape in enumerate(shapes)
+        if geometry.contains(shape, xs[point], ys[point])
+    ]
+    assert "NestedLoopJoin" not in plan_of(matches) and "CartesianProduct" not in plan_of(matches)
+    assert_same_rows(matches, expected)
+
+
 def test_gold_can_be_finished_in_sql_from_the_session_views(spark, town, town_trips, town_zones):
     index = town_zones.index("zone")
     gold.offer_views(silver.slim_trips(town_trips), index)
@@ -45,7 +77,8 @@ def test_gold_can_be_finished_in_sql_from_the_session_views(spark, town, town_tr
     result = spark.sql(
         f"""SELECT trip_distance, pickup_geom, dropoff_geom, pickup_cell, dropoff_cell,
                    pickup_zone, zone, st_makeline(array(pickup_geom, dropoff_geom))
-        FROM (SELECT *, explode(cells) AS cell FROM (SELECT *, array({cells}) AS cells FROM trips_with_pickup_zone))
+        FROM (SELECT *, explode(cells) AS cell
+              FROM (SELECT *, array({cells}) AS cells FROM trips_with_pickup_zone))
         JOIN zones_indexed USING (cell)
         WHERE piece_contains(piece, dropoff_geom)"""
     )

@@ -44,7 +44,9 @@ def test_only_points_on_the_globe_have_a_hexagon(spark):
 @pytest.mark.parametrize("resolution", [0, 1, 2])
 def test_ids_and_outlines_tile_the_globe(spark, resolution):
     count = 20_000 if resolution < 2 else 80_000
-    spiral = [(n * 137.507764 % 360 - 180, math.degrees(math.asin((2 * n + 1) / count - 1))) for n in range(count)]
+    spiral = [
+        (n * 137.507764 % 360 - 180, math.degrees(math.asin((2 * n + 1) / count - 1))) for n in range(count)
+    ]
     places = located(spark, spiral, resolution).select("place").distinct()
     drawn = places.select("place.id", hexagons.outline("place", resolution)).collect()
 
