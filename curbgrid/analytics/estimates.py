@@ -54,15 +54,12 @@ def estimate_destinations(trips: DataFrame, zones: ZoneMap, level: int = DESTINA
     used = trips.where(DROPOFF.is_valid).selectExpr(
         *PICKUP.point, f"{grid.point_cell(*DROPOFF.point, level)} AS cell"
     )
-    return (
-        zones.match(used, PICKUP)
-        .unionByName(zones.zoned(used, PICKUP), allowMissingColumns=True)
-        .groupBy("objectid")
-        .agg(
-            F.count("*").alias("trips"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("cell", SKETCH_BITS)).alias("destinations"),
-        )
+    figures = (
+        F.count("*").alias("trips"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("cell", SKETCH_BITS)).alias("destinations"),
     )
+    per_zone = zones.match(used, PICKUP).groupBy("objectid").agg(*figures)
+    return per_zone.unionByName(zones.zoned(used, PICKUP).agg(*figures), allowMissingColumns=True)
 
 
 def estimate_fare_quantiles(trips: DataFrame, zones: ZoneMap) -> DataFrame:

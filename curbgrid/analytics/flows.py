@@ -39,25 +39,25 @@ def summarise_gold(gold: DataFrame) -> DataFrame:
 
 
 def borough_flows(trips: DataFrame, zones: ZoneMap) -> DataFrame:
-    """Distinct trips per pair of boroughs; a null borough marks a total over that end."""
-    flows = zones.match_both(trips, "borough").selectExpr(
-        "coalesce(pickup_borough, 'unknown') AS pickup_borough",
-        "coalesce(dropoff_borough, 'unknown') AS dropoff_borough",
-        "trip_id",
-    )
-    # All rows of a trip meet in one task, so the four distinct counts need no shuffle of their own.
-    by_trip = flows.distinct().repartition("trip_id")
-    with_totals = by_trip.selectExpr(
-        "explode(array(pickup_borough, NULL)) AS pickup_borough", "dropoff_borough", "trip_id"
-    ).selectExpr(
-        "pickup_borough", "explode(array(dropoff_borough, NULL)) AS dropoff_borough", "trip_id"
-    )
-    overall_even_if_empty = trips.sparkSession.sql("SELECT NULL, NULL, NULL")
+    """Distinct trips per pair of boroughs; a null borough marks a total over that end.
+
+    One shuffle by ``trip_id`` serves all four distinct counts: each trip is reduced to its set of
+    borough pairs, and the totals are worked out from the few different sets.
+    """
+    pair = "struct(coalesce(pickup_borough, 'unknown') AS a, coalesce(dropoff_borough, 'unknown') AS b)"
+    with_totals = """array_distinct(flatten(transform(pairs, p ->
+        array(p, struct(p.a, NULL AS b), struct(NULL AS a, p.b), struct(NULL AS a, NULL AS b)))))"""
+    overall_even_if_empty = trips.sparkSession.sql("SELECT NULL, NULL, 0L")
     return (
-        with_totals.distinct()
+        zones.match_both(trips, "borough")
+        .groupBy("trip_id")
+        .agg(F.expr(f"sort_array(collect_set({pair})) AS pairs"))
+        .groupBy("pairs")
+        .count()
+        .selectExpr(f"inline({with_totals}) AS (pickup_borough, dropoff_borough)", "count")
         .union(overall_even_if_empty)
         .groupBy("pickup_borough", "dropoff_borough")
-        .agg(F.count("trip_id").alias("trips"))
+        .agg(F.sum("count").alias("trips"))
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from curbgrid.plans import declared, exploration, medallion
 from curbgrid.queries import all_queries
 from curbgrid.runtime import session_builder
-from curbgrid.sources.warehouse import Warehouse
+from curbgrid.sources.warehouse import DATABASE_SETTING, DEFAULT_DATABASE, ROOT_SETTING, Warehouse
 
 PIPELINES = {"medallion": medallion, "declared": declared, "explore": exploration}
 
@@ -29,18 +29,23 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir", help="folder that holds the input tables")
     query.add_argument("--output", help="new folder for the result as Parquet; without it, print a few rows")
+    _add_warehouse_options(query, required=False)
     query.set_defaults(action=_run_query)
 
     for name, module in PIPELINES.items():
         pipeline = commands.add_parser(name, help=_summary(module))
         pipeline.add_argument("--zones", required=True, help="GeoJSON files, or a .parquet table of them")
         pipeline.add_argument("--trips", required=True, help="the raw trips, as Parquet")
-        pipeline.add_argument("--database", required=True, help="database of the tables; created if absent")
-        pipeline.add_argument("--root", required=True, help="folder for the files of the tables")
+        _add_warehouse_options(pipeline, required=True)
         pipeline.set_defaults(action=_run_pipeline)
     return parser
 
 
+def _add_warehouse_options(command: argparse.ArgumentParser, required: bool) -> None:
+    command.add_argument("--root", required=required, help="folder that keeps tables between runs")
+    command.add_argument("--database", default=DEFAULT_DATABASE, help="their database; created if absent")
+
+
 def _summary(documented: object) -> str:
     return documented.__doc__.partition("\n")[0]
 
@@ -51,7 +56,11 @@ def _list_queries(_: argparse.Namespace) -> None:
 
 
 def _run_query(options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](session_builder().getOrCreate(), options.data_dir)
+    spark = session_builder().getOrCreate()
+    if options.root:
+        spark.conf.set(ROOT_SETTING, options.root)
+        spark.conf.set(DATABASE_SETTING, options.database)
+    result = all_queries()[options.name](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:

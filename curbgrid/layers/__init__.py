@@ -1 +1 @@
-"""Jobs on polygon layers: the zones in use, new zone releases, and land parcels."""
+"""Jobs on polygon layers: the zones, the land parcels, and the grid level that suits each."""

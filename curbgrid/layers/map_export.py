@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from curbgrid.functions import geojson, shapes
 from curbgrid.layers.zone_map import ZoneMap
-from curbgrid.runtime import checkpoint_with_totals, scratch_folder
+from curbgrid.runtime import checkpoint_with_totals
 from curbgrid.sources import files
 from curbgrid.sources.tables import TRIPS
+from curbgrid.sources.warehouse import Warehouse
 from curbgrid.trips import count_ends
 
+EXPORT = "zone_map"
 FILE_NAME = "zones-%05d.geojsonl"
 FILE_PATTERN = "zones-*.geojsonl"
 BYTES_PER_FILE = 32 * 1024 * 1024
@@ -63,6 +65,6 @@ def read_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_map_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones and their trip counts, written as GeoJSON files and read back from them."""
-    folder = scratch_folder(spark)
+    folder = Warehouse.of_session(spark).folder(EXPORT)
     export_map(TRIPS.read(spark, data_dir), ZoneMap.read(spark, data_dir), folder)
     return read_map(spark, folder)

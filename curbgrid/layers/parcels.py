@@ -24,6 +24,13 @@ METRES_PER_DEGREE = 111_195.0
 MIN_SHARE = 0.001
 
 
+def read_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parcels. Parsing costs far more than reading, so a small table is dealt out to all cores."""
+    parcels = PARCELS.read(spark, data_dir)
+    fills_cluster = parcels.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    return parcels if fills_cluster else spread(parcels, "parcel_id")
+
+
 def parcel_layer(parcels: DataFrame, *attributes: str) -> DataFrame:
     """``parcel_id``, ``attributes`` and ``shape`` of the parcels whose WKT is a usable polygon."""
     shape = shapes.keep_well_formed(wkt.to_shape("geometry"))
@@ -32,9 +39,8 @@ def parcel_layer(parcels: DataFrame, *attributes: str) -> DataFrame:
 
 def measurable_parcels(parcels: DataFrame) -> DataFrame:
     """``parcel_id, area, shape`` of the parcels that have an area and don't cross themselves."""
-    parsed = parcel_layer(spread(parcels, "parcel_id"))
     layer = checkpoint(
-        parsed.selectExpr(
+        parcel_layer(parcels).selectExpr(
             "parcel_id",
             f"{shapes.area('shape')} AS area",
             f"{shapes.rounding_area('shape')} AS rounding",
@@ -113,29 +119,29 @@ def overlapping_pairs(
 
 def parcel_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size on the ground, the complexity and the bounding box of every parcel's shape."""
-    return measure_parcels(PARCELS.read(spark, data_dir))
+    return measure_parcels(read_parcels(spark, data_dir))
 
 
 def parcel_wkb_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels stored as a table of binary geometries, which other spatial tools can read."""
-    return Warehouse.scratch(spark).replace(WKB_TABLE, to_wkb(PARCELS.read(spark, data_dir)))
+    return Warehouse.of_session(spark).replace(WKB_TABLE, to_wkb(read_parcels(spark, data_dir)))
 
 
 def parcel_cover_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parcel covered with grid cells of levels 14 to 21: coarse inside, fine at the edge."""
-    return compact_cover(parcel_layer(PARCELS.read(spark, data_dir)), *COVER_LEVELS)
+    return compact_cover(parcel_layer(read_parcels(spark, data_dir)), *COVER_LEVELS)
 
 
 def parcel_trip_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels in which trips start and end, with their land use."""
-    return match_trip_ends(TRIPS.read(spark, data_dir), PARCELS.read(spark, data_dir))
+    return match_trip_ends(TRIPS.read(spark, data_dir), read_parcels(spark, data_dir))
 
 
 def parcel_zone_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel apportioned to zones by area, so that figures can pass between the layers."""
-    return zone_shares(PARCELS.read(spark, data_dir), ZoneMap.read(spark, data_dir))
+    return zone_shares(read_parcels(spark, data_dir), ZoneMap.read(spark, data_dir))
 
 
 def parcel_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels that overlap each other, and would therefore multiply rows in a spatial join."""
-    return overlapping_pairs(PARCELS.read(spark, data_dir))
+    return overlapping_pairs(read_parcels(spark, data_dir))

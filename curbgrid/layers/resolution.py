@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbgrid.functions import grid, pieces, shapes
-from curbgrid.layers.parcels import parcel_layer
+from curbgrid.layers.parcels import parcel_layer, read_parcels
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.operators.lookup import Lookup
 from curbgrid.operators.tessellation import cover
-from curbgrid.sources.tables import PARCELS, TRIPS
+from curbgrid.sources.tables import TRIPS
 from curbgrid.trips import PICKUP
 
 SAMPLE_FRACTION = 0.75
@@ -123,7 +123,7 @@ def resolution_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def optimal_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advised grid level for the zones and for the parcels, each from a 75% sample."""
     zones = advise_level(ZoneMap.read(spark, data_dir).layer())
-    parcels = advise_level(parcel_layer(PARCELS.read(spark, data_dir)))
+    parcels = advise_level(parcel_layer(read_parcels(spark, data_dir)))
     return zones.selectExpr("'taxi_zones' AS layer", "*").union(
         parcels.selectExpr("'land_parcels' AS layer", "*")
     )

@@ -160,6 +160,6 @@ def _location(day: Day, build: str) -> str:
 
 def gold_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup date, the trips taken in and the gold rows stored by a complete backfill."""
-    table = DailyGold(Warehouse.scratch(spark), ZoneMap.read(spark, data_dir))
+    table = DailyGold(Warehouse.of_session(spark), ZoneMap.read(spark, data_dir))
     table.backfill(TRIPS.read(spark, data_dir))
     return table.summary()

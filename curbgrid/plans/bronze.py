@@ -80,11 +80,11 @@ def delivery_report(downloads: DataFrame, collections: DataFrame) -> DataFrame:
 def bronze_zones_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the downloaded GeoJSON files as the bronze zones table, and report on each file."""
     downloads = ZONE_FILES.read(spark, data_dir)
-    return delivery_report(downloads, load_zones(Warehouse.scratch(spark), downloads))
+    return delivery_report(downloads, load_zones(Warehouse.of_session(spark), downloads))
 
 
 def bronze_trips_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trips, registered as the bronze trips table of the current database."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of_session(spark)
     warehouse.use()
     return register_trips(warehouse, TRIPS.path(data_dir))

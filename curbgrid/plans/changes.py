@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.operators.lookup import Lookup
-from curbgrid.runtime import checkpoint, scratch_folder
+from curbgrid.runtime import checkpoint
 from curbgrid.sources.tables import TRIP_CHANGES, TRIPS
 from curbgrid.sources.versions import Versions
+from curbgrid.sources.warehouse import Warehouse
 
+TABLE = "trips_gold_merged"
 GOLD_COLUMNS = (
     "trip_id",
     "pickup_datetime",
@@ -125,7 +127,7 @@ def mergeable_gold(folder: str, zones: ZoneMap) -> MergedTable:
 
 def gold_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored gold table after merging in the log of inserted, corrected and deleted trips."""
-    table = mergeable_gold(scratch_folder(spark), ZoneMap.read(spark, data_dir))
+    table = mergeable_gold(Warehouse.of_session(spark).folder(TABLE), ZoneMap.read(spark, data_dir))
     table.create_if_absent(TRIPS.read(spark, data_dir))
     table.merge(TRIP_CHANGES.read(spark, data_dir))
     return table.read()

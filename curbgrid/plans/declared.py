@@ -64,14 +64,14 @@ def run(warehouse: Warehouse, zones_location: str, trips_location: str) -> DataF
 
 def declared_zones_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared silver zones dataset, with each geometry as both GeoJSON and WKT."""
-    return refresh_zones(Warehouse.scratch(spark), ZONE_FILES.path(data_dir))
+    return refresh_zones(Warehouse.of_session(spark), ZONE_FILES.path(data_dir))
 
 
 def declared_trips_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared wide silver trips dataset: all raw columns but four, plus both WKT points."""
-    return refresh_trips(Warehouse.scratch(spark), TRIPS.path(data_dir))
+    return refresh_trips(Warehouse.of_session(spark), TRIPS.path(data_dir))
 
 
 def declared_pickup_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared gold dataset, after building all four: each trip with its pickup zone."""
-    return run(Warehouse.scratch(spark), ZONE_FILES.path(data_dir), TRIPS.path(data_dir))
+    return run(Warehouse.of_session(spark), ZONE_FILES.path(data_dir), TRIPS.path(data_dir))

@@ -35,7 +35,8 @@ def run(warehouse: Warehouse, zones_location: str, trips_location: str) -> Explo
     """Register bronze, offer every later step as a session view, and create gold if it is absent."""
     spark = warehouse.spark
     collections = bronze.load_zones(warehouse, bronze.read_downloads(spark, zones_location))
-    trips = _offer(silver.slim_trips(bronze.register_trips(warehouse, trips_location)), TRIPS_VIEW)
+    trips = silver.with_points(bronze.register_trips(warehouse, trips_location))
+    _offer(trips.select(*silver.TRIP_COLUMNS), TRIPS_VIEW)
     zones = _offer(silver.zone_features(collections).drop("json_geometry"), ZONES_VIEW)
 
     layer = gold.silver_zone_layer(zones)
@@ -72,5 +73,5 @@ def _measures(silver_zones: DataFrame) -> DataFrame:
 
 def exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup-zone view of an exploratory run, which also leaves its reports as session views."""
-    found = run(Warehouse.scratch(spark), ZONE_FILES.path(data_dir), TRIPS.path(data_dir))
+    found = run(Warehouse.of_session(spark), ZONE_FILES.path(data_dir), TRIPS.path(data_dir))
     return found.with_pickup_zone

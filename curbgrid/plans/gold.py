@@ -4,6 +4,8 @@ Both joins are inner joins. A trip without a zone at either end is left out, and
 zones appears once for each; ``curbgrid.plans.assurance`` accounts for both effects.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +39,12 @@ PICKUP_ZONE_COLUMNS = tuple(name for name in COLUMNS if name != "dropoff_zone")
 
 
 def with_coordinates(trips: DataFrame, *ends: End) -> DataFrame:
-    """Read the ends' longitudes and latitudes back from their WKT points, unless they are present."""
+    """Read the ends' longitudes and latitudes back from their WKT points, unless they are present.
+
+    A missing point gives NaN. For a null, Spark would infer a filter that parses the text once more.
+    """
     parsed = {
-        name: F.expr(read(end.column("geom")))
+        name: F.coalesce(F.expr(read(end.column("geom"))), F.lit(math.nan))
         for end in ends
         for name, read in zip(end.point, (wkt.point_x, wkt.point_y), strict=True)
         if name not in trips.columns
@@ -112,14 +117,14 @@ def gold_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table: each trip with its pickup zone, dropoff zone, grid cells and straight line."""
     zones = ZoneMap.read(spark, data_dir).index("zone")
     with_pickup = offer_views(silver.with_points(TRIPS.read(spark, data_dir)), zones)
-    return store(Warehouse.scratch(spark), with_pickup, zones)
+    return store(Warehouse.of_session(spark), with_pickup, zones)
 
 
 def gold_hex_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table keyed by resolution-9 hexagons, for consumers that expect H3 ids."""
     zones = ZoneMap.read(spark, data_dir).index("zone")
     rows = gold_rows(silver.with_points(TRIPS.read(spark, data_dir)), zones)
-    return Warehouse.scratch(spark).create_if_absent(HEXAGON_TABLE, lambda: keyed_by_hexagon(rows))
+    return Warehouse.of_session(spark).create_if_absent(HEXAGON_TABLE, lambda: keyed_by_hexagon(rows))
 
 
 def trips_indexed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,12 +93,12 @@ def store_validated(warehouse: Warehouse, trips: DataFrame) -> list[DataFrame]:
 
 def trip_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered text line with its status and values, after loading bronze and quarantine."""
-    parsed = ingest_trip_lines(Warehouse.scratch(spark), TRIP_CSV_LINES.read(spark, data_dir))
+    parsed = ingest_trip_lines(Warehouse.of_session(spark), TRIP_CSV_LINES.read(spark, data_dir))
     return parsed.select("line_id", "status", *TRIP_COLUMNS)
 
 
 def trip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw trip's faults, after splitting the trips into an accepted and a quarantine table."""
-    accepted, quarantined = store_validated(Warehouse.scratch(spark), TRIPS.read(spark, data_dir))
+    accepted, quarantined = store_validated(Warehouse.of_session(spark), TRIPS.read(spark, data_dir))
     faultless = accepted.selectExpr("trip_id", *["false"] * len(TRIP_RULES), "true")
     return quarantined.selectExpr("trip_id", *TRIP_RULES, "false AS accepted").union(faultless)

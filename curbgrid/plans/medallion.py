@@ -25,4 +25,4 @@ def run(warehouse: Warehouse, zones_location: str, trips_location: str) -> DataF
 
 def medallion_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table after a full run from raw zone files and trips, through stored silver."""
-    return run(Warehouse.scratch(spark), ZONE_FILES.path(data_dir), TRIPS.path(data_dir))
+    return run(Warehouse.of_session(spark), ZONE_FILES.path(data_dir), TRIPS.path(data_dir))

@@ -54,7 +54,7 @@ def picked_up_in(stored: DataFrame, window: Box) -> DataFrame:
 
 def trips_window_lookup(spark: SparkSession, data_dir: str, window: Box = DOWNTOWN) -> DataFrame:
     """The trips picked up in a map window, fetched from a store of all trips arranged by place."""
-    stored = store_by_place(Warehouse.scratch(spark), TRIPS.read(spark, data_dir))
+    stored = store_by_place(Warehouse.of_session(spark), TRIPS.read(spark, data_dir))
     return picked_up_in(stored, window).select(
         "trip_id", "pickup_datetime", *PICKUP.point, "trip_distance", "total_amount"
     )

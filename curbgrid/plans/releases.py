@@ -102,4 +102,4 @@ def zone_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_rezone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip ends whose zones change, after storing gold under the downloaded zone release."""
     releases = both_releases(ZONES.read(spark, data_dir), ZONE_FILES.read(spark, data_dir))
-    return rezone(Warehouse.scratch(spark), TRIPS.read(spark, data_dir), index_releases(releases))
+    return rezone(Warehouse.of_session(spark), TRIPS.read(spark, data_dir), index_releases(releases))

@@ -58,12 +58,12 @@ def store_trips(warehouse: Warehouse) -> DataFrame:
 
 def silver_zones_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver zones table, built from the downloaded GeoJSON files."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of_session(spark)
     return store_zones(warehouse, bronze.load_zones(warehouse, ZONE_FILES.read(spark, data_dir)))
 
 
 def silver_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver trips table: distance, times and amount, with both ends as WKT points."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.of_session(spark)
     bronze.register_trips(warehouse, TRIPS.path(data_dir))
     return store_trips(warehouse)

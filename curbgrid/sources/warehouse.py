@@ -12,6 +12,10 @@ from curbgrid.runtime import scratch_folder
 from curbgrid.sources import files
 from curbgrid.sources.versions import Versions
 
+ROOT_SETTING = "spark.curbgrid.warehouse.root"
+DATABASE_SETTING = "spark.curbgrid.warehouse.database"
+DEFAULT_DATABASE = "curbgrid"
+
 
 def sql_string(text: str) -> str:
     """``text`` as a SQL string literal."""
@@ -42,8 +46,13 @@ class Warehouse:
         return cls(spark, database, root)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
-        """A new, empty warehouse in the session's shared folder, for a one-off run."""
+    def of_session(cls, spark: SparkSession) -> Self:
+        """The warehouse that the session's settings name, in which jobs resume and keep their tables.
+
+        Without ``ROOT_SETTING`` it is a new, empty one in the shared folder, for a one-off run.
+        """
+        if root := spark.conf.get(ROOT_SETTING, None):
+            return cls.open(spark, spark.conf.get(DATABASE_SETTING, DEFAULT_DATABASE), root)
         root = scratch_folder(spark)
         return cls.open(spark, root.rpartition("/")[2], root)
 

@@ -7,10 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from curbgrid.analytics.flows import ZONE_PAIR
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.plans.changes import MergedTable
-from curbgrid.runtime import scratch_folder
 from curbgrid.sources.tables import TRIP_CHANGES, TRIPS
+from curbgrid.sources.warehouse import Warehouse
 from curbgrid.streaming.sinks import RunningTotals, catch_up, resumable
 
+JOB = "od_counts"
+
 
 class OdCounts:
     """Trips per zone pair, with corrected and deleted trips taken back.
@@ -53,7 +55,7 @@ class OdCounts:
 
 def stream_od_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pair of zones, after a stream has applied every insert, correction and delete."""
-    job = OdCounts(spark, scratch_folder(spark), ZoneMap.read(spark, data_dir))
+    job = OdCounts(spark, Warehouse.of_session(spark).folder(JOB), ZoneMap.read(spark, data_dir))
     job.create_if_absent(TRIPS.read(spark, data_dir))
     catch_up(job.writer(TRIP_CHANGES.stream(spark, data_dir)))
     return job.read()

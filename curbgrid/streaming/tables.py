@@ -1,17 +1,20 @@
 """Silver and gold tables that grow as trips arrive, through Spark's exactly-once file sink."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.plans import silver
-from curbgrid.runtime import scratch_folder
 from curbgrid.sources.tables import TRIP_COLUMNS, TRIPS
+from curbgrid.sources.warehouse import Warehouse
 from curbgrid.streaming.sinks import catch_up, resumable
 
+GOLD_JOB = "trips_gold_stream"
+SILVER_JOB = "trips_silver_stream"
 GOLD_COLUMNS = (
     "trip_id",
     "pickup_datetime",
@@ -45,8 +48,8 @@ class GoldStream:
 class SilverStream:
     """Builds silver from arriving trips, dropping records that are equal in every column.
 
-    A copy may come any time later, so every record is remembered, but only by its SHA-256 digest.
-    At scale use the RocksDB state store, as ``curbgrid.runtime.session_builder`` does.
+    A copy may come any time later, so every record is remembered, but only by its ``trip_id`` and 128
+    bits of hash. At scale use the RocksDB state store, as ``curbgrid.runtime.session_builder`` does.
     """
 
     spark: SparkSession
@@ -54,11 +57,13 @@ class SilverStream:
 
     def writer(self, trips: DataFrame) -> DataStreamWriter:
         """Append the arriving trips that have not been seen before."""
-        # Adding zero turns -0.0 into 0.0, which is the same value but other text.
-        values = (f"{n} + 0D AS {n}" if kind == "double" else n for n, kind in TRIP_COLUMNS.items())
-        exact_times = "map('timestampNTZFormat', 'y-M-d G H:m:s.SSSSSS')"
-        digest = f"unhex(sha2(to_json(struct({', '.join(values)}), {exact_times}), 256))"
-        unseen = trips.withColumn("digest", F.expr(digest)).dropDuplicates(["digest"])
+        # The hash skips nulls, so it is told where they are.
+        content = ", ".join(f"{name}, {name} IS NULL" for name in TRIP_COLUMNS)
+        unseen = (
+            trips.mapInArrow(_one_of_each, trips.schema)
+            .selectExpr("*", f"xxhash64(1, {content}) AS hash_1", f"xxhash64(2, {content}) AS hash_2")
+            .dropDuplicates(["trip_id", "hash_1", "hash_2"])
+        )
         return _appending(silver.with_points(unseen).select(*SILVER_COLUMNS), self.folder)
 
     def read(self) -> DataFrame:
@@ -66,6 +71,15 @@ class SilverStream:
         return _stored(self.spark, self.folder, SILVER_COLUMNS)
 
 
+def _one_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the copies within each batch before the shuffle.
+
+    On a stream ``dropDuplicates`` has no partial step, and would send a flood of copies to one task.
+    """
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def _appending(rows: DataFrame, folder: str) -> DataStreamWriter:
     return resumable(rows, folder).format("parquet").option("path", f"{folder}/table")
 
@@ -77,13 +91,13 @@ def _stored(spark: SparkSession, folder: str, columns: tuple[str, ...]) -> DataF
 
 def stream_gold_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of a stream that has matched all trips to zones as they arrived."""
-    job = GoldStream(spark, scratch_folder(spark))
+    job = GoldStream(spark, Warehouse.of_session(spark).folder(GOLD_JOB))
     catch_up(job.writer(TRIPS.stream(spark, data_dir), ZoneMap.read(spark, data_dir)))
     return job.read()
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of a stream that has dropped every record sent more than once."""
-    job = SilverStream(spark, scratch_folder(spark))
+    job = SilverStream(spark, Warehouse.of_session(spark).folder(SILVER_JOB))
     catch_up(job.writer(TRIPS.stream(spark, data_dir)))
     return job.read()

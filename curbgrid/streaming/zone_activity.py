@@ -8,11 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from curbgrid.functions import clock
 from curbgrid.layers.zone_map import ZoneMap
-from curbgrid.runtime import checkpoint_with_totals, scratch_folder
+from curbgrid.runtime import checkpoint_with_totals
 from curbgrid.sources.tables import TRIPS
+from curbgrid.sources.warehouse import Warehouse
 from curbgrid.streaming.sinks import RunningTotals, catch_up, resumable
 from curbgrid.trips import PICKUP
 
+WINDOWS_JOB = "zone_windows"
+BURSTS_JOB = "pickup_bursts"
 WINDOW_LENGTH = "60 minutes"
 WINDOW_STEP = "15 minutes"
 BURST_GAP_SECONDS = 600
@@ -115,13 +118,13 @@ def join_spells(spells: DataFrame, gap_seconds: int) -> DataFrame:
 
 def stream_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's pickups and passengers per hour, in steps of 15 minutes, kept by a stream."""
-    job = ZoneWindows(spark, scratch_folder(spark))
+    job = ZoneWindows(spark, Warehouse.of_session(spark).folder(WINDOWS_JOB))
     catch_up(job.writer(TRIPS.stream(spark, data_dir), ZoneMap.read(spark, data_dir)))
     return job.read()
 
 
 def stream_pickup_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's spells of pickups at most ten minutes apart, kept by a stream."""
-    job = PickupBursts(spark, scratch_folder(spark))
+    job = PickupBursts(spark, Warehouse.of_session(spark).folder(BURSTS_JOB))
     catch_up(job.writer(TRIPS.stream(spark, data_dir), ZoneMap.read(spark, data_dir)))
     return job.read()

@@ -99,7 +99,10 @@ def to_wkt(shape: list, multi: bool = False) -> str:
 def from_wkt(text: str) -> list:
     polygons = re.split(r"\)\s*\)\s*,", text)
     return [
-        [[[float(n) for n in p.split()] for p in r.split(",")] for r in re.findall(r"\(([^()]*\d[^()]*)", part)]
+        [
+            [[float(number) for number in position.split()] for position in listed.split(",")]
+            for listed in re.findall(r"\(([^()]*\d[^()]*)", part)
+        ]
         for part in polygons
     ]
 

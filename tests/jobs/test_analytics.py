@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from curbgrid.analytics import demand, estimates, hotspots, network
+from curbgrid.analytics import demand, estimates, flows, hotspots, network
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.sources.tables import TRIPS
 from tests import geometry
@@ -42,7 +42,8 @@ def test_travel_districts_beat_boroughs_and_no_move_helps(spark, data_dir):
     found = network.zone_communities(spark, data_dir).collect()
     groups = {row.objectid: row.community for row in found}
     boroughs = {row["objectid"]: row["borough"] for row in by_sql("trips_per_zone", data_dir).to_pylist()}
-    assert {row.objectid: row.strength for row in found} == Counter(z for pair in weights.elements() for z in pair)
+    strengths = Counter(zone for pair in weights.elements() for zone in pair)
+    assert {row.objectid: row.strength for row in found} == strengths
     assert all(name == min(z for z in groups if groups[z] == name) for name in groups.values())
     assert modularity(weights, groups) >= modularity(weights, boroughs)
     assert best_single_move(weights, groups) <= 1e-9
@@ -68,6 +69,34 @@ def test_dropoff_clusters(spark, data_dir):
     assert_same_rows(hotspots.dropoff_density_clusters(spark, data_dir), expected)
 
 
+def test_line_crossings_differ_from_brute_force_only_where_lines_touch(spark, data_dir):
+    trips = by_sql("described_trips", data_dir).to_pandas().query("valid_pickup and valid_dropoff")
+    starts = (trips.pickup_longitude + 1j * trips.pickup_latitude).to_numpy()
+    ends = (trips.dropoff_longitude + 1j * trips.dropoff_latitude).to_numpy()
+    zoned_points = by_sql("point_zones", data_dir).to_pandas()
+    found = {row.objectid: row for row in flows.trip_line_zone_crossings(spark, data_dir).collect()}
+
+    def straddles(a, b, c, d) -> np.ndarray:
+        """-1 if the line from a to b separates c from d, 0 if it touches either, else 1."""
+        turns = [((b - a).conj() * (point - a)).imag for point in (c, d)]
+        return math.prod(np.sign(turn) * (abs(turn) > 1e-14) for turn in turns)
+
+    for objectid, edges in by_sql("zone_edges", data_dir).to_pandas().groupby("objectid"):
+        own = zoned_points[zoned_points.objectid == objectid]
+        near = np.ones(len(starts), bool)
+        for axis, values in ((np.real, edges.x1), (np.imag, edges.y1)):
+            near &= np.maximum(axis(starts), axis(ends)) >= values.min()
+            near &= np.minimum(axis(starts), axis(ends)) <= values.max()
+        line = starts[near, None], ends[near, None]
+        edge = (edges.x1 + 1j * edges.y1).to_numpy(), (edges.x2 + 1j * edges.y2).to_numpy()
+        contact = np.maximum(straddles(*line, *edge), straddles(*edge, *line)).min(axis=1)
+        holds_end = np.isin(np.hstack(line), own.x + 1j * own.y).any(axis=1)
+        _, crossing, through = found.pop(objectid)
+        assert crossing - through == holds_end.sum()
+        assert (contact[~holds_end] < 0).sum() <= through <= (contact[~holds_end] <= 0).sum()
+    assert not found
+
+
 def test_estimated_pickups_misplace_only_points_near_an_outline(spark, data_dir):
     pickups = by_sql("zoned_pickups", data_dir).to_pandas()
     everywhere = np.array([complex(*point) for point in valid_points(data_dir, "pickup")])
@@ -90,7 +119,8 @@ def test_estimated_pickups_misplace_only_points_near_an_outline(spark, data_dir)
 
 def test_estimated_destinations(spark, data_dir):
     rows = by_sql("zoned_pickups", data_dir).to_pandas().query("valid_dropoff")
-    rows["cell"] = [geometry.cell_of(20, *p) for p in zip(rows.dropoff_longitude, rows.dropoff_latitude, strict=True)]
+    dropoffs = zip(rows.dropoff_longitude, rows.dropoff_latitude, strict=True)
+    rows["cell"] = [geometry.cell_of(20, *point) for point in dropoffs]
     exact = {key: (len(own), own.cell.nunique()) for key, own in rows.groupby("objectid")}
     lowest_zone = rows.groupby(["pickup_longitude", "pickup_latitude"]).objectid.transform("min")
     exact[None] = ((rows.objectid == lowest_zone).sum(), rows.cell.nunique())
@@ -112,11 +142,13 @@ def test_estimated_fare_quantiles(spark, data_dir):
 
 
 def test_the_sample_is_even_and_ignores_order_and_repeats(spark, city):
-    members = by_sql("zoned_pickups", city).to_pandas().groupby("objectid").trip_id.apply(lambda ids: sorted(set(ids)))
+    pickups = by_sql("zoned_pickups", city).to_pandas()
+    members = pickups.groupby("objectid").trip_id.apply(lambda ids: sorted(set(ids)))
     sample = estimates.zone_trip_sample(spark, city)
     assert "WindowGroupLimit" in plan_of(sample)
     drawn = sample.collect()
-    assert Counter(row.objectid for row in set(drawn)) == {key: min(100, len(ids)) for key, ids in members.items()}
+    sizes = {key: min(100, len(ids)) for key, ids in members.items()}
+    assert Counter(row.objectid for row in set(drawn)) == sizes
     assert all(row.weight == len(members[row.objectid]) / min(100, row.population) for row in drawn)
     ranks = [(members[r.objectid].index(r.trip_id) + 0.5) / r.population for r in drawn if r.population > 100]
     assert len(ranks) > 1000 and 0.45 < np.mean(ranks) < 0.55

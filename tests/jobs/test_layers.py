@@ -70,14 +70,16 @@ def test_the_advised_level_suits_the_middling_shapes(spark, city, zone_areas):
     parcel_areas = map(geometry.shoelace, parcel_shapes(city, "valid", "self_crossing").values())
     areas = {"taxi_zones": list(zone_areas.values()), "land_parcels": list(parcel_areas)}
     for layer, shapes, level in resolution.optimal_resolution(spark, city).collect():
-        coarse, fine = (math.ceil(math.log(16 * 64800 / a, 4)) for a in np.quantile(areas[layer], [0.65, 0.35]))
+        middling = np.quantile(areas[layer], [0.65, 0.35])
+        coarse, fine = (math.ceil(math.log(16 * 64800 / area, 4)) for area in middling)
         assert shapes == len(areas[layer]) and coarse <= level <= fine
 
 
 def test_join_cost_counts_chips_tests_and_matches(spark, city):
     costs = {row.level: row for row in resolution.resolution_join_cost(spark, city).collect()}
     matches = by_sql("zoned_pickups", city).num_rows
-    assert {n: row.core_matches + row.border_matches for n, row in costs.items()} == dict.fromkeys(range(13, 18), matches)
+    found = {level: row.core_matches + row.border_matches for level, row in costs.items()}
+    assert found == dict.fromkeys(range(13, 18), matches)
 
     pickups = Counter(by_sql("trips_indexed", city)["pickup_cell"].to_pylist())
     chips, tests = Counter(), Counter()
@@ -105,7 +107,8 @@ def test_compact_cover_brackets_each_parcel(spark, city):
         assert 14 <= row.level <= 21 and (row.is_core or row.level == 21)
         inner[row.parcel_id] += row.is_core * 64800 / 4**row.level
         outer[row.parcel_id] += 64800 / 4**row.level
-    assert all(inner[key] <= geometry.shoelace(s) <= outer[key] for key, s in parcel_shapes(city, "valid").items())
+    for key, shape in parcel_shapes(city, "valid").items():
+        assert inner[key] <= geometry.shoelace(shape) <= outer[key]
 
 
 def test_overlapping_parcels(spark, town, measurable, either_join):

@@ -20,7 +20,8 @@ SPLIT = pd.Timestamp(duration.FIRST_TEST_DAY)
 def once_per_trip(rows: pd.DataFrame, **ends: str) -> pd.DataFrame:
     """Keep, for each end named with its zone column, only the row of its lowest zone."""
     for end, column in ends.items():
-        rows = rows[rows[column] == rows.groupby([f"{end}_longitude", f"{end}_latitude"])[column].transform("min")]
+        lowest = rows.groupby([f"{end}_longitude", f"{end}_latitude"])[column].transform("min")
+        rows = rows[rows[column] == lowest]
     return rows
 
 
@@ -29,14 +30,16 @@ def test_durations_are_predicted_far_better_than_by_the_median(spark, city):
     rows = once_per_trip(rows, pickup="pickup_objectid", dropoff="dropoff_objectid")
     earlier, later = rows[rows.pickup_datetime < SPLIT], rows[rows.pickup_datetime >= SPLIT]
     found = duration.trip_duration_model(spark, city).toArrow().to_pandas()
-    assert_same_rows(found[["trip_id", "actual_seconds"]].values.tolist(), later[["trip_id", "seconds"]].values.tolist())
+    facts = later[["trip_id", "seconds"]].values.tolist()
+    assert_same_rows(found[["trip_id", "actual_seconds"]].values.tolist(), facts)
     error = (found.predicted_seconds - found.actual_seconds).abs().mean()
     assert error <= 0.4 * (later.seconds - earlier.seconds.median()).abs().mean()
 
 
 def test_durations_are_predicted_without_knowing_them(town_trips, town_zones):
     def predictions(seconds: int):
-        rewritten = f"IF(pickup_datetime < '{SPLIT}', dropoff_datetime, pickup_datetime + INTERVAL {seconds} SECOND)"
+        made_up = f"pickup_datetime + INTERVAL {seconds} SECOND"
+        rewritten = f"IF(pickup_datetime < '{SPLIT}', dropoff_datetime, {made_up})"
         trips = town_trips.withColumn("dropoff_datetime", F.expr(rewritten))
         return duration.predict_later_trips(trips, town_zones, SPLIT.date()).drop("actual_seconds").collect()
 
@@ -47,8 +50,10 @@ def test_durations_are_predicted_without_knowing_them(town_trips, town_zones):
 
 def test_models_cope_without_any_history(spark, town_zones):
     trips, day = trips_frame(spark, [trip(1, EAST, NORTH)]), datetime.date(2024, 3, 4)
-    assert duration.predict_later_trips(trips, town_zones, day).first().predicted_seconds == duration.DEFAULT_SECONDS
-    assert destinations.predict_later_destinations(trips, town_zones, day).first().predicted == [1, 2, 3, 4, 5]
+    timed = duration.predict_later_trips(trips, town_zones, day).first()
+    assert timed.predicted_seconds == duration.DEFAULT_SECONDS
+    routed = destinations.predict_later_destinations(trips, town_zones, day).first()
+    assert routed.predicted == [1, 2, 3, 4, 5]
     week = forecast.forecast_week(trips, town_zones, day)
     assert tuple(week.selectExpr("count(*)", "sum(actual)", "max(forecast)").first()) == (15 * 168, 1, 0.0)
 
@@ -61,7 +66,8 @@ def test_destinations_are_hit_more_often_than_by_popularity(spark, city):
     assert_same_rows([row[:3] for row in found], examples)
     assert all(len(set(row.predicted)) == 5 for row in found)
     popular = earlier.dropoff_objectid.value_counts().index[:5]
-    assert sum(row.dropoff_objectid in row.predicted for row in found) >= 1.25 * later.dropoff_objectid.isin(popular).sum()
+    hits = sum(row.dropoff_objectid in row.predicted for row in found)
+    assert hits >= 1.25 * later.dropoff_objectid.isin(popular).sum()
 
 
 def test_the_forecast_beats_repeating_last_week(spark, city):
@@ -72,7 +78,8 @@ def test_the_forecast_beats_repeating_last_week(spark, city):
     def counted(times: pd.Series) -> np.ndarray:
         return counts.reindex(pd.MultiIndex.from_arrays([found.objectid, times]), fill_value=0).to_numpy()
 
-    assert len(found.drop_duplicates(["objectid", "hour_start"])) == 168 * by_sql("trips_per_zone", city).num_rows
+    zones = by_sql("trips_per_zone", city).num_rows
+    assert len(found.drop_duplicates(["objectid", "hour_start"])) == 168 * zones
     assert (found.actual == counted(found.hour_start)).all() and (found.forecast >= 0).all()
     last_week = counted(found.hour_start - pd.Timedelta(weeks=1))
     assert ((found.forecast - found.actual) ** 2).sum() <= 0.9 * ((last_week - found.actual) ** 2).sum()
@@ -80,13 +87,16 @@ def test_the_forecast_beats_repeating_last_week(spark, city):
 
 def test_the_forecast_ignores_its_own_week(town_trips, town_zones):
     before = town_trips.where(f"pickup_datetime < '{forecast.FORECAST_WEEK}'")
-    with_week, without = (forecast.forecast_week(t, town_zones, forecast.FORECAST_WEEK) for t in (town_trips, before))
+    with_week, without = (
+        forecast.forecast_week(trips, town_zones, forecast.FORECAST_WEEK) for trips in (town_trips, before)
+    )
     assert_same_rows(with_week.drop("actual"), without.drop("actual"))
 
 
 def test_a_tariff_is_recovered_only_where_it_is_unique(spark, town_zones):
     def ride(pickup, miles, minutes):
-        return trip(1, pickup, seconds=60 * minutes, trip_distance=miles, fare_amount=2.5 + 2 * miles + 0.4 * minutes)
+        fare = 2.5 + 2 * miles + 0.4 * minutes
+        return trip(1, pickup, seconds=60 * minutes, trip_distance=miles, fare_amount=fare)
 
     varied = [ride(EAST, 1 + n % 7, 2 + n % 11) for n in range(30)]
     in_step = [ride(NORTH, 0.1 * n, 0.3 * n) for n in range(10, 60)]
@@ -102,10 +112,12 @@ def test_stands_lie_close_to_their_pickups(spark, request, tables):
     sites = stands.taxi_stand_sites(spark, data_dir).toArrow().to_pandas()
     assert sites.sort_values(["longitude", "latitude"]).site.tolist() == list(range(1, 51))
 
-    squared = abs(points[:, None] - (sites.longitude * 84_200 + 1j * sites.latitude * 111_200).to_numpy()) ** 2
+    centres = (sites.longitude * 84_200 + 1j * sites.latitude * 111_200).to_numpy()
+    squared = abs(points[:, None] - centres) ** 2
     owner = squared.argmin(axis=1)
     assert sites.pickups.tolist() == np.bincount(owner).tolist() and sites.pickups.min() >= 1
-    assert sites.cost.tolist() == pytest.approx(np.bincount(owner, squared.min(axis=1)), abs=1e-6)
+    costs = [math.fsum(squared[owner == site, site]) for site in range(50)]
+    assert sites.cost.tolist() == pytest.approx(costs, abs=1e-6)
     assert sites.cost.sum() <= 0.04 * (abs(points - points.mean()) ** 2).sum()
     recentred = sum((abs(points[owner == n] - points[owner == n].mean()) ** 2).sum() for n in range(50))
     assert recentred > 0.99 * sites.cost.sum()

@@ -1,6 +1,7 @@
 """The lakehouse pipelines store what they should, and can be stopped and run again."""
 
 import json
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,12 +9,15 @@ import pytest
 from pyspark.errors import PySparkException
 
 from curbgrid import cli
+from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.plans import bronze, declared, exploration, gold, medallion, silver
+from curbgrid.queries import all_queries
 from curbgrid.sources.files import safe_name
 from curbgrid.sources.tables import TRIPS, ZONE_FILES
-from curbgrid.sources.warehouse import Warehouse
+from curbgrid.sources.warehouse import DATABASE_SETTING, ROOT_SETTING, Warehouse
 from tests import town as made_up_town
 from tests.comparing import assert_same_rows, by_sql
+from tests.frames import plan_of
 
 
 def local(folder: str) -> Path:
@@ -132,6 +136,29 @@ def test_hexagon_ids_change_no_row(spark, town):
     assert all(cells[row.pickup_geom] == row.pickup_h3 for row in keyed.collect())
 
 
+@pytest.mark.parametrize("to_silver", [silver.with_points, silver.slim_trips])
+def test_gold_is_one_stage_that_the_jvm_can_compile(spark, city, setting, capsys, to_silver):
+    setting("spark.sql.adaptive.enabled", "false")
+    rows = gold.gold_rows(to_silver(TRIPS.read(spark, city)), ZoneMap.read(spark, city).index("zone"))
+    assert not re.search(r"\bExchange\b", plan_of(rows))
+    rows.explain("codegen")
+    # The JVM only interprets a method of more than 8,000 bytes, which is many times slower.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+@pytest.mark.parametrize(
+    "name", ["silver_trips_table", "gold_trips_table", "gold_daily_backfill", "stream_gold_trips"]
+)
+def test_a_rerun_in_a_named_warehouse_writes_nothing(spark, town, tmp_path, setting, name):
+    setting(ROOT_SETTING, tmp_path)
+    setting(DATABASE_SETTING, f"kept_{name}")
+    query = all_queries()[name]
+    query(spark, town)
+    written = set(tmp_path.rglob("*.parquet"))
+    assert_same_rows(query(spark, town), by_sql(name, town))
+    assert written and set(tmp_path.rglob("*.parquet")) == written
+
+
 def test_the_command_line_runs_a_pipeline_on_plain_files(spark, town, tmp_path, capsys, setting):
     setting("spark.sql.session.timeZone", "UTC")
     west = made_up_town.feature("West", None, "Polygon", [made_up_town.box(-73.78, 40.75, -73.76, 40.77)])

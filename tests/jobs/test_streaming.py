@@ -60,7 +60,9 @@ def test_copies_are_recognised_across_restarts(spark, town, tmp_path):
     assert_same_rows(job.read(), by_sql("stream_silver_dedup", town))
 
 
-@pytest.mark.parametrize(("kind", "name"), [(ZoneWindows, "stream_zone_windows"), (PickupBursts, "stream_pickup_bursts")])
+@pytest.mark.parametrize(
+    ("kind", "name"), [(ZoneWindows, "stream_zone_windows"), (PickupBursts, "stream_pickup_bursts")]
+)
 def test_late_rows_update_zone_activity(spark, town, town_zones, tmp_path, run_with_a_stop, kind, name):
     job = kind(spark, str(tmp_path / "job"))
     for stream in arrivals(spark, TRIPS, town, tmp_path):

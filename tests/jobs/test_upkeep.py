@@ -58,7 +58,9 @@ def test_changes_may_come_in_any_order_and_again(spark, town, town_trips, town_z
 def test_a_stopped_merge_changes_nothing_and_a_delete_outlasts_older_changes(spark, tmp_path):
     def open_table(stop: bool) -> changes.MergedTable:
         check = F.assert_true(F.col("trip_id") > 99 * stop, "stopped").isNull()
-        return changes.MergedTable(spark, str(tmp_path), lambda t: t.where(check).select("trip_id", "change_id"))
+        return changes.MergedTable(
+            spark, str(tmp_path), lambda trips: trips.where(check).select("trip_id", "change_id")
+        )
 
     log = changes_frame(spark, [change(5, "delete", {"trip_id": 1}), change(6, "insert", trip(3))])
     table = open_table(stop=False)
@@ -96,7 +98,12 @@ def test_backfill_resumes_and_rebuilds_only_what_it_must(spark, town_zones, ware
     replaced = {Path(path).parent.name for path in before - set(table.read().inputFiles())}
     assert replaced == {"pickup_date=2024-01-15", "pickup_date=2024-01-16"}
 
-    expected = [(None, 1, 1, 2.0), (monday.date(), 2, 2, 4.0), (tuesday.date(), 1, 0, None), (wednesday.date(), 1, 1, 2.0)]
+    expected = [
+        (None, 1, 1, 2.0),
+        (monday.date(), 2, 2, 4.0),
+        (tuesday.date(), 1, 0, None),
+        (wednesday.date(), 1, 1, 2.0),
+    ]
     assert_same_rows(table.summary(), expected)
     with_lost_catalog = Warehouse.open(spark, f"{warehouse.database}_again", warehouse.root)
     assert_same_rows(backfill.DailyGold(with_lost_catalog, town_zones).summary(), expected)

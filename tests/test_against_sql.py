@@ -56,5 +56,6 @@ def test_on_empty_tables(spark, empty_tables, name):
         "optimal_resolution": 2,
         "resolution_join_cost": 5,
         "borough_flow_rollup": 1,
+        "approx_distinct_destinations": 1,
     }
     assert len(QUERIES[name](spark, empty_tables).collect()) == fixed_rows.get(name, 0)

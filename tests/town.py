@@ -21,7 +21,12 @@ _TYPES = {
 }
 TRIP_SCHEMA = pa.schema({name: _TYPES[kind] for name, kind in TRIP_COLUMNS.items()})
 CHANGE_SCHEMA = pa.schema(
-    [("change_id", pa.int64()), ("change_type", pa.string()), ("committed_at", pa.timestamp("us")), *TRIP_SCHEMA]
+    [
+        ("change_id", pa.int64()),
+        ("change_type", pa.string()),
+        ("committed_at", pa.timestamp("us")),
+        *TRIP_SCHEMA,
+    ]
 )
 
 RANK = (-73.755, 40.765)
@@ -56,7 +61,10 @@ def _zones() -> list[tuple]:
     """Name, borough, GeoJSON type and coordinates of each zone."""
     west = box(-73.78, 40.75, -73.76, 40.77)
     pond = box(-73.752, 40.757, -73.748, 40.761)
-    north = ring((-73.78, 40.77), (-73.76, 40.77), (-73.74, 40.77), (-73.745, 40.79), (-73.76, 40.776), (-73.775, 40.79))
+    north = ring(
+        (-73.78, 40.77), (-73.76, 40.77), (-73.74, 40.77),
+        (-73.745, 40.79), (-73.76, 40.776), (-73.775, 40.79),
+    )
     isles = [[box(-73.738, 40.75, -73.734, 40.76)], [box(-73.738, 40.77, -73.734, 40.78)]]
     return [
         ("West", "Old Town", "Polygon", [west]),
@@ -212,7 +220,9 @@ def parcel_texts() -> list[str | None]:
 
 
 def _places(draw: random.Random) -> list[dict]:
-    points = [(round(draw.uniform(-73.78, -73.74), 6), round(draw.uniform(40.75, 40.79), 6)) for _ in range(20)]
+    points = [
+        (round(draw.uniform(-73.78, -73.74), 6), round(draw.uniform(40.75, 40.79), 6)) for _ in range(20)
+    ]
     kinds = [(draw.choice(["station", "hospital", "Station", None]), point) for point in points]
     for kind in ("station", "hospital"):
         kinds += [(kind, point) for point in (RANK, RANK, (0.0, 0.0), (None, 40.7), (-179.9, 89.9995))]
