@@ -61,7 +61,7 @@ def _core_groups(search: RadiusSearch, core: DataFrame) -> Lookup:
         .agg(F.min(F.struct("longitude", "latitude")).alias("first"))
         .withColumn("ball", F.expr(ball))
     )
-    links = search.nearby_cubes(firsts, firsts).select("cube", "other_cube")
+    links = search.nearby_cubes(firsts.rows, firsts).select("cube", "other_cube")
     groups = connected_components(links).toDF("cube", "group")
     return Lookup.of(firsts.select("cube", "first").join(groups, ["cube"]))
 

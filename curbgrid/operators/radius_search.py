@@ -8,7 +8,7 @@ This is a dual-tree search (Gray and Moore, 2000) with one join per level of the
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,14 +41,13 @@ class RadiusSearch:
         located = locations.withColumn("point", F.expr(sphere.vector("longitude", "latitude")))
         return with_row_ids(located.withColumn("cube", F.expr(sphere.cube("point", self._side))), "id")
 
-    def nearby_cubes(self, cubes: Lookup, others: Lookup) -> DataFrame:
+    def nearby_cubes(self, cubes: DataFrame, others: Lookup, condition: str = "true") -> DataFrame:
         """Join each cube to the ``other_`` cubes whose ``ball`` comes within reach of its own."""
         size = CUBES_PER_BUCKET * self._side
         bucket = bucket_of(along_axes("other_ball", size))
-        probes = with_buckets(cubes.rows, around("ball", f"ball.radius + {self._reach}", size))
-        some_near = f"{sphere.least_chord('ball', 'other_ball')} <= {self._reach}"
+        probes = with_buckets(cubes, around("ball", f"ball.radius + {self._reach}", size))
         bucketed = others.prefixed("other_").select("*", f"{bucket} AS _bucket")
-        return bucketed.join(probes, ["_bucket"], some_near)
+        return bucketed.join(probes, ["_bucket"], f"({condition}) AND {self._some_near}")
 
     def reaching(self, locations: DataFrame, needed: float, condition: str = "true") -> DataFrame:
         """Each location with every ``other_group`` that has ``needed`` weight within reach of it.
@@ -58,26 +57,34 @@ class RadiusSearch:
         """
         members = locations.selectExpr("*", "0L AS parent", "0L AS patch")
         cubes = _summarise(members, "group")
-        pairs = self.nearby_cubes(cubes, cubes.where("weight > 0"))
-        pairs = pairs.where(condition).withColumn("known", F.expr("0L"))
-        answers = []
+        asking = cubes.rows.withColumn("known", F.expr("0L"))
+        pair_up = partial(self.nearby_cubes, others=cubes.where("weight > 0"), condition=condition)
+        asked_by, answers = _PATCH, []
         for depth in range(1, MAX_DEPTH + 2):
-            verdicts = self._judge(pairs, needed)
+            verdicts = self._judge(pair_up(asking), needed)
             enough = verdicts.where(f"known >= {needed!r}D").select(*_QUESTION)
             answers.append(enough.join(members, _PATCH).select(*locations.columns, "other_group"))
             if not verdicts.totals["open_pairs"]:
                 break
 
-            undecided = verdicts.where(f"known < {needed!r}D").select(*_QUESTION, "known")
-            straddling = pairs.where(f"NOT {self._all_near}").select(*_QUESTION, *_OTHER_PATCH)
-            open_pairs = Lookup.of(undecided.join(straddling, _QUESTION))
+            undecided = verdicts.where(f"known < {needed!r}D").select(
+                *asked_by, "known", "other_group AS open_group"
+            )
+            open_pairs = Lookup.of(
+                pair_up(undecided.join(asking.drop("known"), asked_by))
+                .where(f"other_group = open_group AND NOT {self._all_near}")
+                .select(*_QUESTION, "known", *_OTHER_PATCH)
+            )
             few_left = verdicts.totals["comparisons"] <= FEW_COMPARISONS * verdicts.totals["open_pairs"]
             finer = "id" if few_left or depth == MAX_DEPTH else self._patch(depth)
             members = _involved(members, open_pairs).withColumns(
                 {"parent": F.col("patch"), "patch": F.expr(finer)}
             )
-            pairs = self._split(open_pairs, _summarise(members))
-        return reduce(DataFrame.union, answers)
+            patches = _summarise(members)
+            parents = open_pairs.rows.withColumnsRenamed({"patch": "parent", "other_patch": "other_parent"})
+            asking = patches.join(spread(parents, "cube", "parent"), ["cube", "parent"])
+            pair_up, asked_by = partial(self._nearby_patches, others=patches.where("weight > 0")), _QUESTION
+        return reduce(lambda some, more: some.union(more), answers)
 
     def _judge(self, pairs: DataFrame, needed: float) -> Lookup:
         """The weight ``known`` to be within reach, for the questions that may still get a yes."""
@@ -95,12 +102,9 @@ class RadiusSearch:
         left = {name: f"sum(IF(known < {needed!r}D, {name}, 0))" for name in ("open_pairs", "comparisons")}
         return Lookup.of(verdicts, **left)
 
-    def _split(self, open_pairs: Lookup, patches: Lookup) -> DataFrame:
-        """Replace both sides of each pair by their finer ``patches``, and keep those in reach."""
-        parents = open_pairs.rows.withColumnsRenamed({"patch": "parent", "other_patch": "other_parent"})
-        own_side = patches.join(spread(parents, "cube", "parent"), ["cube", "parent"])
-        some_near = f"other_weight > 0 AND {sphere.least_chord('ball', 'other_ball')} <= {self._reach}"
-        return patches.prefixed("other_").join(own_side, ["other_cube", "other_parent"], some_near)
+    def _nearby_patches(self, patches: DataFrame, others: Lookup) -> DataFrame:
+        """Join each patch to the parts of its ``other_parent`` that come within reach."""
+        return others.prefixed("other_").join(patches, ["other_cube", "other_parent"], self._some_near)
 
     def _patch(self, depth: int) -> str:
         within_cube = (f"pmod(point.{axis} / {self._side!r}D, 1D)" for axis in sphere.AXES)
@@ -114,6 +118,10 @@ class RadiusSearch:
     def _reach(self) -> str:
         return f"{sphere.chord_for(self.metres)!r}D"
 
+    @property
+    def _some_near(self) -> str:
+        return f"({sphere.least_chord('ball', 'other_ball')} <= {self._reach})"
+
     @property
     def _all_near(self) -> str:
         return f"({sphere.greatest_chord('ball', 'other_ball')} <= {self._reach})"

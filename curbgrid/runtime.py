@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="curbgrid-")
     if in_use is None:
@@ -72,5 +72,12 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     The count is explicit because adaptive execution would merge such partitions by their bytes.
     """
     spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(min(configured, 4 * spark.sparkContext.defaultParallelism), *keys)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A cluster may yet grow to fit the setting, but a single machine gains nothing from more.
+    if _is_local(spark):
+        partitions = min(partitions, 4 * spark.sparkContext.defaultParallelism)
+    return frame.repartition(partitions, *keys)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -45,6 +45,10 @@ class OdCounts:
         """``pickup_objectid, dropoff_objectid, trips`` for the pairs that now have trips."""
         return self._counts.read()
 
+    def compact(self) -> None:
+        """Fold the changes applied so far into the stored trips, which keeps later batches quick."""
+        self._trips.compact()
+
     def _apply(self, changes: DataFrame, batch: int) -> None:
         number = batch + 1
         self._trips.merge(changes, number)

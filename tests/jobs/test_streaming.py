@@ -75,6 +75,7 @@ def test_no_change_is_applied_twice(spark, town, town_trips, town_zones, tmp_pat
     for stream in arrivals(spark, TRIP_CHANGES, town, tmp_path):
         job.create_if_absent(town_trips)
         run_with_a_stop(partial(job.writer, stream))
+        job.compact()
     assert_same_rows(job.read(), by_sql("stream_od_from_changes", town))
 
 
