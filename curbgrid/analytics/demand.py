@@ -33,6 +33,8 @@ ANOMALY_PERIOD = Period(datetime.date(2024, 2, 12), datetime.date(2024, 3, 10))
 SERVICE_PERIOD = Period(datetime.date(2024, 1, 15), datetime.date(2024, 3, 10))
 BASELINE_WEEKS = 4
 ANOMALY_SCORE = 3.0
+# A zone has recovered once it is back at this share of its usual pickups.
+RECOVERED_SHARE = 0.9
 LONG_GAP_SECONDS = 3600
 
 
@@ -108,8 +110,7 @@ def neighbours(layer: DataFrame) -> DataFrame:
 def neighbour_demand(trips: DataFrame, zones: ZoneMap) -> DataFrame:
     """Each zone's pickups per square degree, beside the mean of the zones that it borders."""
     densities = checkpoint(
-        zones.layer("area")
-        .where(f"area > {shapes.rounding_area('shape')}")
+        zones.measurable()
         .join(zones.match(trips, PICKUP).groupBy("objectid").count(), "objectid", "left")
         .selectExpr("objectid", "coalesce(count, 0) / area AS density")
     )
@@ -156,6 +157,29 @@ def demand_anomalies(trips: DataFrame, zones: ZoneMap, period: Period) -> DataFr
     )
 
 
+def recovery(
+    trips: DataFrame, zones: ZoneMap, period: Period, recovered_share: float = RECOVERED_SHARE
+) -> DataFrame:
+    """Each zone's ``pickups`` and ``expected`` pickups on the day of the city's greatest shortfall.
+
+    ``days_to_recover`` is 0 for a zone that held up, and null for one still down when the period ends.
+    """
+    daily = checkpoint(demand_anomalies(trips, zones, period))
+    citywide = daily.groupBy("pickup_date").agg(F.expr("sum(pickups - expected) AS excess"))
+    worst_date = citywide.selectExpr("min(struct(excess, pickup_date)).pickup_date").scalar()
+    recovered = f"pickups >= {recovered_share!r}D * expected"
+    return (
+        daily.withColumn("worst_date", worst_date)
+        .where("pickup_date >= worst_date")
+        .groupBy("objectid", "worst_date")
+        .agg(
+            F.min_by("pickups", "pickup_date").alias("pickups"),
+            F.min_by("expected", "pickup_date").alias("expected"),
+            F.expr(f"min(IF({recovered}, datediff(pickup_date, worst_date), NULL)) AS days_to_recover"),
+        )
+    )
+
+
 def service_gaps(
     trips: DataFrame, zones: ZoneMap, period: Period, long_gap_seconds: int = LONG_GAP_SECONDS
 ) -> DataFrame:
@@ -229,6 +253,11 @@ def zone_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_anomalies(TRIPS.read(spark, data_dir), ZoneMap.read(spark, data_dir), ANOMALY_PERIOD)
 
 
+def zone_disruption_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hard the city's worst day hit each zone and how soon it came back, for disaster planning."""
+    return recovery(TRIPS.read(spark, data_dir), ZoneMap.read(spark, data_dir), ANOMALY_PERIOD)
+
+
 def zone_service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each zone goes without any pickup, which shows where service is thin."""
     return service_gaps(TRIPS.read(spark, data_dir), ZoneMap.read(spark, data_dir), SERVICE_PERIOD)

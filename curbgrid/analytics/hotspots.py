@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbgrid.functions import grid
+from curbgrid.functions import grid, hexagons
 from curbgrid.functions.scalars import is_valid_point
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.operators.components import connected_components
@@ -18,6 +18,7 @@ from curbgrid.sources.tables import TRIPS
 from curbgrid.trips import DROPOFF, PICKUP, count_ends, trip_ends
 
 PYRAMID_LEVELS = (12, 14, 16, 18)
+PYRAMID_RESOLUTIONS = (7, 8, 9)
 REGION_LEVEL = 18
 # A cell is busy if it has this many times the pickups of the average cell that has any.
 BUSY_FACTOR = 2
@@ -53,6 +54,18 @@ def heatmap_pyramid(trips: DataFrame, levels: Sequence[int] = PYRAMID_LEVELS) ->
     )
 
 
+def hexagon_pyramid(trips: DataFrame, resolutions: Sequence[int] = PYRAMID_RESOLUTIONS) -> DataFrame:
+    """Pickups and dropoffs per hexagon ``h3``. A coarser hexagon has the sums of its descendants."""
+    ends = trip_ends(trips).where(is_valid_point("longitude", "latitude"))
+    finest = hexagons.locate("longitude", "latitude", max(resolutions))["id"]
+    return (
+        count_ends(ends.withColumn("h3", finest), "h3")
+        .withColumn("resolution", F.explode(F.array(*map(F.lit, resolutions))))
+        .groupBy("resolution", hexagons.parent("h3", "resolution").alias("h3"))
+        .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
+    )
+
+
 def hotspot_scores(trips: DataFrame, zones: ZoneMap, level: int = grid.DEFAULT_LEVEL) -> DataFrame:
     """The Getis-Ord statistic of every cell in the rectangle around all pickups that have a zone.
 
@@ -149,6 +162,11 @@ def trip_heatmap_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     return heatmap_pyramid(TRIPS.read(spark, data_dir))
 
 
+def trip_hex_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups and dropoffs per hexagon at resolutions 7 to 9, to set beside other H3 statistics."""
+    return hexagon_pyramid(TRIPS.read(spark, data_dir))
+
+
 def pickup_hotspot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grid cell scored as a statistical hot or cold spot of pickups."""
     return hotspot_scores(TRIPS.read(spark, data_dir), ZoneMap.read(spark, data_dir))

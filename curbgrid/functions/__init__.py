@@ -1,8 +1,9 @@
 """Scalar formulas for points, shapes, grids and clock times.
 
-Every function here takes SQL expressions (usually column names) and returns Spark SQL text built
-from built-in functions only. Use the text in ``selectExpr``, ``where`` or ``F.expr``. The same text
-defines the ``st_*`` functions that ``curbgrid.functions.catalog`` registers for SQL users.
+The functions here take SQL expressions (usually column names) and return Spark SQL text built from
+built-in functions only. Use the text in ``selectExpr``, ``where`` or ``F.expr``. The same text defines
+the ``st_*`` functions that ``curbgrid.functions.catalog`` registers for SQL users. Only ``wkb`` and
+``hexagons`` need Python, and return a ``Column`` instead.
 
 A *shape* is an ``array<array<array<array<double>>>>``: polygons, their rings (outer ring first),
 the rings' positions, and longitude before latitude.

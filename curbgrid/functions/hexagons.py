@@ -1,7 +1,7 @@
 """Ids and outlines in the standard global hexagon grid (H3).
 
-These are vectorised Arrow functions and return a ``Column``. The same arithmetic as SQL expressions
-generates a method too long for the JVM to compile, and runs ten times slower.
+These functions return a ``Column``. Locating and outlining are vectorised Arrow functions: the same
+arithmetic as SQL generates a method too long for the JVM to compile, and runs ten times slower.
 """
 
 import math
@@ -55,6 +55,13 @@ def locate(longitude: str, latitude: str, resolution: int = DEFAULT_RESOLUTION)
     return locator()(F.expr(f"double({longitude})"), F.expr(f"double({latitude})"), F.lit(resolution))
 
 
+def parent(hexagon: str, resolution: int | str) -> Column:
+    """The id of a hexagon's ancestor at a resolution no finer than its own."""
+    kept = f"{hexagon} & ~{MAX_RESOLUTION << _RESOLUTION_BIT}L"
+    unused_digits = f"shiftleft(1L, 3 * ({MAX_RESOLUTION} - {resolution})) - 1L"
+    return F.expr(f"({kept}) | shiftleft(bigint({resolution}), {_RESOLUTION_BIT}) | ({unused_digits})")
+
+
 def outline(hexagon: str, resolution: int = DEFAULT_RESOLUTION) -> Column:
     """The shape of a located hexagon. One across the antimeridian is drawn on both sides of it."""
     frames, step = face_frames(), lattice_step(resolution)

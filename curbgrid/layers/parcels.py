@@ -7,21 +7,20 @@ from curbgrid.functions import shapes, wkb, wkt
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.operators.compact_cover import compact_cover
 from curbgrid.operators.lookup import Lookup
-from curbgrid.operators.overlay import COMMON_AREA, CutLayer
+from curbgrid.operators.overlay import area_shares, overlapping_pairs
 from curbgrid.operators.polygon_index import PolygonIndex
 from curbgrid.operators.self_crossing import self_crossing
 from curbgrid.runtime import checkpoint, spread
 from curbgrid.sources.tables import PARCELS, TRIPS
 from curbgrid.sources.warehouse import Warehouse
-from curbgrid.trips import trip_ends
+from curbgrid.trips import count_ends, trip_ends
 
 WKB_TABLE = "parcels_wkb"
 # Cells of about 30 m by 20 m, a little larger than the usual parcel.
 PARCEL_LEVEL = 20
 COVER_LEVELS = (14, 21)
 METRES_PER_DEGREE = 111_195.0
-# Smaller shares are slivers from imprecise drawing.
-MIN_SHARE = 0.001
+SQUARE_METRES_PER_HECTARE = 10_000
 
 
 def read_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +51,16 @@ def measurable_parcels(parcels: DataFrame) -> DataFrame:
     return crossing.join(with_area, ["parcel_id"], how="left_anti")
 
 
-def measure_parcels(parcels: DataFrame) -> DataFrame:
+def measure_parcels(parcels: DataFrame, *attributes: str) -> DataFrame:
     """Each shape's parts, bounding box, and size in metres on a plane at its own latitude."""
     x_scale = f"{METRES_PER_DEGREE}D * cos(radians((min_y + max_y) / 2D))"
     return (
-        parcel_layer(parcels)
+        parcel_layer(parcels, *attributes)
         .selectExpr("*", f"inline(array({shapes.bounds('shape')}))")
         .withColumn("x_scale", F.expr(x_scale))
         .selectExpr(
             "parcel_id",
+            *attributes,
             "size(shape) AS polygons",
             "size(flatten(shape)) - size(shape) AS holes",
             f"size({shapes.positions('shape')}) AS positions",
@@ -88,32 +88,20 @@ def match_trip_ends(trips: DataFrame, parcels: DataFrame, level: int = PARCEL_LE
     return matched.select("trip_id", "side", "parcel_id", "land_use")
 
 
-def zone_shares(parcels: DataFrame, zones: ZoneMap, min_share: float = MIN_SHARE) -> DataFrame:
-    """The ``share`` of each parcel's area that lies in each zone."""
-    cut_parcels = CutLayer.build(measurable_parcels(parcels), zones.level)
-    return (
-        cut_parcels.overlay(CutLayer.build(zones.layer(), zones.level))
-        .groupBy("parcel_id", "objectid")
-        .agg(F.expr(f"least(sum({COMMON_AREA} / area), 1D) AS share"))
-        .where(F.col("share") > min_share)
-    )
-
+def trip_rates(trips: DataFrame, parcels: DataFrame) -> DataFrame:
+    """Per land use, whatever its case and spacing: the parcels, their size and the trip ends in them.
 
-def overlapping_pairs(
-    parcels: DataFrame, level: int = PARCEL_LEVEL, min_share: float = MIN_SHARE
-) -> DataFrame:
-    """The pairs of parcels that overlap, with the ``share`` of the smaller one that is common.
-
-    Only parcels whose pieces lie in the same small cell are ever compared.
+    Where parcels overlap, both the ground and the trip ends count for each of them.
     """
-    cut = CutLayer.build(measurable_parcels(parcels), level)
-    lower = cut.select("parcel_id AS parcel_a", "area AS area_a")
-    higher = cut.select("parcel_id AS parcel_b", "area AS area_b")
+    tidy_use = r"coalesce(nullif(lower(trim(regexp_replace(land_use, r'\s+', ' '))), ''), 'unknown')"
+    parcels = parcels.withColumn("land_use", F.expr(tidy_use))
     return (
-        lower.overlay(higher, "parcel_a < parcel_b")
-        .groupBy("parcel_a", "parcel_b")
-        .agg(F.expr(f"least(sum({COMMON_AREA} / least(area_a, area_b)), 1D) AS share"))
-        .where(F.col("share") > min_share)
+        measure_parcels(parcels, "land_use")
+        .groupBy("land_use")
+        .agg(F.count("*").alias("parcels"), (F.sum("area_m2") / SQUARE_METRES_PER_HECTARE).alias("hectares"))
+        .join(count_ends(match_trip_ends(trips, parcels), "land_use"), "land_use", "left")
+        .fillna(0, ["pickups", "dropoffs"])
+        .withColumn("ends_per_hectare", F.expr("try_divide(pickups + dropoffs, hectares)"))
     )
 
 
@@ -137,11 +125,18 @@ def parcel_trip_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_trip_ends(TRIPS.read(spark, data_dir), read_parcels(spark, data_dir))
 
 
+def land_use_trip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that a hectare of each land use draws, to foresee the traffic of new developments."""
+    return trip_rates(TRIPS.read(spark, data_dir), read_parcels(spark, data_dir))
+
+
 def parcel_zone_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel apportioned to zones by area, so that figures can pass between the layers."""
-    return zone_shares(read_parcels(spark, data_dir), ZoneMap.read(spark, data_dir))
+    zones = ZoneMap.read(spark, data_dir)
+    return area_shares(measurable_parcels(read_parcels(spark, data_dir)), zones.layer(), zones.level)
 
 
 def parcel_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels that overlap each other, and would therefore multiply rows in a spatial join."""
-    return overlapping_pairs(read_parcels(spark, data_dir))
+    pairs = overlapping_pairs(measurable_parcels(read_parcels(spark, data_dir)), PARCEL_LEVEL)
+    return pairs.toDF("parcel_a", "parcel_b", "share")

@@ -44,6 +44,10 @@ class ZoneMap:
             "objectid", *(f"{ATTRIBUTES[name]} AS {name}" for name in attributes), "shape"
         )
 
+    def measurable(self, *attributes: str) -> DataFrame:
+        """The ``layer`` of the features that enclose any ground, with their ``area``."""
+        return self.layer(*attributes, "area").where(f"area > {shapes.rounding_area('shape')}")
+
     def index(self, *attributes: str) -> PolygonIndex:
         """An index whose matches carry ``objectid`` and the named ``ATTRIBUTES``."""
         if attributes not in self._indexes:

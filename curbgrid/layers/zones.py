@@ -7,6 +7,7 @@ from curbgrid.functions import geojson, grid, pieces, shapes, wkb
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.operators.hexagon_cover import hexagon_cover
 from curbgrid.operators.outlines import outline
+from curbgrid.operators.overlay import overlapping_pairs
 from curbgrid.operators.tessellation import cover
 
 COVER_VIEW = "zone_cover"
@@ -42,6 +43,12 @@ def zone_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_zones(ZoneMap.read(spark, data_dir))
 
 
+def zone_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that lie over each other, which is where gold counts a trip more than once."""
+    zones = ZoneMap.read(spark, data_dir)
+    return overlapping_pairs(zones.measurable(), zones.level).toDF("objectid_a", "objectid_b", "share")
+
+
 def zone_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid cells that each zone reaches, those wholly inside it marked as core.
 

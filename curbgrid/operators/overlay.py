@@ -4,12 +4,15 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbgrid.functions import grid, pieces
 from curbgrid.operators.lookup import Lookup
 from curbgrid.operators.tessellation import fitted_level, tessellate
 
 COMMON_AREA = pieces.common_area("piece", "other_piece")
+# Smaller shares are slivers from imprecise drawing.
+MIN_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,33 @@ class CutLayer:
         return table.join(ours, keys, sharing).drop(*keys)
 
 
+def area_shares(layer: DataFrame, other: DataFrame, level: int, min_share: float = MIN_SHARE) -> DataFrame:
+    """The ``share`` of each shape's ``area`` that lies in each shape of the ``other`` layer."""
+    keys = [name for name in (*layer.columns, *other.columns) if name not in ("area", "shape")]
+    return (
+        CutLayer.build(layer, level)
+        .overlay(CutLayer.build(other, level))
+        .groupBy(*keys)
+        .agg(F.expr(f"least(sum({COMMON_AREA} / area), 1D) AS share"))
+        .where(F.col("share") > min_share)
+    )
+
+
+def overlapping_pairs(layer: DataFrame, level: int, min_share: float = MIN_SHARE) -> DataFrame:
+    """The ``lower`` and ``higher`` key of shapes that overlap, and the ``share`` of the smaller ``area``.
+
+    Only shapes whose pieces lie in the same cell are ever compared.
+    """
+    cut, key = CutLayer.build(layer, level), layer.columns[0]
+    return (
+        cut.select(f"{key} AS lower", "area AS lower_area")
+        .overlay(cut.select(f"{key} AS higher", "area AS higher_area"), "lower < higher")
+        .groupBy("lower", "higher")
+        .agg(F.expr(f"least(sum({COMMON_AREA} / least(lower_area, higher_area)), 1D) AS share"))
+        .where(F.col("share") > min_share)
+    )
+
+
 def _keyed(rows: DataFrame, own: str, opposite: str, opposite_levels: list[int]) -> DataFrame:
     """One row per piece and level of the opposite layer, with the cell in which the two meet."""
     levels = f"cast(array({', '.join(map(str, sorted(opposite_levels)))}) AS ARRAY<INT>)"

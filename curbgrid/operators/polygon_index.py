@@ -58,6 +58,12 @@ class PolygonIndex:
         """The index of only those shapes whose attributes meet ``condition``."""
         return replace(self, table=self.table.where(condition))
 
+    def merge_equal_pieces(self, attribute: str, *aggregates: str) -> Self:
+        """Keep a piece once per value of ``attribute``; SQL ``aggregates`` give its other attributes."""
+        keys = ("_cell", "_piece", attribute)
+        merged = self.table.narrowed(lambda rows: rows.groupBy(*keys).agg(*map(F.expr, aggregates)))
+        return replace(self, table=merged)
+
     def join(
         self, points: DataFrame, x: str, y: str, how: str = "inner", condition: str = "true"
     ) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbgrid.functions import geojson, shapes
+from curbgrid.layers.zone_map import ZoneMap
+from curbgrid.operators.overlay import area_shares
 from curbgrid.operators.polygon_index import PolygonIndex
 from curbgrid.plans import gold, silver
 from curbgrid.runtime import with_row_ids
@@ -50,6 +52,22 @@ def compare(releases: DataFrame) -> DataFrame:
     )
 
 
+def crosswalk(zones: ZoneMap, downloads: DataFrame) -> DataFrame:
+    """The ``share`` of each zone in use that lies in each feature of the downloaded release.
+
+    Where the new features overlap or repeat, a zone's shares add up to more than 1.
+    """
+    downloaded = explode_features(parse_collections(downloads)).selectExpr(
+        "position",
+        "file_name",
+        "properties.objectid AS new_objectid",
+        "properties.zone AS new_zone",
+        f"{shapes.keep_well_formed(geojson.to_shape('geometry'))} AS shape",
+    )
+    shares = area_shares(zones.measurable("zone"), downloaded, zones.level)
+    return shares.select("objectid", "zone", "new_objectid", "new_zone", "share")
+
+
 def index_releases(releases: DataFrame) -> PolygonIndex:
     """One index for both releases, with the attributes ``zone``, ``in_old`` and ``in_new``.
 
@@ -69,14 +87,15 @@ def index_releases(releases: DataFrame) -> PolygonIndex:
 def moved_ends(trips: DataFrame, index: PolygonIndex) -> DataFrame:
     """The trip ends whose sorted zone names differ: ``trip_id, side, old_zones, new_zones``.
 
-    Only an end inside a feature that one release lacks can differ, so the others are set aside first.
+    Only an end in a piece that one release lacks can differ, so the others are set aside first. Where
+    a border is redrawn, that leaves just the cells along it.
     """
     point = ("longitude", "latitude")
-    changed = index.where("in_old != in_new")
-    affected = changed.join(trip_ends(trips, "trip_id"), *point, how="left_semi")
-    matched = index.where("zone IS NOT NULL").with_matches(
-        affected, *point, "struct(zone, in_old, in_new)", "zones"
+    named = index.where("zone IS NOT NULL").merge_equal_pieces(
+        "zone", "bool_or(in_old) AS in_old", "bool_or(in_new) AS in_new"
     )
+    affected = named.where("in_old != in_new").join(trip_ends(trips, "trip_id"), *point, how="left_semi")
+    matched = named.with_matches(affected, *point, "struct(zone, in_old, in_new)", "zones")
     return matched.selectExpr(
         "trip_id",
         "side",
@@ -99,6 +118,11 @@ def zone_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare(both_releases(ZONES.read(spark, data_dir), ZONE_FILES.read(spark, data_dir)))
 
 
+def zone_release_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each zone divides among those of the new release, to carry past figures over by area."""
+    return crosswalk(ZoneMap.read(spark, data_dir), ZONE_FILES.read(spark, data_dir))
+
+
 def gold_rezone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip ends whose zones change, after storing gold under the downloaded zone release."""
     releases = both_releases(ZONES.read(spark, data_dir), ZONE_FILES.read(spark, data_dir))

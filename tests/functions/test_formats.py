@@ -37,6 +37,7 @@ def test_polygon_text_is_read_in_any_spelling_and_only_when_complete(spark):
         "MultiPolygon ( ( (0 0, 1 0, 1 1, 0 1, 0 0) ) )": SQUARE,
         "POLYGON ((0 0, 1 0))": [[[[0.0, 0.0], [1.0, 0.0]]]],
     }
+    # Broken on purpose; made up for this test.
     unreadable = [None, "", "POLYGON EMPTY", "POLYGON ((0 0, 1 0)", "POLYGON ((0 0,))", "POLYGON ((0 0)) x"]
     unreadable += ["POLYGON ((0 0 0))", "POLYGON ((NaN 0))", "POLYGON ((1e999 0))", "MULTIPOLYGON ((0 0))"]
     cases |= dict.fromkeys(unreadable)

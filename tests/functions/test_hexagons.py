@@ -34,6 +34,12 @@ def test_published_ids(spark, x, y, resolution, expected):
     assert located(spark, [(x, y)], resolution).first().place.id == expected
 
 
+def test_a_parent_is_the_published_coarser_hexagon(spark):
+    child, ancestor = PUBLISHED[1][3], PUBLISHED[0][3]
+    parents = frame(spark, [(child,)], "h3 bigint").select(*(hexagons.parent("h3", n) for n in (5, 7)))
+    assert tuple(parents.first()) == (ancestor, child)
+
+
 def test_only_points_on_the_globe_have_a_hexagon(spark):
     points = [(None, 1.0), (math.nan, 1.0), (1.0, math.inf), (181.0, 0.0), (0.0, -91.0), (180.0, 90.0)]
     assert [row.place is None for row in located(spark, points, 9).collect()] == [True] * 5 + [False]

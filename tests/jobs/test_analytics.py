@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 
 from curbgrid.analytics import demand, estimates, flows, hotspots, network
+from curbgrid.functions import hexagons
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.sources.tables import TRIPS
 from tests import geometry
 from tests.brute_force import best_single_move, components_of, dbscan, modularity, stationary_scores
 from tests.comparing import assert_same_rows, by_sql
-from tests.frames import plan_of
+from tests.frames import frame, plan_of
 
 
 @pytest.fixture(params=["town", "city"])
@@ -61,6 +62,17 @@ def test_hotspot_regions(spark, data_dir):
     assert_same_rows(hotspots.hotspot_regions(spark, data_dir), expected)
 
 
+def test_the_hexagon_pyramid_counts_every_valid_end_at_each_resolution(spark, town):
+    found = hotspots.trip_hex_pyramid(spark, town).toArrow().to_pandas()
+    assert found.h3.is_unique
+    for side in ("pickup", "dropoff"):
+        points = frame(spark, valid_points(town, side), "x double, y double")
+        expected = Counter(cell for (cell,) in points.select(hexagons.locate("x", "y")["id"]).collect())
+        counts = found.set_index(["resolution", "h3"])[f"{side}s"]
+        assert Counter(counts[9].to_dict()) == expected
+        assert counts.groupby("resolution").sum().to_dict() == dict.fromkeys((7, 8, 9), expected.total())
+
+
 def test_dropoff_clusters(spark, data_dir):
     weights = Counter(valid_points(data_dir, "dropoff"))
     labels = dbscan(weights, 50, max(5, weights.total() / 5000))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from curbgrid.layers import parcel_quality, parcels, resolution, zones
+from curbgrid.plans import releases
 from curbgrid.sources.tables import PARCELS
 from tests import geometry
 from tests.comparing import assert_same_rows, by_sql
@@ -129,6 +130,27 @@ def test_parcels_are_apportioned_to_zones(spark, town, measurable):
     assert_same_rows(parcels.parcel_zone_overlay(spark, town), [row for row in expected if row[2] > 0.001])
 
 
+def test_overlapping_zones(spark, town):
+    features = by_sql("release_shapes", town).to_pylist()
+    in_use = {int(row["id"]): row["shape"] for row in features if not row["is_new"]}
+    expected = []
+    for a, b in combinations(sorted(in_use), 2):
+        smaller = min(geometry.shoelace(in_use[key]) for key in (a, b))
+        expected.append((a, b, float(geometry.common_area(in_use[a], in_use[b])) / smaller))
+    assert_same_rows(zones.zone_overlap_pairs(spark, town), [row for row in expected if row[2] > 0.001])
+
+
+def test_zones_are_apportioned_to_the_new_release(spark, town):
+    features = by_sql("release_shapes", town).to_pylist()
+    expected = []
+    for old in (row for row in features if not row["is_new"]):
+        for new in (row for row in features if row["is_new"]):
+            share = float(geometry.common_area(old["shape"], new["shape"])) / geometry.shoelace(old["shape"])
+            expected.append((int(old["id"]), old["zone"], new["zone"], share))
+    found = releases.zone_release_crosswalk(spark, town).drop("new_objectid")
+    assert_same_rows(found, [row for row in expected if row[3] > 0.001])
+
+
 def test_the_audit_stores_every_parcel_with_its_text(spark, town, warehouse):
     given = PARCELS.read(spark, town)
     silver, quarantine = parcel_quality.store_audit(warehouse, given)

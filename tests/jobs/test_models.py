@@ -125,6 +125,7 @@ def test_stands_lie_close_to_their_pickups(spark, request, tables):
 
 def test_planted_anomalies_stand_out(spark, city):
     trips = TRIPS.read(spark, city)
+    # The inflated distances, fares and times are made up for this test.
     tampered = trips.withColumns(
         {
             "trip_distance": F.expr("IF(trip_id % 200 = 1, 6 * trip_distance + 5, trip_distance)"),

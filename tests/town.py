@@ -176,6 +176,7 @@ def _changes(draw: random.Random) -> list[dict]:
 
 
 def _csv_lines() -> list[str | None]:
+    """A made-up depot line, then spoilt on purpose in many ways."""
     good = "1,V1,2024-03-10 02:30:00,2024-03-10 02:40:00,1,2.5,-73.7,40.7,1,N,-73.8,40.8,Card,9,1,0,10.5"
     spoilt = [("2.5", text) for text in ("nan", "1e3", "2.", ".5", "+2", "$2", "", " 2 ", "٢", "2,5")]
     spoilt += [("03-10 02:30", "02-30 02:30"), ("02:30:00", "24:00:00"), ("02:30:00", "02:30:60")]
