@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbgrid.functions import grid, shapes, wkt
-from curbgrid.layers.parcels import read_parcels
 from curbgrid.operators.lookup import Lookup
 from curbgrid.operators.outlines import outline
 from curbgrid.operators.self_crossing import self_crossing
 from curbgrid.operators.tessellation import fitted_level, tessellate
 from curbgrid.runtime import checkpoint
+from curbgrid.sources.tables import PARCELS
 from curbgrid.sources.warehouse import Warehouse
 
 SILVER_TABLE = "parcels_silver"
@@ -108,11 +108,11 @@ def _with_closed_rings(shape: str) -> str:
 
 def parcel_geometry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's status, after storing the valid ones in silver and the rest in quarantine."""
-    silver, quarantine = store_audit(Warehouse.of_session(spark), read_parcels(spark, data_dir))
+    silver, quarantine = store_audit(Warehouse.of_session(spark), PARCELS.read(spark, data_dir))
     valid = silver.selectExpr("parcel_id", "'valid' AS status")
     return valid.union(quarantine.select("parcel_id", "status"))
 
 
 def parcel_geometry_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels with open, self-crossing and degenerate rings mended, ready to be joined."""
-    return repair(read_parcels(spark, data_dir))
+    return repair(PARCELS.read(spark, data_dir))

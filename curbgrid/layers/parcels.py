@@ -10,7 +10,7 @@ from curbgrid.operators.lookup import Lookup
 from curbgrid.operators.overlay import area_shares, overlapping_pairs
 from curbgrid.operators.polygon_index import PolygonIndex
 from curbgrid.operators.self_crossing import self_crossing
-from curbgrid.runtime import checkpoint, spread
+from curbgrid.runtime import checkpoint
 from curbgrid.sources.tables import PARCELS, TRIPS
 from curbgrid.sources.warehouse import Warehouse
 from curbgrid.trips import count_ends, trip_ends
@@ -23,13 +23,6 @@ METRES_PER_DEGREE = 111_195.0
 SQUARE_METRES_PER_HECTARE = 10_000
 
 
-def read_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parcels. Parsing costs far more than reading, so a small table is dealt out to all cores."""
-    parcels = PARCELS.read(spark, data_dir)
-    fills_cluster = parcels.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    return parcels if fills_cluster else spread(parcels, "parcel_id")
-
-
 def parcel_layer(parcels: DataFrame, *attributes: str) -> DataFrame:
     """``parcel_id``, ``attributes`` and ``shape`` of the parcels whose WKT is a usable polygon."""
     shape = shapes.keep_well_formed(wkt.to_shape("geometry"))
@@ -107,36 +100,36 @@ def trip_rates(trips: DataFrame, parcels: DataFrame) -> DataFrame:
 
 def parcel_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size on the ground, the complexity and the bounding box of every parcel's shape."""
-    return measure_parcels(read_parcels(spark, data_dir))
+    return measure_parcels(PARCELS.read(spark, data_dir))
 
 
 def parcel_wkb_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels stored as a table of binary geometries, which other spatial tools can read."""
-    return Warehouse.of_session(spark).replace(WKB_TABLE, to_wkb(read_parcels(spark, data_dir)))
+    return Warehouse.of_session(spark).replace(WKB_TABLE, to_wkb(PARCELS.read(spark, data_dir)))
 
 
 def parcel_cover_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every parcel covered with grid cells of levels 14 to 21: coarse inside, fine at the edge."""
-    return compact_cover(parcel_layer(read_parcels(spark, data_dir)), *COVER_LEVELS)
+    return compact_cover(parcel_layer(PARCELS.read(spark, data_dir)), *COVER_LEVELS)
 
 
 def parcel_trip_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels in which trips start and end, with their land use."""
-    return match_trip_ends(TRIPS.read(spark, data_dir), read_parcels(spark, data_dir))
+    return match_trip_ends(TRIPS.read(spark, data_dir), PARCELS.read(spark, data_dir))
 
 
 def land_use_trip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that a hectare of each land use draws, to foresee the traffic of new developments."""
-    return trip_rates(TRIPS.read(spark, data_dir), read_parcels(spark, data_dir))
+    return trip_rates(TRIPS.read(spark, data_dir), PARCELS.read(spark, data_dir))
 
 
 def parcel_zone_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel apportioned to zones by area, so that figures can pass between the layers."""
     zones = ZoneMap.read(spark, data_dir)
-    return area_shares(measurable_parcels(read_parcels(spark, data_dir)), zones.layer(), zones.level)
+    return area_shares(measurable_parcels(PARCELS.read(spark, data_dir)), zones.layer(), zones.level)
 
 
 def parcel_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels that overlap each other, and would therefore multiply rows in a spatial join."""
-    pairs = overlapping_pairs(measurable_parcels(read_parcels(spark, data_dir)), PARCEL_LEVEL)
+    pairs = overlapping_pairs(measurable_parcels(PARCELS.read(spark, data_dir)), PARCEL_LEVEL)
     return pairs.toDF("parcel_a", "parcel_b", "share")

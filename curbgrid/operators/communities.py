@@ -34,7 +34,7 @@ def communities(links: DataFrame, start: DataFrame) -> DataFrame:
     grouping = Lookup.of(strengths.join(start, "node"))
     while True:
         grouping = graph.settle(graph.rate(grouping))
-        between_groups = graph.contract(grouping)
+        between_groups = graph.between(grouping)
         groups = between_groups.rate(grouping.narrowed(_groups_as_nodes))
         if groups.totals["best_mover"] is None:
             break
@@ -59,7 +59,7 @@ class _Graph:
         stored, found = checkpoint_with_totals(summed, weight="coalesce(sum(weight), 1D)")
         return cls(stored, found["weight"])
 
-    def contract(self, grouping: Lookup) -> Self:
+    def between(self, grouping: Lookup) -> Self:
         """The graph whose nodes are the groups."""
         links = self.links
         for end in ("source", "target"):

@@ -24,18 +24,22 @@ _WORD = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A checkpointed table of known size, ready to be joined any number of times."""
+    """A checkpointed table of known size, ready to be joined any number of times.
+
+    After narrowing, ``size_in_bytes`` is only an upper bound. Where that bound is too high for a
+    broadcast, a join first measures what is left.
+    """
 
     rows: DataFrame
     size_in_bytes: int
     totals: dict[str, Any]
+    is_narrowed: bool = False
 
     @classmethod
     def of(cls, frame: DataFrame, **totals: str) -> Self:
         """Compute and measure ``frame``; further SQL aggregates end up in ``totals``."""
-        size = _size_of_row([(f"`{field.name}`", field.dataType) for field in frame.schema])
-        rows, found = checkpoint_with_totals(frame, _bytes=f"sum({size})", **totals)
-        return cls(rows, found["_bytes"] or 0, {name: found[name] for name in totals})
+        rows, found = checkpoint_with_totals(frame, _bytes=_total_size(frame), **totals)
+        return cls(rows, found["_bytes"], {name: found[name] for name in totals})
 
     @property
     def is_small(self) -> bool:
@@ -45,19 +49,19 @@ class Lookup:
 
     def narrowed(self, change: Callable[[DataFrame], DataFrame]) -> Self:
         """The table after a change that adds no data, such as a filter or a renaming."""
-        return replace(self, rows=change(self.rows))
+        return replace(self, rows=change(self.rows), is_narrowed=True)
 
     def select(self, *columns: str) -> Self:
         """The table with only these SQL ``columns``, which must add next to no data."""
-        return replace(self, rows=self.rows.selectExpr(*columns))
+        return self.narrowed(lambda rows: rows.selectExpr(*columns))
 
     def where(self, condition: str) -> Self:
         """The table with only the rows that meet a SQL ``condition``."""
-        return replace(self, rows=self.rows.where(condition))
+        return self.narrowed(lambda rows: rows.where(condition))
 
     def prefixed(self, prefix: str) -> Self:
         """The table with ``prefix`` before every column name, so that it can be joined to itself."""
-        return replace(self, rows=self.rows.toDF(*(prefix + name for name in self.rows.columns)))
+        return self.narrowed(lambda rows: rows.toDF(*(prefix + name for name in rows.columns)))
 
     def join(
         self,
@@ -73,7 +77,7 @@ class Lookup:
         sides must not share column names.
         """
         table, salts = self.rows, []
-        if self.is_small:
+        if self.is_small or (self.is_narrowed and self._measured_again().is_small):
             strategy = "broadcast"
         else:
             strategy, salts = "merge", ["_probe_salt"]
@@ -88,6 +92,15 @@ class Lookup:
         joined = probes.join(table, F.expr(f"{matching} AND ({condition})"), how)
         return joined.drop(*theirs.values(), *salts)
 
+    def _measured_again(self) -> Self:
+        (size,) = self.rows.selectExpr(_total_size(self.rows)).first()
+        return replace(self, size_in_bytes=size, is_narrowed=False)
+
+
+def _total_size(frame: DataFrame) -> str:
+    row = _size_of_row([(f"`{field.name}`", field.dataType) for field in frame.schema])
+    return f"coalesce(sum({row}), 0L)"
+
 
 def _size_of_row(fields: list[tuple[str, T.DataType]]) -> str:
     """SQL for about the bytes that these values take in one of Spark's rows."""

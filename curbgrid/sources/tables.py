@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from curbgrid.functions.geojson import GEOMETRY_TYPE
+from curbgrid.runtime import spread
 from curbgrid.sources.files import literal_glob
 
 TRIP_COLUMNS = {
@@ -31,10 +32,15 @@ _TRIP_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TRIP_COLUMNS.items()
 
 @dataclass(frozen=True)
 class InputTable:
-    """A Parquet file, or a folder of them, with a known schema."""
+    """A Parquet file, or a folder of them, with a known schema.
+
+    A table with ``costly_rows`` takes far longer to parse than to read. If its files are too few to
+    keep all cores busy, its rows are dealt out to them.
+    """
 
     name: str
     schema: str
+    costly_rows: bool = False
 
     def path(self, data_dir: str) -> str:
         """Where the table lies."""
@@ -42,11 +48,12 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows. Declaring the schema spares a pass over the files' footers."""
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        rows = spark.read.schema(self.schema).parquet(self.path(data_dir))
+        if self.costly_rows and rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+            return spread(rows, rows.columns[0])
+        return rows
 
-    def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int = 1000
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
         """The rows as a stream: the files present now, and those that arrive later."""
         # A file stream takes a single file only when it is named by a pattern.
         pattern = f"{literal_glob(str(data_dir).rstrip('/'))}/{{{self.name}.parquet}}"
@@ -65,7 +72,7 @@ ZONES = InputTable(
     f" geometry {GEOMETRY_TYPE}",
 )
 ZONE_FILES = InputTable("zone_files", "file_name string, body string")
-PARCELS = InputTable("land_parcels", "parcel_id bigint, land_use string, geometry string")
+PARCELS = InputTable("land_parcels", "parcel_id bigint, land_use string, geometry string", costly_rows=True)
 PLACES = InputTable(
     "city_places", "place_id bigint, place_name string, kind string, longitude double, latitude double"
 )

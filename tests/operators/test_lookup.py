@@ -37,6 +37,13 @@ def test_the_size_counts_long_texts_and_nested_values(spark, probes, setting):
     assert "SortMergeJoin" in plan_of(long.join(probes, ["key"]))
 
 
+def test_a_large_table_is_broadcast_once_a_filter_has_made_it_small(probes, table, setting):
+    setting(BROADCAST_SETTING, 1000)
+    large = Lookup.of(table)
+    assert "SortMergeJoin" in plan_of(large.where("value >= 10").join(probes, ["key"]))
+    assert "SortMergeJoin" not in plan_of(large.where("value < 10").join(probes, ["key"]))
+
+
 def test_a_mass_of_copies_is_dealt_out_to_several_tasks(probes, table, nothing_is_small, setting):
     setting("spark.sql.adaptive.enabled", "false")
     for joined in (Lookup.of(table).join(probes, ["key"]), Lookup.of(probes).join(table, ["key"])):

@@ -11,7 +11,7 @@ from curbgrid.operators.ray_casting import EdgeBands
 from tests import geometry
 from tests.comparing import assert_same_rows
 from tests.frames import frame, plan_of
-from tests.geometry import box, ring
+from tests.geometry import ring
 
 LEVEL = 16
 POINTS = "point bigint, x double, y double"
