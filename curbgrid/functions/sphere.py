@@ -42,12 +42,6 @@ def chord_for(metres: float) -> float:
     return 2 * EARTH_RADIUS * math.sin(min(metres / (2 * EARTH_RADIUS), math.pi / 2))
 
 
-def arc_for(chord_length: str) -> str:
-    """The distance on the ground between two points with this chord."""
-    return f"""({2 * EARTH_RADIUS}D * asin(
-        IF({chord_length} > {2 * EARTH_RADIUS}D, 1D, {chord_length} / {2 * EARTH_RADIUS}D)))"""
-
-
 def cube_id(x: str, y: str, z: str) -> str:
     """One number for the cube with these three indexes."""
     offset = 1 << (_CUBE_BITS - 1)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbgrid.functions import grid, hexagons, shapes
+from curbgrid.functions import hexagons, pieces, shapes
 from curbgrid.functions.scalars import clamp
 from curbgrid.operators.outlines import common_outline
 from curbgrid.operators.overlay import COMMON_AREA, CutLayer
@@ -42,16 +42,14 @@ def hexagon_cover(layer: DataFrame, resolution: int = hexagons.DEFAULT_RESOLUTIO
     )
 
 
-def _hexagons_around(cells: DataFrame, resolution: int) -> DataFrame:
-    """``hexagon, full_area, shape`` for all hexagons that reach into the given square cells.
+def _hexagons_around(cut: DataFrame, resolution: int) -> DataFrame:
+    """``hexagon, full_area, shape`` for all hexagons that reach into the pieces of a cut layer.
 
-    Points are sampled up to one hexagon beyond the cells, so densely that even the smallest hexagon
-    of the resolution holds one.
+    Points are sampled up to one hexagon beyond the box around each cell's pieces, so densely that even
+    the smallest hexagon of the resolution holds one.
     """
     reach = hexagons.spacing(resolution)
     step = reach / 2.5
-    south, north = grid.south_side("y", "level"), grid.south_side("y + 1L", "level")
-    west, east = grid.west_side("x", "level"), grid.west_side("x + 1L", "level")
     margin = f"least({reach}D / cos(radians(least(abs(row * {step}D) + {reach}D, 90D))), 180D)"
 
     def samples(low: str, high: str) -> str:
@@ -59,14 +57,23 @@ def _hexagons_around(cells: DataFrame, resolution: int) -> DataFrame:
 
     longitude = f"pmod(column * {step}D + 180D, 360D) - 180D"
     latitude = clamp(f"row * {step}D", "-90D", "90D")
+    west, east = (
+        ", ".join(pieces.wall_at("piece", wall, y) for y in ("piece.bottom", "piece.top"))
+        for wall in ("west", "east")
+    )
     rows = (
-        cells.select("level", "x", "y")
-        .distinct()
-        .selectExpr("*", f"{samples(f'{south} - {reach}D', f'{north} + {reach}D')} AS row")
+        cut.groupBy("level", "x", "y")
+        .agg(
+            F.expr(f"min(least({west})) AS west"),
+            F.expr(f"max(greatest({east})) AS east"),
+            F.min("piece.bottom").alias("south"),
+            F.max("piece.top").alias("north"),
+        )
+        .selectExpr("west", "east", f"{samples(f'south - {reach}D', f'north + {reach}D')} AS row")
     )
     found = (
         spread(rows, "row")
-        .selectExpr("row", f"{samples(f'{west} - {margin}', f'{east} + {margin}')} AS column")
+        .selectExpr("row", f"{samples(f'west - {margin}', f'east + {margin}')} AS column")
         .distinct()
         .select(hexagons.locate(longitude, latitude, resolution).alias("place"))
         .selectExpr("place.id AS hexagon", "place")

@@ -20,8 +20,8 @@ SUMMARY_CELLS_PER_SIDE = 160
 RESTARTS = 3
 # Steps end once moving every centre to its points' mean would save less than this share of the cost.
 MIN_SAVING = 1e-3
-# Centres move this many times the way to their mean. Anything below 2 still lowers the cost, and
-# overshooting about halves the number of passes.
+# Centres move this many times the way to their mean, since they tend to drift on in the same
+# direction. Anything below 2 still lowers the cost.
 OVERSHOOT = 1.5
 
 _SUMS = ["weight", "pull_x", "pull_y", "cost"]

@@ -87,7 +87,7 @@ def with_nearest_site(points: DataFrame, x: str, y: str, sites: DataFrame, key:
         sites.groupBy("longitude", "latitude")
         .agg(F.min(key).alias("key"))
         .selectExpr(
-            "key",
+            "struct(key, longitude, latitude) AS place",
             f"{sphere.vector('longitude', 'latitude')} AS site",
             f"explode(array({octants})) AS _cube",
         )
@@ -100,18 +100,19 @@ def with_nearest_site(points: DataFrame, x: str, y: str, sites: DataFrame, key:
         )
         candidates = _contenders(Lookup.of(candidates).join(cubes, ["_cube"]), side)
     shortlists = Lookup.of(
-        candidates.groupBy("_cube").agg(F.expr("collect_list(struct(key, site.*)) AS _sites"))
+        candidates.groupBy("_cube").agg(F.expr("collect_list(struct(place, site.*)) AS _sites"))
     )
     nearest = f"""array_min(transform(_sites, s -> struct(
-        rint({sphere.chord("_point", "s")} / {EQUAL_METRES}D) AS steps, s.key AS key, s AS site)))"""
+        rint({sphere.chord("_point", "s")} / {EQUAL_METRES}D) AS steps, s.place AS place)))"""
+    distance = sphere.great_circle(x, y, "_nearest.longitude", "_nearest.latitude")
     probes = located.withColumn("_cube", F.expr(sphere.cube("_point", finest)))
     return (
         shortlists.join(probes, ["_cube"], how="left")
-        .withColumn("_nearest", F.expr(f"IF(size(_sites) = 1, _sites[0], {nearest}.site)"))
+        .withColumn("_nearest", F.expr(f"IF(size(_sites) = 1, _sites[0].place, {nearest}.place)"))
         .selectExpr(
             *points.columns,
             f"_nearest.key AS {key}",
-            f"{sphere.arc_for(sphere.chord('_point', '_nearest'))} AS distance_m",
+            f"IF(_nearest IS NULL, NULL, {distance}) AS distance_m",
         )
     )
 
@@ -125,14 +126,14 @@ def _contenders(pairs: DataFrame, side: float) -> DataFrame:
     leeway = f"{side!r}D * ({apart}) + {4 * EQUAL_METRES!r}D * (away + {side!r}D)"
     return (
         pairs.selectExpr(
-            "key",
+            "place",
             "site",
             f"{sphere.cube('centre', side)} AS _cube",
             f"{sphere.chord('centre', 'site')} AS away",
         )
         .selectExpr("*", "min(struct(away, site)) OVER (PARTITION BY _cube) AS best")
         .where(f"away * away - best.away * best.away <= {leeway}")
-        .select("key", "site", "_cube")
+        .select("place", "site", "_cube")
     )
 
 

@@ -24,6 +24,8 @@ from curbgrid.runtime import spread
 LEVEL_STEP = 3
 MAX_CELLS_ACROSS = 512
 MAX_POSITIONS_PER_CELL_ACROSS = 1024
+# A crowded cell is sliced in tiers, so that each slice looks only at the walls near it.
+SLICES_PER_TIER = 32
 
 
 def fitted_level(level: int, shape: str = "shape") -> str:
@@ -108,7 +110,8 @@ def _gaps(layer: DataFrame, level: grid.Level) -> DataFrame:
     edges = layer.selectExpr(*_keys(layer), f"{level} AS level", "shape").selectExpr(
         *_keys(layer), "level", f"inline({shapes.edges('shape')})"
     )
-    slices = _untangle(_slices(_touched_cells(walk_grid(edges), strip), strip), strip)
+    cells = _touched_cells(walk_grid(edges), strip)
+    slices = _untangle(_slices(_tiers(cells, strip), strip), strip)
     last = f"{grid.cells_per_side('level')} - 1L"
     return slices.selectExpr(
         "*", f"explode(IF(last_x >= 0 AND first_x <= {last}, sequence(0, size(walls)), NULL)) AS gap"
@@ -179,26 +182,37 @@ def _touched_cells(steps: DataFrame, strip: list[str]) -> DataFrame:
     )
 
 
-def _slices(cells: DataFrame, strip: list[str]) -> DataFrame:
+def _tiers(cells: DataFrame, strip: list[str]) -> DataFrame:
+    """Split each cell's sorted ``cuts`` into tiers, each with the ``walls`` that reach into it."""
+    sides = f"array({grid.south_side('y', 'level')}, {grid.south_side('y + 1L', 'level')})"
+    cuts = f"sort_array(array_distinct(concat({sides}, walls.low, walls.high, gates)))"
+    tier_top = f"cuts[least(tier + {SLICES_PER_TIER}, size(cuts) - 1)]"
+    tiers = f"""transform(sequence(0, size(cuts) - 2, {SLICES_PER_TIER}), tier -> struct(
+        tier AS tier,
+        slice(cuts, tier + 1, {SLICES_PER_TIER + 1}) AS cuts,
+        filter(walls, w -> w.high > cuts[tier] AND w.low < {tier_top}) AS walls))"""
+    return cells.selectExpr("*", f"{cuts} AS cuts").selectExpr(
+        *strip, "x", "next_x", "rises", "rises_so_far", "gates", f"inline({tiers})"
+    )
+
+
+def _slices(tiers: DataFrame, strip: list[str]) -> DataFrame:
     """Slice each touched cell, and add the run of untouched cells east of it if that is inside.
 
     A slice lists the ``walls`` that span it, from west to east along its bottom. ``walls_passed`` is
     odd if the ground west of the first wall is inside. A run is a slice without walls.
     """
-    sides = f"array({grid.south_side('y', 'level')}, {grid.south_side('y + 1L', 'level')})"
-    cuts = f"sort_array(array_distinct(concat({sides}, walls.low, walls.high, gates)))"
     spanning = _by_foot("filter(walls, w -> w.low < top AND w.high >= top)", "cuts[i]", "top")
     own_slices = f"""transform(slice(cuts, 2, size(cuts)), (top, i) -> struct(
         x AS first_x, x AS last_x, cuts[i] AS bottom, top AS top,
         rises_so_far - rises + size(filter(gates, gate -> gate < top)) AS walls_passed,
         {spanning} AS walls))"""
-    inner_run = """array_repeat(struct(
-        x + 1L AS first_x, next_x - 1L AS last_x, cuts[0] AS bottom, element_at(cuts, -1) AS top,
+    inner_run = f"""array_repeat(struct(
+        x + 1L AS first_x, next_x - 1L AS last_x,
+        {grid.south_side("y", "level")} AS bottom, {grid.south_side("y + 1L", "level")} AS top,
         1L AS walls_passed, array() AS walls),
-        IF(rises_so_far % 2 = 1 AND next_x > x + 1L, 1, 0))"""
-    return cells.selectExpr("*", f"{cuts} AS cuts").selectExpr(
-        *strip, f"inline(concat({own_slices}, {inner_run}))"
-    )
+        IF(tier = 0 AND rises_so_far % 2 = 1 AND next_x > x + 1L, 1, 0))"""
+    return tiers.selectExpr(*strip, f"inline(concat({own_slices}, {inner_run}))")
 
 
 def _untangle(slices: DataFrame, strip: list[str]) -> DataFrame:

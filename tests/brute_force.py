@@ -54,9 +54,10 @@ def dbscan(weights: dict, metres: float, min_weight: float) -> dict:
     spots = sorted(weights)
     mass = np.array([weights[spot] for spot in spots])
     x, y = np.radians(spots).T
-    near = []
+    near, northward, band = [], np.argsort(y), 2 * metres / 6_371_000
+    latitudes = y[northward]
     for own_x, own_y in zip(x, y, strict=True):
-        close = np.flatnonzero(np.abs(y - own_y) <= 2 * metres / 6_371_000)
+        close = northward[slice(*np.searchsorted(latitudes, [own_y - band, own_y + band]))]
         haversine = np.sin((y[close] - own_y) / 2) ** 2
         haversine += np.cos(y[close]) * np.cos(own_y) * np.sin((x[close] - own_x) / 2) ** 2
         near.append(close[2 * 6_371_000 * np.arcsin(np.sqrt(haversine)) <= metres].tolist())
