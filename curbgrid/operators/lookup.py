@@ -2,10 +2,9 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +17,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 SLOTS_PER_PARTITION = 16
 # A stream can't be counted ahead, so all of its keys are split this many ways.
 STREAM_SALTS = 16
+# A salt is drawn from this many of a row's other columns; more would keep scans from being pruned.
+SALT_COLUMNS = 2
 
 _WORD = 8
 
@@ -34,6 +35,8 @@ class Lookup:
     size_in_bytes: int
     totals: dict[str, Any]
     is_narrowed: bool = False
+    # Shared with every narrowed copy, so that the table's keys are counted only once.
+    _hot: dict[tuple[str, ...], dict[int, int]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def of(cls, frame: DataFrame, **totals: str) -> Self:
@@ -70,21 +73,25 @@ class Lookup:
         condition: str = "true",
         how: str = "inner",
         nulls_match: bool = False,
+        counted: DataFrame | None = None,
     ) -> DataFrame:
         """Join ``probes`` to this table on equal ``keys`` and a SQL ``condition``.
 
         ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Apart from the keys the two
-        sides must not share column names.
+        sides must not share column names. A shuffle join first counts the probes' keys. Where the
+        probes are costly, as after another join, pass as ``counted`` the cheaper rows they came from.
         """
         table, salts = self.rows, []
         if self.is_small or (self.is_narrowed and self._measured_again().is_small):
             strategy = "broadcast"
         else:
-            strategy, salts = "merge", ["_probe_salt"]
-            probes, table = _salt(probes, table, keys, "_probe_salt", _hot_slots(probes, keys))
-            if how == "inner":
+            strategy = "merge"
+            if hot := _hot_slots(probes if counted is None else counted, keys):
+                salts.append("_probe_salt")
+                probes, table = _salt(probes, table, keys, "_probe_salt", hot)
+            if how == "inner" and (hot := self._own_hot_slots(tuple(keys))):
                 salts.append("_table_salt")
-                table, probes = _salt(table, probes, keys, "_table_salt", _hot_slots(self.rows, keys))
+                table, probes = _salt(table, probes, keys, "_table_salt", hot)
         theirs = {key: f"_their_{key}" for key in (*keys, *salts)}
         equal = "<=>" if nulls_match else "="
         matching = " AND ".join(f"{key} {equal} {other}" for key, other in theirs.items())
@@ -92,13 +99,18 @@ class Lookup:
         joined = probes.join(table, F.expr(f"{matching} AND ({condition})"), how)
         return joined.drop(*theirs.values(), *salts)
 
+    def _own_hot_slots(self, keys: tuple[str, ...]) -> dict[int, int]:
+        if keys not in self._hot:
+            self._hot[keys] = _hot_slots(self.rows, keys)
+        return self._hot[keys]
+
     def _measured_again(self) -> Self:
         (size,) = self.rows.selectExpr(_total_size(self.rows)).first()
         return replace(self, size_in_bytes=size, is_narrowed=False)
 
 
 def _total_size(frame: DataFrame) -> str:
-    row = _size_of_row([(f"`{field.name}`", field.dataType) for field in frame.schema])
+    row = _size_of_row([(f"`{column.name}`", column.dataType) for column in frame.schema])
     return f"coalesce(sum({row}), 0L)"
 
 
@@ -112,7 +124,7 @@ def _size_of_content(value: str, kind: T.DataType) -> str | None:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"coalesce(octet_length({value}), 0)"
     if isinstance(kind, T.StructType):
-        return _size_of_row([(f"{value}.`{field.name}`", field.dataType) for field in kind])
+        return _size_of_row([(f"{value}.`{member.name}`", member.dataType) for member in kind])
     if isinstance(kind, T.ArrayType):
         item = _size_of_row([("item", kind.elementType)])
         return f"coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0L)"
@@ -146,16 +158,29 @@ def _salt(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the hot keys of one side out to several salts, and copy the other side's to all of them.
 
-    The salt is the input partition: it separates even identical rows, and a retried task repeats it.
+    The salt is a hash of other columns and the input partition. It splits a key that arrives in one
+    partition as well as identical rows that arrive in several, and a retried task repeats it.
     """
-    columns = {"_slot": pa.array(hot.keys(), pa.int64()), "_parts": pa.array(hot.values(), pa.int32())}
-    parts = F.broadcast(split.sparkSession.createDataFrame(pa.table(columns)))
+    rows = ", ".join(f"({slot}L, {count})" for slot, count in hot.items())
+    parts = F.broadcast(split.sparkSession.sql(f"VALUES {rows} AS hot(_slot, _parts)"))
 
     def salted(frame: DataFrame, value: str) -> DataFrame:
         with_parts = frame.join(parts, F.expr(f"_slot = {_slot(frame, keys)}"), "left")
         return with_parts.withColumn(salt, F.expr(value)).drop("_slot", "_parts")
 
+    drawn_from = ", ".join([*_salt_columns(split, keys), "spark_partition_id()"])
     return (
-        salted(split, "spark_partition_id() % coalesce(_parts, 1)"),
+        salted(split, f"int(pmod(xxhash64({drawn_from}), coalesce(_parts, 1)))"),
         salted(copied, "explode(sequence(0, coalesce(_parts, 1) - 1))"),
     )
+
+
+def _salt_columns(frame: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The first numbers and times beside the keys, which tend to identify a row; else the first texts."""
+
+    def of_kind(*kinds: type) -> list[str]:
+        others = (column for column in frame.schema if column.name not in keys)
+        return [f"`{column.name}`" for column in others if isinstance(column.dataType, kinds)]
+
+    narrow = of_kind(T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    return (narrow or of_kind(T.StringType, T.BinaryType))[:SALT_COLUMNS]

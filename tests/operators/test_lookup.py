@@ -50,3 +50,17 @@ def test_a_mass_of_copies_is_dealt_out_to_several_tasks(probes, table, nothing_i
         placed = joined.select("key", F.spark_partition_id().alias("task")).where("key = 0")
         loads = [row["count"] for row in placed.groupBy("task").count().collect()]
         assert max(loads) <= sum(loads) / 2
+
+
+def test_a_hot_key_within_one_input_partition_is_dealt_out_too(spark, table, nothing_is_small, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    clustered = spark.range(6000).selectExpr("id AS probe", "IF(id % 3 = 0, 0, id % 499) AS key")
+    joined = Lookup.of(table).join(clustered.repartition("key"), ["key"])
+    placed = joined.select("key", F.spark_partition_id().alias("task")).where("key = 0")
+    loads = [row["count"] for row in placed.groupBy("task").count().collect()]
+    assert max(loads) <= sum(loads) / 2
+
+
+def test_costly_probes_are_not_computed_just_to_count_their_keys(probes, table, nothing_is_small):
+    costly = probes.where("assert_true(probe < 0) IS NULL")
+    assert "_probe_salt" in plan_of(Lookup.of(table).join(costly, ["key"], counted=probes))
