@@ -1,5 +1,6 @@
 """The input tables and their declared schemas. Each lies at ``<data_dir>/<name>.parquet``."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,9 @@ from curbgrid.functions.geojson import GEOMETRY_TYPE
 from curbgrid.runtime import spread
 from curbgrid.sources.files import literal_glob
 
+# The usual size of a Parquet row group, the least that one task reads.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 TRIP_COLUMNS = {
     "trip_id": "bigint",
     "vendorid": "string",
@@ -49,7 +53,7 @@ class InputTable:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows. Declaring the schema spares a pass over the files' footers."""
         rows = spark.read.schema(self.schema).parquet(self.path(data_dir))
-        if self.costly_rows and rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        if self.costly_rows and _leaves_cores_idle(spark, self.path(data_dir)):
             return spread(rows, rows.columns[0])
         return rows
 
@@ -61,6 +65,12 @@ class InputTable:
         return reader.parquet(pattern)
 
 
+def _leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.read.format("binaryFile").load(path).select("length").take(cores)
+    return sum(math.ceil(file.length / ROW_GROUP_BYTES) for file in files) < cores
+
+
 TRIPS = InputTable("taxi_trips", _TRIP_SCHEMA)
 TRIP_CHANGES = InputTable(
     "trip_changes", f"change_id bigint, change_type string, committed_at timestamp_ntz, {_TRIP_SCHEMA}"
