@@ -28,11 +28,11 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The pattern with which that vocabulary was made.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each worker remembers this many merged pre-tokens of up to so many bytes: about 100 MB in all.
-REMEMBERED_MERGES = 400_000
+# Each worker remembers this many merged pre-tokens of up to so many bytes: about 60 MB in all.
+REMEMBERED_MERGES = 200_000
 REMEMBERED_BYTES = 32
 # The pre-tokens that are held as Python strings at a time, however long a text is.
-PRE_TOKENS_PER_STEP = 500_000
+PRE_TOKENS_PER_STEP = 150_000
 
 
 class Vocabulary:
@@ -80,6 +80,12 @@ class Vocabulary:
         data = bytes_of(tokens)
         return Ragged(data.values, data.offsets[ids.offsets])
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's ``token_ids``, and the bytes that they are ``decoded`` to."""
+        ids = self.encode(texts)
+        fields = [ids.to_lists(), self.decode(ids).to_binary()]
+        return pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
+
     def _split(self, texts: pa.Array) -> Iterator[tuple[list[str], list[int], list[int]]]:
         """The pre-tokens in steps of bounded size, with the rows in a step and where each one ends."""
         pre_tokens, rows, ends = [], [], []
@@ -162,6 +168,9 @@ class BytePairCodec:
         self._decode = batch_function(
             spark, lambda ids: shared.value.decode(items_of(ids)).to_binary(), "binary"
         )
+        self._round_trip = batch_function(
+            spark, lambda text: shared.value.round_trip(text), "token_ids array<int>, decoded binary"
+        )
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text column."""
@@ -171,6 +180,10 @@ class BytePairCodec:
         """The bytes of a column of token ids. An id outside the vocabulary is an error."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of ``token_ids`` and what they are ``decoded`` to, by one Python worker instead of two."""
+        return self._round_trip(text)
+
     def tokenize(self, documents: DataFrame) -> DataFrame:
         """Add ``token_ids``, replacing a column of that name; an empty table stays empty."""
         encoded = set_aside(documents, "text").withColumn("token_ids", self.encode("text"))

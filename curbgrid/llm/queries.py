@@ -1,10 +1,12 @@
 """Ready-made reports on a corpus: each applies one operator to whole tables of a ``data_dir``."""
 
+from hashlib import sha256
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbgrid.llm.batches import Ragged, batch_function, items_of
+from curbgrid.llm.batches import Ragged, batch_function, bytes_of, items_of
 from curbgrid.llm.byte_bpe import BytePairCodec, Vocabulary
 from curbgrid.llm.chat import ChatFormatter
 from curbgrid.llm.chat_template import ChatTemplate
@@ -28,13 +30,9 @@ SHARDS = 8
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     codec = BytePairCodec(spark, Vocabulary.read())
-    packed = batch_function(spark, _little_endian, "binary")
-    return codec.tokenize(DOCUMENTS.read(spark, data_dir).select("doc_id", "text")).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
-    )
+    digests = batch_function(spark, _digests, "n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    digested = DOCUMENTS.read(spark, data_dir).withColumn("digests", digests(codec.round_trip("text")))
+    return digested.select("doc_id", "digests.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +126,10 @@ def _in_fold(fold: int, of: int) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {of} <=> {fold}")
 
 
-def _little_endian(ids: pa.Array) -> pa.BinaryArray:
-    numbers = items_of(ids)
-    return Ragged(numbers.values.astype("<u4"), numbers.offsets).to_binary()
+def _digests(coded: pa.StructArray) -> pa.StructArray:
+    ids = items_of(coded.field("token_ids"))
+    hashed = (
+        pa.array([sha256(rows.row(n)).hexdigest() for n in range(len(coded))], pa.string())
+        for rows in (Ragged(ids.values.astype("<u4"), ids.offsets), bytes_of(coded.field("decoded")))
+    )
+    return pa.StructArray.from_arrays([ids.lengths, *hashed], ["n_tokens", "ids_sha256", "decoded_sha256"])

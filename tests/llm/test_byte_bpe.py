@@ -84,4 +84,6 @@ def test_the_digests_of_the_shared_corpus(spark, city, library):
         ids = library.encode_ordinary(text)
         packed = struct.pack(f"<{len(ids)}I", *ids)
         expected.append((len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed, text.encode()))))
-    assert in_order(token_digests(spark, city), "n_tokens", "ids_sha256", "decoded_sha256") == expected
+    result = token_digests(spark, city)
+    assert plan_of(result).count(") ArrowEvalPython") == 1
+    assert in_order(result, "n_tokens", "ids_sha256", "decoded_sha256") == expected
