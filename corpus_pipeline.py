@@ -57,11 +57,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by ``token_ids`` and ``n_tokens``; ``decodes_back`` confirms that nothing was lost."""
     codec = BytePairCodec(spark, Vocabulary.read())
-    encoded = codec.tokenize(set_aside(docs, "text")).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "decodes_back": codec.decode("token_ids") == F.expr("binary(coalesce(text, ''))"),
-        }
+    coded = set_aside(docs, "text").withColumn("coded", codec.round_trip("text"))
+    encoded = coded.selectExpr(
+        "*",
+        "coded.token_ids",
+        "bigint(size(coded.token_ids)) AS n_tokens",
+        "coded.decoded = binary(coalesce(text, '')) AS decodes_back",
     )
     return restore(encoded, docs, "token_ids", "n_tokens", "decodes_back").drop("text")
 
