@@ -28,11 +28,11 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # The pattern with which that vocabulary was made.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each worker remembers this many merged pre-tokens of up to so many bytes: about 60 MB in all.
-REMEMBERED_MERGES = 200_000
+# Each worker remembers this many merged pre-tokens of up to so many bytes: about 120 MB in all.
+REMEMBERED_MERGES = 500_000
 REMEMBERED_BYTES = 32
 # The pre-tokens that are held as Python strings at a time, however long a text is.
-PRE_TOKENS_PER_STEP = 150_000
+PRE_TOKENS_PER_STEP = 500_000
 
 
 class Vocabulary:
