@@ -3,8 +3,15 @@
 A cell holds its west and south sides. All sides are exact binary fractions, so a point's cell and
 a comparison of the point with that cell's sides always agree. A level may be a number or a SQL
 expression.
+
+Shapes are planar and may stray beyond the world, so the grid goes on to ``X_REACH`` and ``Y_REACH``.
+Around that lies a *rim*, one cell deep, whose cells have no outer side.
 """
 
+import sys
+
+from curbgrid.functions.scalars import clamp
+
 Level = int | str
 
 MIN_LEVEL = 1
@@ -12,6 +19,8 @@ MAX_LEVEL = 29
 # Cells of about 460 m by 305 m at latitude 41, close in area to resolution-9 hexagons.
 DEFAULT_LEVEL = 16
 WORLD_AREA = 360.0 * 180.0
+X_REACH = 720.0
+Y_REACH = 360.0
 
 
 def check_level(level: int) -> int:
@@ -61,13 +70,46 @@ def south_side(y: str, level: Level) -> str:
     return f"(({y}) * {cell_height(level)} - 90D)"
 
 
+def west_limit(x: str, level: Level) -> str:
+    """Like ``west_side``, but as far out as a number goes for the outer sides of the rim."""
+    return opened(west_side(x, level), X_REACH)
+
+
+def south_limit(y: str, level: Level) -> str:
+    """Like ``south_side``, but as far out as a number goes for the outer sides of the rim."""
+    return opened(south_side(y, level), Y_REACH)
+
+
+def opened(side: str, reach: float) -> str:
+    """A cell's side, moved all the way out if it lies beyond ``reach``."""
+    return f"IF(abs({side}) > {reach}D, signum({side}) * {sys.float_info.max!r}D, {side})"
+
+
+def is_rim(x: str, y: str, level: Level) -> str:
+    """True for a cell without an outer side."""
+    centre = west_side(f"{x} + 0.5D", level), south_side(f"{y} + 0.5D", level)
+    return f"(abs({centre[0]}) > {X_REACH}D OR abs({centre[1]}) > {Y_REACH}D)"
+
+
+def is_in_world(x: str, y: str, level: Level) -> str:
+    """True for a cell within the world's longitudes and latitudes."""
+    return f"(least({x}, {y}) >= 0 AND greatest({x}, {y}) < {cells_per_side(level)})"
+
+
 def cell_id(x: str, y: str, level: Level) -> str:
     """The id ``level * 2^58 + x * 2^29 + y``, unique across levels."""
     return f"(shiftleft(bigint({level}), {2 * MAX_LEVEL}) + shiftleft({x}, {MAX_LEVEL}) + {y})"
 
 
 def point_cell(longitude: str, latitude: str, level: Level = DEFAULT_LEVEL) -> str:
-    """The id of a point's cell; null for a missing point or one outside the world."""
+    """The id of a point's cell; null for a missing point or one outside the world, which is level 0."""
+    cell = "0L" if level == 0 else cell_id(cell_x(longitude, level), cell_y(latitude, level), level)
     return f"""CASE WHEN {longitude} >= -180D AND {longitude} < 180D
-                     AND {latitude} >= -90D AND {latitude} < 90D
-        THEN {cell_id(cell_x(longitude, level), cell_y(latitude, level), level)} END"""
+                     AND {latitude} >= -90D AND {latitude} < 90D THEN {cell} END"""
+
+
+def plane_cell(longitude: str, latitude: str, level: Level) -> str:
+    """The id of the cell of any point, rim included. A missing coordinate falls on the rim."""
+    x = cell_x(clamp(longitude, f"-{X_REACH}D - {cell_width(level)}", f"{X_REACH}D"), level)
+    y = cell_y(clamp(latitude, f"-{Y_REACH}D - {cell_height(level)}", f"{Y_REACH}D"), level)
+    return cell_id(x, y, level)

@@ -67,13 +67,15 @@ class ZoneMap:
 
         Adds ``pickup_objectid``, ``dropoff_objectid`` and the named attributes likewise.
         """
+        matched = trips
         for end in BOTH_ENDS:
             renamed = (f"{name} AS {end.column(name)}" for name in ("objectid", *attributes))
-            trips = self.index(*attributes).select(*renamed).join(trips, *end.point)
-        return trips
+            matched = self.index(*attributes).select(*renamed).join(matched, *end.point, counted=trips)
+        return matched
 
     def zoned(self, trips: DataFrame, *ends: End) -> DataFrame:
         """The trips that have a zone at each of these ends, each once."""
+        matched = trips
         for end in ends:
-            trips = self.index().join(trips, *end.point, how="left_semi")
-        return trips
+            matched = self.index().join(matched, *end.point, how="left_semi", counted=trips)
+        return matched

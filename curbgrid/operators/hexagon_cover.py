@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbgrid.functions import hexagons, pieces, shapes
+from curbgrid.functions import grid, hexagons, pieces, shapes
 from curbgrid.functions.scalars import clamp
 from curbgrid.operators.outlines import common_outline
 from curbgrid.operators.overlay import COMMON_AREA, CutLayer
@@ -27,7 +27,8 @@ def hexagon_cover(layer: DataFrame, resolution: int = hexagons.DEFAULT_RESOLUTIO
     # Square cells about as wide as a hexagon.
     level = math.floor(math.log2(360 / hexagons.spacing(resolution)))
     cut = CutLayer.build(layer, level)
-    pairs = CutLayer.build(_hexagons_around(cut.table.rows, resolution), level).overlay(cut)
+    on_globe = cut.table.rows.where(grid.is_in_world("x", "y", "level"))
+    pairs = CutLayer.build(_hexagons_around(on_globe, resolution), level).overlay(cut)
     return (
         spread(pairs, "hexagon", *keys)
         .groupBy(*keys, "hexagon", "full_area")

@@ -1,6 +1,7 @@
 """The indexed spatial join: match points and lines to polygons by an equi-join on grid cells."""
 
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,14 @@ from curbgrid.operators.lookup import Lookup
 from curbgrid.operators.segments import ENDS, WORLD, Box, walk_grid
 from curbgrid.operators.tessellation import fitted_level, tessellate
 
+# A cell with more pieces is split into strips of latitude for the points that fall in it.
+CROWDED_PIECES = 64
+STRIPS_PER_CELL = 512
+# Strips can't part shapes that lie on top of each other, so they may list a piece only so often.
+MAX_STRIPS_PER_PIECE = 16
+# The most crowded cells are named in the join's key; points in any others just meet more pieces.
+MAX_CROWDED_CELLS = 10_000
+
 
 @dataclass(frozen=True)
 class PolygonIndex:
@@ -24,6 +33,8 @@ class PolygonIndex:
     table: Lookup
     levels: tuple[int, ...]
     extent: Box
+    crowded_cells: tuple[int, ...]
+    rows_per_piece: float
 
     @classmethod
     def build(cls, layer: DataFrame, level: int = grid.DEFAULT_LEVEL) -> Self:
@@ -34,6 +45,7 @@ class PolygonIndex:
         attributes = [name for name in layer.columns if name != "shape"]
         table = Lookup.of(
             tessellate(layer, fitted_level(level)),
+            pieces="count(*)",
             levels="bit_or(shiftleft(1L, level))",
             west=f"min({grid.west_side('x', 'level')})",
             south="min(piece.bottom)",
@@ -44,7 +56,9 @@ class PolygonIndex:
         levels = tuple(n for n in range(grid.MAX_LEVEL + 1) if (in_use or 1 << level) >> n & 1)
         extent = Box(*(table.totals[side] for side in Box._fields)) if in_use else WORLD
         keyed = [f"{grid.cell_id('x', 'y', 'level')} AS _cell", "piece AS _piece", *attributes]
-        return cls(table.select(*keyed), levels, extent)
+        crowded = _crowded_cells(table.rows)
+        rows_per_piece = 1 + sum(crowded.values()) / max(table.totals["pieces"], 1)
+        return cls(table.select(*keyed), levels, extent, tuple(crowded), rows_per_piece)
 
     def pieces(self) -> DataFrame:
         """The index as rows of ``cell``, ``piece`` and the attributes."""
@@ -65,47 +79,59 @@ class PolygonIndex:
         return replace(self, table=merged)
 
     def join(
-        self, points: DataFrame, x: str, y: str, how: str = "inner", condition: str = "true"
+        self,
+        points: DataFrame,
+        x: str,
+        y: str,
+        how: str = "inner",
+        condition: str = "true",
+        counted: DataFrame | None = None,
     ) -> DataFrame:
         """Join each point to every shape that contains it and meets ``condition``.
 
         ``how`` is ``inner``, ``left_semi`` or ``left_anti``. Null, NaN and infinite coordinates
         lie in no shape. A point on a border that two shapes share lies in exactly one of them.
+        The points are scanned once. For ``counted`` see ``Lookup.join``.
         """
         inside = f"{pieces.contains('_piece', x, y)} AND ({condition})"
-        cells = self._cells(x, y)
+        table, cells = self.keyed_for_points(), self._cells(x, y)
 
         def probe(rows: DataFrame, cell: str, kind: str) -> DataFrame:
-            keyed = rows.withColumn("_cell", F.expr(cell))
-            return self.table.join(keyed, ["_cell"], inside, kind).drop("_cell", "_piece")
+            keyed, like = (self._keyed(frame, cell, y) for frame in (rows, counted or points))
+            return table.join(keyed, ["_cell"], inside, kind, counted=like).drop("_cell", "_piece")
 
         if how not in ("inner", "left_semi", "left_anti"):
             raise ValueError(f"unsupported kind of join: {how}")
+        if how == "left_semi" and condition != "true":
+            raise ValueError("a semi join takes no condition; narrow the index with where() instead")
         if len(cells) == 1:
             return probe(points, cells[0], how)
         if how == "inner":
             return probe(points, f"explode(array({', '.join(cells)}))", how)
-        found, unmatched = points.limit(0), points
-        for cell in cells:
-            found = found.union(probe(unmatched, cell, "left_semi"))
-            unmatched = probe(unmatched, cell, "left_anti")
-        return found if how == "left_semi" else unmatched
+        if how == "left_anti":
+            return reduce(lambda rows, cell: probe(rows, cell, how), cells, points)
+        listed = self.with_matches(points, x, y, "true", "_found", counted)
+        return listed.where("size(_found) > 0").drop("_found")
 
-    def with_matches(self, points: DataFrame, x: str, y: str, value: str, name: str) -> DataFrame:
+    def with_matches(
+        self, points: DataFrame, x: str, y: str, value: str, name: str, counted: DataFrame | None = None
+    ) -> DataFrame:
         """Keep every row once and add the array ``name``: ``value`` for each containing shape.
 
         This replaces a join followed by regrouping, which would shuffle all points. The pieces of
         a cell are held in one row, so it is meant for layers that overlap only a few shapes deep.
         """
-        by_cell = self.table.narrowed(
+        by_cell = self.keyed_for_points().narrowed(
             lambda rows: rows.groupBy("_cell").agg(
                 F.expr(f"collect_list(struct(_piece.*, {value} AS value)) AS _pieces")
             )
         )
         found = f"coalesce(filter(_pieces, _p -> {pieces.contains('_p', x, y)}).value, array())"
+        counted = counted or points
         for number, cell in enumerate(self._cells(x, y)):
+            keyed, like = (self._keyed(frame, cell, y) for frame in (points, counted))
             points = (
-                by_cell.join(points.withColumn("_cell", F.expr(cell)), ["_cell"], how="left")
+                by_cell.join(keyed, ["_cell"], how="left", counted=like)
                 .withColumn(name, F.expr(f"concat({name}, {found})" if number else found))
                 .drop("_cell", "_pieces")
             )
@@ -130,6 +156,50 @@ class PolygonIndex:
             .agg(F.expr(f"bool_or({end_inside}) AS holds_end"))
         )
 
+    def keyed_for_points(self) -> Lookup:
+        """The table with each piece of a crowded cell listed under every strip that it reaches."""
+        if not self.crowded_cells:
+            return self.table
+        reached = f"sequence({_strip('_piece.bottom')}, {_strip('_piece.top')})"
+        strips = F.expr(f"explode(IF({self._is_crowded()}, {reached}, array(0L)))")
+        rows = self._by_strip(self.table.rows.withColumn("_strip", strips), "_strip").drop("_strip")
+        size = round(self.table.size_in_bytes * self.rows_per_piece)
+        return replace(self.table, rows=rows, size_in_bytes=size)
+
     def _cells(self, x: str, y: str) -> list[str]:
         # A key that can't be null spares the filter that Spark would infer and evaluate twice.
-        return [f"coalesce({grid.point_cell(x, y, level)}, -1L)" for level in self.levels]
+        return [f"coalesce({grid.plane_cell(x, y, level)}, -1L)" for level in self.levels]
+
+    def _keyed(self, points: DataFrame, cell: str, y: str) -> DataFrame:
+        keyed = points.withColumn("_cell", F.expr(cell))
+        return self._by_strip(keyed, _strip(y)) if self.crowded_cells else keyed
+
+    def _by_strip(self, rows: DataFrame, strip: str) -> DataFrame:
+        return rows.withColumn("_cell", F.expr(f"IF({self._is_crowded()}, xxhash64(_cell, {strip}), _cell)"))
+
+    def _is_crowded(self) -> str:
+        return f"_cell IN ({', '.join(f'{cell}L' for cell in self.crowded_cells)})"
+
+
+def _strip(latitude: str) -> str:
+    """The number of a latitude's strip, at the level of ``_cell``."""
+    rows = grid.cells_per_side(f"int(shiftright(_cell, {2 * grid.MAX_LEVEL}))")
+    return f"floor({latitude} * {rows} * {STRIPS_PER_CELL / 180!r}D)"
+
+
+def _crowded_cells(cut: DataFrame) -> dict[int, int]:
+    """The cells that are worth splitting into strips, each with the rows that it then takes."""
+    return dict(
+        cut.where(grid.is_in_world("x", "y", "level"))
+        .selectExpr(f"{grid.cell_id('x', 'y', 'level')} AS _cell", "piece")
+        .groupBy("_cell")
+        .agg(
+            F.count("*").alias("pieces"),
+            F.expr(f"sum({_strip('piece.top')} - {_strip('piece.bottom')} + 1) AS listed"),
+        )
+        .where(f"pieces > {CROWDED_PIECES} AND listed <= {MAX_STRIPS_PER_PIECE} * pieces")
+        .orderBy(F.desc("pieces"), "_cell")
+        .limit(MAX_CROWDED_CELLS)
+        .select("_cell", "listed")
+        .collect()
+    )

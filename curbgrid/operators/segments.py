@@ -1,5 +1,6 @@
 """Walk straight segments through the square grid, one output row per segment and cell."""
 
+import sys
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,10 @@ class Box(NamedTuple):
 
 
 WORLD = Box(-180.0, -90.0, 180.0, 90.0)
+PLANE = Box(-sys.float_info.max, -sys.float_info.max, sys.float_info.max, sys.float_info.max)
 
 
-def walk_grid(segments: DataFrame, window: Box = WORLD) -> DataFrame:
+def walk_grid(segments: DataFrame, window: Box = PLANE) -> DataFrame:
     """List the cells through which each segment passes.
 
     ``segments`` has the ends ``x1, y1, x2, y2`` and a grid ``level``; other columns are kept. The
@@ -40,10 +42,12 @@ def walk_grid(segments: DataFrame, window: Box = WORLD) -> DataFrame:
     west, south, east, north = (f"{side!r}D" for side in window)
 
     def row(latitude: str) -> str:
-        return f"floor({clamp(latitude, south, north)} / _height) + _half"
+        shown = clamp(clamp(latitude, south, north), f"-{grid.Y_REACH}D - _height", f"{grid.Y_REACH}D")
+        return f"floor({shown} / _height) + _half"
 
     def column(longitude: str) -> str:
-        return f"floor({clamp(longitude, f'{west} - _width', f'{east} + _width')} / _width) + _half"
+        near = clamp(longitude, f"{west} - _width", f"{east} + _width")
+        return f"floor({clamp(near, f'-{grid.X_REACH}D - _width', f'{grid.X_REACH}D')} / _width) + _half"
 
     upward = segments.where(f"greatest(y1, y2) >= {south} AND least(y1, y2) <= {north}").selectExpr(
         *kept,
@@ -61,8 +65,8 @@ def walk_grid(segments: DataFrame, window: Box = WORLD) -> DataFrame:
         *ENDS,
         "slope",
         "y",
-        "greatest(y1, y * _height - 90D) AS y_in",
-        "least(y2, (y + 1L) * _height - 90D) AS y_out",
+        f"greatest(y1, {grid.opened('y * _height - 90D', grid.Y_REACH)}) AS y_in",
+        f"least(y2, {grid.opened('(y + 1L) * _height - 90D', grid.Y_REACH)}) AS y_out",
         "x1 + (y_in - y1) * slope AS x_in",
         "IF(y_out = y2, x2, x1 + (y_out - y1) * slope) AS x_out",
         f"{column('x_in')} AS first_x",

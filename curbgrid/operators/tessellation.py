@@ -28,13 +28,13 @@ MAX_POSITIONS_PER_CELL_ACROSS = 1024
 SLICES_PER_TIER = 32
 
 
-def fitted_level(level: int, shape: str = "shape") -> str:
+def fitted_level(level: grid.Level, shape: str = "shape") -> str:
     """SQL for ``level``, made coarser for a very wide shape and finer for a very intricate one.
 
-    This bounds both the cells that a single shape can fill and the edges that meet in a cell.
+    This bounds the cells that a single shape can fill, and its mean number of edges per cell.
     """
-    across = f"""greatest((box.max_x - box.min_x) / {grid.cell_width(level)},
-                          (box.max_y - box.min_y) / {grid.cell_height(level)}, 1e-9D)"""
+    across = f"""least(greatest((box.max_x - box.min_x) / {grid.cell_width(level)},
+                                (box.max_y - box.min_y) / {grid.cell_height(level)}, 1e-9D), 1e12D)"""
     needed = f"size({shapes.positions(shape)}) DIV {MAX_POSITIONS_PER_CELL_ACROSS}"
     steps = f"""greatest(least(floor(log2({MAX_CELLS_ACROSS}D / {across}) / {LEVEL_STEP}D), 0L),
                          ceil(log2(({needed}) / {across}) / {LEVEL_STEP}D))"""
@@ -46,13 +46,12 @@ def tessellate(layer: DataFrame, level: grid.Level) -> DataFrame:
     """The pieces that make up each shape, none of them reaching beyond its cell.
 
     The layer's columns beside ``shape`` are kept. Added columns: ``level``, the cell's ``x`` and
-    ``y``, and ``piece``. A shape's pieces do not overlap. Ground outside the world's longitudes and
-    latitudes is left out.
+    ``y``, and ``piece``. A shape's pieces do not overlap, and cover it wherever in the plane it lies.
     """
     by_cell = _gaps(layer, level).where("inside").selectExpr(
         "*", "explode(sequence(first_x, last_x)) AS x"
     )
-    piece = _piece(grid.west_side("x", "level"), grid.west_side("x + 1L", "level"))
+    piece = _piece(grid.west_limit("x", "level"), grid.west_limit("x + 1L", "level"))
     return by_cell.selectExpr(*_keys(layer), "level", "x", "y", f"{piece} AS piece")
 
 
@@ -60,12 +59,13 @@ def covered_runs(layer: DataFrame, level: grid.Level) -> DataFrame:
     """The cells with which each shape shares area, as runs from ``first_x`` to ``last_x``.
 
     ``is_core`` is true where the shape covers the cells wholly. Any other run is a single cell,
-    with the ``pieces`` of the shape in it.
+    with the ``pieces`` of the shape in it. The grid's unbounded rim is not listed.
     """
     run = [*_keys(layer), "level", "y", "first_x", "last_x"]
     piece = _piece(grid.west_side("first_x", "level"), grid.west_side("last_x + 1L", "level"))
     return (
         _gaps(layer, level)
+        .where(f"NOT {grid.is_rim('first_x', 'y', 'level')}")
         .selectExpr(*run, "inside", f"{piece} AS piece")
         .where(f"{pieces.mean_width('piece')} > {shapes.ROUNDING}D")
         .groupBy(*run)
@@ -112,13 +112,10 @@ def _gaps(layer: DataFrame, level: grid.Level) -> DataFrame:
     )
     cells = _touched_cells(walk_grid(edges), strip)
     slices = _untangle(_slices(_tiers(cells, strip), strip), strip)
-    last = f"{grid.cells_per_side('level')} - 1L"
-    return slices.selectExpr(
-        "*", f"explode(IF(last_x >= 0 AND first_x <= {last}, sequence(0, size(walls)), NULL)) AS gap"
-    ).selectExpr(
+    return slices.selectExpr("*", "explode(sequence(0, size(walls))) AS gap").selectExpr(
         *strip,
-        "greatest(first_x, 0L) AS first_x",
-        f"least(last_x, {last}) AS last_x",
+        "first_x",
+        "last_x",
         "bottom",
         "top",
         "(walls_passed + gap) % 2 = 1 AS inside",
@@ -150,8 +147,8 @@ def _touched_cells(steps: DataFrame, strip: list[str]) -> DataFrame:
         return f"""CASE clipped_{end} WHEN x_{end} THEN y_{end}
             WHEN x_{other_end} THEN y_{other_end} ELSE least({between}, y_out) END"""
 
-    west, east = grid.west_side("x", "level"), grid.west_side("x + 1L", "level")
-    clipped = steps.where("y_in < 90D").selectExpr(
+    west, east = grid.west_limit("x", "level"), grid.west_limit("x + 1L", "level")
+    clipped = steps.selectExpr(
         "*",
         f"{clamp('x_in', west, east)} AS clipped_in",
         f"{clamp('x_out', west, east)} AS clipped_out",
@@ -184,7 +181,7 @@ def _touched_cells(steps: DataFrame, strip: list[str]) -> DataFrame:
 
 def _tiers(cells: DataFrame, strip: list[str]) -> DataFrame:
     """Split each cell's sorted ``cuts`` into tiers, each with the ``walls`` that reach into it."""
-    sides = f"array({grid.south_side('y', 'level')}, {grid.south_side('y + 1L', 'level')})"
+    sides = f"array({grid.south_limit('y', 'level')}, {grid.south_limit('y + 1L', 'level')})"
     cuts = f"sort_array(array_distinct(concat({sides}, walls.low, walls.high, gates)))"
     tier_top = f"cuts[least(tier + {SLICES_PER_TIER}, size(cuts) - 1)]"
     tiers = f"""transform(sequence(0, size(cuts) - 2, {SLICES_PER_TIER}), tier -> struct(
@@ -209,7 +206,7 @@ def _slices(tiers: DataFrame, strip: list[str]) -> DataFrame:
         {spanning} AS walls))"""
     inner_run = f"""array_repeat(struct(
         x + 1L AS first_x, next_x - 1L AS last_x,
-        {grid.south_side("y", "level")} AS bottom, {grid.south_side("y + 1L", "level")} AS top,
+        {grid.south_limit("y", "level")} AS bottom, {grid.south_limit("y + 1L", "level")} AS top,
         1L AS walls_passed, array() AS walls),
         IF(tier = 0 AND rises_so_far % 2 = 1 AND next_x > x + 1L, 1, 0))"""
     return tiers.selectExpr(*strip, f"inline(concat({own_slices}, {inner_run}))")

@@ -114,3 +114,32 @@ def test_segments_meet_the_shapes_they_pass_over(spark, points, either_join):
             if holds_end or crosses:
                 expected.append((line, number, holds_end))
     assert_same_rows(PolygonIndex.build(geometry.layer_of(spark, simple)).join_segments(segments), expected)
+
+
+def test_slanted_shapes_far_beyond_the_world_hold_their_points(spark):
+    draw = random.Random(9)
+    places = [(draw.uniform(-2e3, 2e3), draw.uniform(-1e3, 1e3)) for _ in range(2018)]
+    shapes = [[[ring(*places[first : first + 6])]] for first in (0, 6, 12)]
+    spots = [(n, *place) for n, place in enumerate(places[18:])]
+    index = PolygonIndex.build(geometry.layer_of(spark, shapes), 2)
+    found = index.join(frame(spark, spots, POINTS), "x", "y")
+    inside = [(n, k) for n, x, y in spots for k, shape in enumerate(shapes) if geometry.contains(shape, x, y)]
+    assert_same_rows(found.select("point", "id"), inside)
+
+
+def test_a_semi_join_on_several_levels_scans_the_points_once(spark, index):
+    points = spark.range(10).selectExpr("double(id) AS x", "double(id) AS y")
+    assert len(index.levels) > 1
+    assert plan_of(index.join(points, "x", "y", "left_semi")).count(") Range") == 1
+
+
+def test_a_point_in_a_crowded_cell_meets_few_pieces(spark, either_join):
+    draw = random.Random(4)
+    coast = [(0.001 + draw.uniform(0, 0.002), 0.0001 + n * 1e-6) for n in range(2000)]
+    shape = [[ring(*coast, (-0.1, 0.1), (-0.1, -0.1))]]
+    index = PolygonIndex.build(geometry.layer_of(spark, [shape]))
+    assert index.pieces().groupBy("cell").count().groupBy().max("count").first()[0] >= 2000
+    assert index.keyed_for_points().rows.groupBy("_cell").count().groupBy().max("count").first()[0] < 20
+    spots = [(n, draw.uniform(-0.001, 0.004), draw.uniform(-0.001, 0.003)) for n in range(300)]
+    found = index.join(frame(spark, spots, POINTS), "x", "y").select("point")
+    assert_same_rows(found, [(n,) for n, x, y in spots if geometry.contains(shape, x, y)])

@@ -34,6 +34,17 @@ WEST, EAST, NORTH, NOWHERE = (-73.775, 40.755), (-73.745, 40.755), (-73.776, 40.
 # The clocks of many countries skip the hour after this moment.
 SPRING_NIGHT = datetime.datetime(2024, 3, 10, 2)
 
+# Boxes across and beyond both ends of the longitudes and both poles, and in some other unit altogether.
+STRAY_BOXES = [
+    (179.99, -0.02, 180.1, 0.02),
+    (-180.05, 10.0, -179.99, 10.02),
+    (201.0, 40.0, 201.001, 40.001),
+    (20.0, 89.99, 20.02, 90.03),
+    (-180.01, -90.01, -179.99, -89.99),
+    (719.99, -360.01, 720.02, -359.99),
+    (-5e5, 4e3, -4e5, 4e3 + 1),
+]
+
 _ODD_POINTS = [
     (None, None),
     (None, 40.76),
@@ -260,6 +271,22 @@ def tables() -> dict[str, pa.Table]:
     }
 
 
+def tables_with_strays() -> dict[str, pa.Table]:
+    """The tables with, for each stray box, a zone, two equal parcels and a trip. Their ids start at 1000."""
+    added = {"taxi_zones": [], "land_parcels": [], "taxi_trips": []}
+    for number, (west, south, east, north) in enumerate(STRAY_BOXES):
+        rings, first_id = [box(west, south, east, north)], 1000 + 2 * number
+        geometry = {"type": "Polygon", "coordinates": json.dumps(rings)}
+        added["taxi_zones"].append({"objectid": first_id, "geometry": geometry})
+        added["land_parcels"] += [{"parcel_id": first_id + n, "geometry": to_wkt([rings])} for n in (0, 1)]
+        corners = (west + 2e-4, south + 2e-4), (east - 2e-4, north - 2e-4)
+        added["taxi_trips"].append(trip(first_id, *((round(x, 6), round(y, 6)) for x, y in corners)))
+    return {
+        name: pa.concat_tables([table, pa.Table.from_pylist(added.get(name, []), table.schema)])
+        for name, table in tables().items()
+    }
+
+
 def write(folder: Path, contents: dict[str, pa.Table]) -> str:
     """Store tables the way the queries expect them, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
