@@ -37,8 +37,9 @@ def score_trips(trips: DataFrame, zones: ZoneMap, threshold: float = ANOMALY_SCO
     anomalies from hiding themselves. ``score`` is the largest of the three by size, and ``reason``
     names that measure if it reaches ``threshold``.
     """
+    zoned = with_single_zones(trips, zones).dropna(subset=list(ZONE_PAIR))
     rows = checkpoint(
-        with_single_zones(trips, zones).selectExpr(
+        zoned.selectExpr(
             "trip_id",
             *ZONE_PAIR,
             f"coalesce(floor(ln({STRAIGHT_METRES} + 100D) * 5D), 0L) AS length_band",
@@ -47,7 +48,7 @@ def score_trips(trips: DataFrame, zones: ZoneMap, threshold: float = ANOMALY_SCO
                 for name, (value, unit) in MEASURES.items()
             ),
         )
-    ).dropna(subset=list(ZONE_PAIR))
+    )
 
     by_length = _quartiles(rows, "length_band").join(rows, ["length_band"])
     rows = by_length.selectExpr(

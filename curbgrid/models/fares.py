@@ -33,13 +33,15 @@ def fit_tariffs(trips: DataFrame, zones: ZoneMap, min_trips: int = MIN_TRIPS) ->
         .groupBy("objectid")
         .agg(
             F.count("*").alias("trips"),
+            # Merging partial sums leaves a constant with a tiny variance, so that can't tell.
+            F.expr("min(miles) < max(miles) AND min(minutes) < max(minutes) AS both_vary"),
             *(F.avg(name).alias(name) for name in variables),
             *(F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in combinations_with_replacement(variables, 2)),
         )
     )
     determinant = "(miles_miles * minutes_minutes - miles_minutes * miles_minutes)"
     return (
-        moments.where(f"trips >= {min_trips}")
+        moments.where(f"trips >= {min_trips} AND both_vary")
         .where(f"{determinant} > {COLLINEAR}D * miles_miles * minutes_minutes")
         .selectExpr(
             "*",

@@ -5,7 +5,6 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbgrid.analytics.demand import Period
 from curbgrid.functions import clock
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.runtime import checkpoint
@@ -13,27 +12,24 @@ from curbgrid.sources.tables import TRIPS
 from curbgrid.trips import PICKUP
 
 FORECAST_WEEK = datetime.date(2024, 3, 4)
-HISTORY_WEEKS = 8
+# A day with under this share of a typical day's pickups is a stray date, not a day of service.
+STRAY_DAY_SHARE = 0.1
 # A zone's departure from the city's rhythm is believed by half once this many pickups bear on it:
 # first for an hour of working days or of weekends, then for that hour of one weekday.
 PRIOR_PICKUPS_PER_DAY_TYPE = 15
 PRIOR_PICKUPS_PER_WEEKDAY = 150
 
 
-def forecast_week(
-    trips: DataFrame, zones: ZoneMap, first_day: datetime.date, history_weeks: int = HISTORY_WEEKS
-) -> DataFrame:
+def forecast_week(trips: DataFrame, zones: ZoneMap, first_day: datetime.date) -> DataFrame:
     """Every zone's ``forecast`` and ``actual`` pickups for the 168 hours from ``first_day``.
 
     The forecast starts from the city's weekly rhythm scaled to the zone's size, and moves toward the
-    zone's own rhythm as far as its history supports that. It uses only the weeks before.
+    zone's own rhythm as far as its history supports that. It learns from all earlier trips.
     """
-    week = datetime.timedelta(weeks=1)
-    span = Period(first_day - history_weeks * week, first_day + week - datetime.timedelta(days=1))
     start = f"TIMESTAMP_NTZ '{first_day}'"
     hour = f"{clock.period('pickup_datetime', clock.HOUR)} - {clock.period(start, clock.HOUR)}"
     hourly = checkpoint(
-        zones.match(trips.where(span.holds("pickup_datetime")), PICKUP)
+        zones.match(trips.where(f"pickup_datetime < {start} + INTERVAL '7' DAY"), PICKUP)
         .groupBy("objectid", F.expr(hour).alias("hour"))
         .count()
     )
@@ -76,14 +72,16 @@ def forecast_week(
 def _city_rhythm(history: DataFrame) -> tuple[str, str]:
     """Two SQL arrays over the week's hours: their share of all pickups, and how often they were seen.
 
-    Collects one row per hour of the history.
+    The typical day is that of the average pickup, so any number of stray dates leaves it as it is.
     """
-    by_hour = dict(history.groupBy("hour").sum("count").collect())
-    total, days = sum(by_hour.values()), {hour // 24 for hour in by_hour}
-    shares = [0.0] * clock.HOURS_PER_WEEK
-    for hour, pickups in sorted(by_hour.items()):
-        shares[hour % clock.HOURS_PER_WEEK] += pickups / total
-    weeks = [sum(day % 7 == slot // 24 for day in days) or 1 for slot in range(clock.HOURS_PER_WEEK)]
+    by_slot = dict(history.groupBy(F.pmod("hour", F.lit(clock.HOURS_PER_WEEK))).sum("count").collect())
+    daily = history.groupBy(F.expr("floor(hour / 24) AS day")).agg(F.expr("double(sum(count)) AS pickups"))
+    typical = daily.selectExpr("sum(pickups * pickups) / sum(pickups)").scalar()
+    served = daily.where(F.col("pickups") >= STRAY_DAY_SHARE * typical)
+    by_weekday = dict(served.groupBy(F.expr("pmod(day, 7)")).count().collect())
+    total, slots = sum(by_slot.values()) or 1, range(clock.HOURS_PER_WEEK)
+    shares = [by_slot.get(slot, 0) / total for slot in slots]
+    weeks = [by_weekday.get(slot // 24, 1) for slot in slots]
     return tuple(f"array({', '.join(f'{value!r}D' for value in values)})" for values in (shares, weeks))
 
 

@@ -20,4 +20,4 @@ SELECT objectid, count(*) AS trips, base_fare, per_mile, per_minute,
 FROM fitted
 WHERE isfinite(per_mile + per_minute)
 GROUP BY ALL
-HAVING count(*) >= 30
+HAVING count(*) >= 30 AND min(miles) < max(miles) AND min(minutes) < max(minutes)

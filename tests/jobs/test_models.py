@@ -93,6 +93,22 @@ def test_the_forecast_ignores_its_own_week(town_trips, town_zones):
     assert_same_rows(with_week.drop("actual"), without.drop("actual"))
 
 
+def test_the_forecast_learns_from_old_trips_and_is_not_diluted_by_stray_dates(spark, town_zones):
+    mondays = [datetime.datetime(2023, 5, 1, 8) + datetime.timedelta(weeks=n) for n in range(3)]
+    strays = [datetime.datetime(1990, 1, 1, 8) + datetime.timedelta(weeks=n) for n in range(6)]
+    trips = trips_frame(spark, [trip(1, EAST, at=at) for at in mondays * 100 + strays])
+    week = forecast.forecast_week(trips, town_zones, forecast.FORECAST_WEEK)
+    (busy,) = week.where("forecast > 0").collect()
+    assert (busy.objectid, busy.hour_start) == (3, datetime.datetime(2024, 3, 4, 8))
+    assert busy.forecast == pytest.approx(100, rel=0.05)
+
+
+def test_a_constant_distance_has_no_tariff_however_it_is_partitioned(spark, town_zones):
+    rides = [trip(n, EAST, seconds=120 + 17 * n, trip_distance=0.8, fare_amount=5 + n % 9) for n in range(44)]
+    for partitions in (3, 4, 7):
+        assert fares.fit_tariffs(trips_frame(spark, rides).repartition(partitions), town_zones).isEmpty()
+
+
 def test_a_tariff_is_recovered_only_where_it_is_unique(spark, town_zones):
     def ride(pickup, miles, minutes):
         fare = 2.5 + 2 * miles + 0.4 * minutes
