@@ -35,6 +35,10 @@ BASELINE_WEEKS = 4
 ANOMALY_SCORE = 3.0
 # A zone has recovered once it is back at this share of its usual pickups.
 RECOVERED_SHARE = 0.9
+# Days with under this share of the busiest day's pickups are silent. Over a week of them is taken as
+# a break in the record and not as a disruption.
+SILENT_DAY_SHARE = 0.001
+MAX_SILENT_DAYS = 7
 LONG_GAP_SECONDS = 3600
 
 
@@ -130,12 +134,18 @@ def demand_anomalies(trips: DataFrame, zones: ZoneMap, period: Period) -> DataFr
     ``drop`` or ``usual``.
     """
     with_baseline = period._replace(first=period.first - datetime.timedelta(weeks=BASELINE_WEEKS))
-    by_date = (
-        zones.match(trips.where(with_baseline.holds("pickup_datetime")), PICKUP)
-        .groupBy("objectid", F.expr("date(pickup_datetime)").alias("day"))
-        .count()
-        .groupBy("objectid")
-        .agg(F.expr("map_from_entries(collect_list(struct(day, count))) AS by_date"))
+    daily = _daily_pickups(trips.where(with_baseline.holds("pickup_datetime")), zones)
+    return _against_baseline(daily, zones, period)
+
+
+def _daily_pickups(trips: DataFrame, zones: ZoneMap) -> DataFrame:
+    dated = zones.match(trips.where("pickup_datetime IS NOT NULL"), PICKUP)
+    return dated.groupBy("objectid", F.expr("date(pickup_datetime)").alias("day")).count()
+
+
+def _against_baseline(daily: DataFrame, zones: ZoneMap, period: Period) -> DataFrame:
+    by_date = daily.groupBy("objectid").agg(
+        F.expr("map_from_entries(collect_list(struct(day, count))) AS by_date")
     )
     pickups, *earlier = (
         f"coalesce(by_date[date_sub(pickup_date, {7 * weeks})], 0L)"
@@ -157,20 +167,21 @@ def demand_anomalies(trips: DataFrame, zones: ZoneMap, period: Period) -> DataFr
     )
 
 
-def recovery(
-    trips: DataFrame, zones: ZoneMap, period: Period, recovered_share: float = RECOVERED_SHARE
-) -> DataFrame:
+def recovery(trips: DataFrame, zones: ZoneMap, recovered_share: float = RECOVERED_SHARE) -> DataFrame:
     """Each zone's ``pickups`` and ``expected`` pickups on the day of the city's greatest shortfall.
 
-    ``days_to_recover`` is 0 for a zone that held up, and null for one still down when the period ends.
+    Every day that follows four weeks of unbroken record is considered; without one there are no rows.
+    ``days_to_recover`` is 0 for a zone that held up, and null for one still down when the record ends.
     """
-    daily = checkpoint(demand_anomalies(trips, zones, period))
-    citywide = daily.groupBy("pickup_date").agg(F.expr("sum(pickups - expected) AS excess"))
-    worst_date = citywide.selectExpr("min(struct(excess, pickup_date)).pickup_date").scalar()
+    daily = checkpoint(_daily_pickups(trips, zones))
+    aftermath = _from_worst_day(daily.groupBy("day").agg(F.sum("count").alias("pickups")))
+    if aftermath is None:
+        columns = "objectid bigint, worst_date date, pickups bigint, expected double, days_to_recover int"
+        return trips.sparkSession.createDataFrame([], columns)
     recovered = f"pickups >= {recovered_share!r}D * expected"
     return (
-        daily.withColumn("worst_date", worst_date)
-        .where("pickup_date >= worst_date")
+        _against_baseline(daily, zones, aftermath)
+        .withColumn("worst_date", F.expr(f"DATE '{aftermath.first}'"))
         .groupBy("objectid", "worst_date")
         .agg(
             F.min_by("pickups", "pickup_date").alias("pickups"),
@@ -180,6 +191,27 @@ def recovery(
     )
 
 
+def _from_worst_day(citywide: DataFrame) -> Period | None:
+    """The days from the greatest shortfall to the next break in the record, given one row per day."""
+    judged = (
+        citywide.selectExpr("*", "max(pickups) OVER () AS busiest")
+        .where(f"pickups >= {SILENT_DAY_SHARE}D * busiest")
+        .selectExpr("day", "datediff(day, lag(day) OVER (ORDER BY day)) - 1 AS silence")
+        .selectExpr("day", f"count_if(silence > {MAX_SILENT_DAYS}) OVER (ORDER BY day) AS spell")
+        .groupBy("spell")
+        .agg(F.date_add(F.min("day"), 7 * BASELINE_WEEKS).alias("first"), F.max("day").alias("last"))
+        .where("first <= last")
+        .selectExpr("explode(sequence(first, last)) AS day", "last")
+    )
+    effects = citywide.selectExpr("*", f"explode(sequence(0, {BASELINE_WEEKS})) AS weeks").selectExpr(
+        "date_add(day, 7 * weeks) AS day", f"IF(weeks = 0, {BASELINE_WEEKS}, -1) * pickups AS excess"
+    )
+    excess = F.expr("coalesce(sum(excess), 0L) AS excess")
+    by_day = judged.join(effects, "day", "left").groupBy("day", "last").agg(excess)
+    worst = by_day.orderBy("excess", "day").first()
+    return worst and Period(worst.day, worst.last)
+
+
 def service_gaps(
     trips: DataFrame, zones: ZoneMap, period: Period, long_gap_seconds: int = LONG_GAP_SECONDS
 ) -> DataFrame:
@@ -255,7 +287,7 @@ def zone_demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_disruption_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hard the city's worst day hit each zone and how soon it came back, for disaster planning."""
-    return recovery(TRIPS.read(spark, data_dir), ZoneMap.read(spark, data_dir), ANOMALY_PERIOD)
+    return recovery(TRIPS.read(spark, data_dir), ZoneMap.read(spark, data_dir))
 
 
 def zone_service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

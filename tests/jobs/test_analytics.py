@@ -1,5 +1,6 @@
 """The reports that SQL can't state: networks, clusters, and estimates within their errors."""
 
+import datetime
 import math
 from collections import Counter
 
@@ -14,6 +15,7 @@ from tests import geometry
 from tests.brute_force import best_single_move, components_of, dbscan, modularity, stationary_scores
 from tests.comparing import assert_same_rows, by_sql
 from tests.frames import frame, plan_of
+from tests.town import EAST, trip, trips_frame
 
 
 @pytest.fixture(params=["town", "city"])
@@ -174,3 +176,11 @@ def test_scans_read_only_the_columns_and_dates_they_need(spark, city):
     plan = plan_of(demand.zone_demand_anomalies(spark, city))
     assert "struct<pickup_datetime:timestamp_ntz,pickup_longitude:double,pickup_latitude:double>" in plan
     assert "GreaterThanOrEqual(pickup_datetime,2024-01-15T00:00)" in plan
+
+
+def test_the_worst_day_is_found_in_any_month_and_a_break_in_the_record_is_none(spark, town_zones):
+    storm = datetime.datetime(2024, 4, 17, 12)
+    pickups = dict.fromkeys([*range(-120, -80), *range(-40, 9), 5000], 10) | {0: 0, 1: 4, 2: 8}
+    rows = [trip(n, EAST, at=storm + datetime.timedelta(day)) for day in pickups for n in range(pickups[day])]
+    found = demand.recovery(trips_frame(spark, rows), town_zones).where("objectid = 3")
+    assert found.collect() == [(3, storm.date(), 0, 10.0, 3)]
