@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from curbgrid.functions import geojson, shapes
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.runtime import checkpoint_with_totals
-from curbgrid.sources import files
 from curbgrid.sources.tables import TRIPS
+from curbgrid.sources.versions import Versions
 from curbgrid.sources.warehouse import Warehouse
 from curbgrid.trips import count_ends
 
 EXPORT = "zone_map"
-FILE_NAME = "zones-%05d.geojsonl"
-FILE_PATTERN = "zones-*.geojsonl"
 BYTES_PER_FILE = 32 * 1024 * 1024
 
 
@@ -33,31 +31,24 @@ def feature_lines(trips: DataFrame, zones: ZoneMap) -> DataFrame:
 
 def export_map(
     trips: DataFrame, zones: ZoneMap, folder: str, bytes_per_file: int = BYTES_PER_FILE
-) -> None:
-    """Write the features to ``folder``, one per line, in place of any earlier export.
+) -> str:
+    """Publish the features, one per line, as the new version of ``folder``, and return where that lies.
 
-    The files have fixed names, so a map can link to them, and as many are written as their size
-    calls for. Files of an earlier, larger export are left empty. Other files are not touched.
+    A version holds exactly one export and replaces the one before it once it is complete, so a map
+    never shows a mixture of two. As many files are written as their size calls for.
     """
-    spark = trips.sparkSession
     lines, found = checkpoint_with_totals(
         feature_lines(trips, zones), size="coalesce(sum(octet_length(feature)), 1)"
     )
-    needed = math.ceil(found["size"] / bytes_per_file)
-    present = len(files.find(spark, folder, FILE_PATTERN))
-    contents = (
-        lines.selectExpr(f"pmod(xxhash64(objectid), {needed}) AS id", r"feature || '\n' AS line")
-        .unionByName(spark.range(max(needed, present), numPartitions=1), allowMissingColumns=True)
-        .groupBy(F.format_string(FILE_NAME, "id").alias("file_name"))
-        .agg(F.expr("array_join(sort_array(collect_list(line)), '') AS body"))
-    )
-    files.write_text_files(contents, folder)
+    dealt = lines.repartition(math.ceil(found["size"] / bytes_per_file), "objectid")
+    features = dealt.sortWithinPartitions("objectid").select("feature")
+    return Versions(trips.sparkSession, folder).write(features, source="text")
 
 
 def read_map(spark: SparkSession, folder: str) -> DataFrame:
-    """An export read back: ``objectid, pickups, dropoffs`` and the ``feature`` line."""
+    """The current export read back: ``objectid, pickups, dropoffs`` and the ``feature`` line."""
     counts = "properties struct<objectid: bigint, pickups: bigint, dropoffs: bigint>"
-    lines = spark.read.text(folder, pathGlobFilter=FILE_PATTERN).toDF("feature")
+    lines = spark.read.text(Versions(spark, folder).latest()).toDF("feature")
     return lines.withColumn("parsed", F.from_json("feature", counts)).select(
         "parsed.properties.*", "feature"
     )

@@ -1,6 +1,7 @@
 """Gold stored by pickup date, so that late trips rebuild only their own dates."""
 
 import datetime
+import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 
 from curbgrid.functions.scalars import finite_or_null
 from curbgrid.layers.zone_map import ZoneMap
+from curbgrid.operators.lookup import Lookup
 from curbgrid.plans import silver
+from curbgrid.runtime import scratch_folder
 from curbgrid.sources.tables import TRIPS
 from curbgrid.sources.warehouse import Warehouse, sql_string
+from curbgrid.trips import DROPOFF, PICKUP
 
 TABLE = "trips_gold_by_date"
 COLUMNS = {
@@ -23,8 +27,11 @@ COLUMNS = {
     "pickup_zone": "string",
     "dropoff_zone": "string",
 }
-# Dates are built in batches of about this many trips: all the work that a stop can cost.
-TRIPS_PER_BUILD = 20_000_000_000
+# Dates are built in batches, and one batch is all the work that a stop can cost. A batch takes no more
+# trips than the setting says, nor more than this share of all; only a single date may be larger.
+BUILD_SETTING = "spark.curbgrid.backfill.tripsPerBuild"
+DEFAULT_TRIPS_PER_BUILD = 100_000_000
+MAX_SHARE_PER_BUILD = 0.4
 
 # A date as ISO text. None stands for the trips without a pickup time, which are a date of their own.
 Day = str | None
@@ -58,19 +65,24 @@ class DailyGold:
         """The stored gold rows, with their ``pickup_date``."""
         return self._spark.table(self._name)
 
-    def backfill(self, trips: DataFrame, trips_per_build: int = TRIPS_PER_BUILD) -> list[Day]:
+    def backfill(self, trips: DataFrame, trips_per_build: int | None = None) -> list[Day]:
         """Build the dates that are unfinished or have had late trips since; return those dates."""
         built = {row.day: row.trips for row in self._finished().collect()}
-        due = {day: n for day, n in _count_by_day(trips).items() if built.get(day) != n}
-        for days in _batches(due, trips_per_build):
-            self._build(trips, days)
+        counts = _count_by_day(trips)
+        due = {day: n for day, n in counts.items() if built.get(day) != n}
+        allowed = int(self._spark.conf.get(BUILD_SETTING, str(DEFAULT_TRIPS_PER_BUILD)))
+        size = trips_per_build or min(allowed, math.ceil(MAX_SHARE_PER_BUILD * sum(counts.values())))
+        batches = list(_batches(due, size))
+        for days, own_trips in zip(batches, _split(trips, batches), strict=True):
+            self._build(own_trips, days)
         return list(due)
 
     def rebuild(self, trips: DataFrame, dates: Iterable[datetime.date | None]) -> None:
         """Build the chosen dates again, whatever their state, and leave the others untouched."""
         days = [date and date.isoformat() for date in dates]
         if days:
-            self._build(trips, dict.fromkeys(days, 0) | _count_by_day(_on_days(trips, days)))
+            chosen = _on_days(trips, days)
+            self._build(chosen, dict.fromkeys(days, 0) | _count_by_day(chosen))
 
     def summary(self) -> DataFrame:
         """Per finished date: its ``trips``, and the ``gold_rows`` and ``total_distance`` stored."""
@@ -91,15 +103,13 @@ class DailyGold:
         )
 
     def _build(self, trips: DataFrame, days: dict[Day, int]) -> None:
-        rows = silver.with_points(self._zones.match_both(_on_days(trips, list(days)), "zone"))
+        rows = silver.with_points(self._zones.match_both(trips, "zone"))
         dated = rows.selectExpr(*COLUMNS, "date(pickup_datetime) AS pickup_date")
         # Rebalancing gathers a small date in one file and splits a large one over many tasks.
         build = self._builds.write(dated.hint("rebalance", "pickup_date"), partition_by=["pickup_date"])
 
-        known = {row.partition for row in self._spark.sql(f"SHOW PARTITIONS {self._name}").collect()}
-        for day in days:
-            if _folder_name(day) in known:
-                self._spark.sql(f"ALTER TABLE {self._name} {_partition(day)} SET {_location(day, build)}")
+        # The table is external, so dropping a partition leaves its files.
+        self._spark.sql(f"ALTER TABLE {self._name} DROP IF EXISTS {', '.join(map(_partition, days))}")
         self._add_partitions(dict.fromkeys(days, build))
 
         entries = [pa.array(days.keys(), pa.string()), list(days.values()), [build] * len(days)]
@@ -137,6 +147,21 @@ def _batches(days: dict[Day, int], size: int) -> Iterator[dict[Day, int]]:
         yield batch
 
 
+def _split(trips: DataFrame, batches: list[dict[Day, int]]) -> list[DataFrame]:
+    """The trips of each batch. For several batches one scan sorts them into folders, instead of one each."""
+    if len(batches) < 2:
+        return [_on_days(trips, list(days)) for days in batches]
+    spark, folder = trips.sparkSession, scratch_folder(trips.sparkSession)
+    numbers = {day: number for number, days in enumerate(batches) for day in days}
+    listed = pa.table({"day": pa.array(numbers.keys(), pa.string()), "batch": list(numbers.values())})
+    needed = [name for name in (*COLUMNS, *PICKUP.point, *DROPOFF.point) if name in trips.columns]
+    dated = _on_days(trips, list(numbers)).selectExpr(*needed, "string(date(pickup_datetime)) AS day")
+    numbered = Lookup.of(spark.createDataFrame(listed)).join(dated, ["day"], nulls_match=True)
+    numbered.drop("day").write.partitionBy("batch").parquet(folder)
+    staged = spark.read.parquet(folder)
+    return [staged.where(F.col("batch") == number) for number in range(len(batches))]
+
+
 def _on_days(trips: DataFrame, days: list[Day]) -> DataFrame:
     """The trips picked up on these dates. The range lets the scan skip the files of other dates."""
     tests = ["pickup_datetime IS NULL"] if None in days else []

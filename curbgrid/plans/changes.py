@@ -22,6 +22,8 @@ GOLD_COLUMNS = (
     "dropoff_zone",
     "change_id",
 )
+# The most merges that a read has to resolve; then they are folded into a new snapshot.
+MERGES_PER_SNAPSHOT = 16
 
 
 class MergedTable:
@@ -30,7 +32,7 @@ class MergedTable:
     Changes are scattered over all trips, so rewriting the files they touch would rewrite the whole
     table. Instead each merge stores only the new rows of the changed trips, and reading prefers those
     to the snapshot. It also stores a *marker* row per changed trip, which remembers the change even
-    if the trip now has no rows. ``compact`` folds the merges into a new snapshot.
+    if the trip now has no rows. Every ``MERGES_PER_SNAPSHOT`` merges are folded into a new snapshot.
 
     ``derive`` takes trips with a ``change_id`` and must keep that and ``trip_id``.
     """
@@ -57,6 +59,8 @@ class MergedTable:
         number = number or max(finished, default=0) + 1
         if number in finished:
             return
+        if len(self._folders()) > MERGES_PER_SNAPSHOT:
+            self.compact()
         latest = changes.groupBy("trip_id").agg(F.max_by(F.struct("*"), "change_id").alias("change"))
         applied = self._stored().where("is_marker").selectExpr("trip_id AS id", "change_id AS applied")
         outdated = F.expr("trip_id = id AND change_id <= applied")
@@ -81,10 +85,15 @@ class MergedTable:
         return _without_markers(replaced), _without_markers(merged)
 
     def compact(self) -> None:
-        """Fold all merges into a new snapshot, so that reading needs no join."""
+        """Fold all merges into a new snapshot, so that reading needs no join.
+
+        Markers and trips are each stored in order of their ids, so a merge skips most of the files.
+        """
         number = max(self._merges.finished(), default=0)
         if number not in self._snapshots.finished():
-            self._snapshots.write(self._current(), number)
+            stored = self._current()
+            # The hash shares out the rows of a very common id.
+            self._snapshots.write(stored.orderBy("is_marker", "trip_id", F.xxhash64(*stored.columns)), number)
 
     def _rows(self, trips: DataFrame) -> DataFrame:
         return self._derive(trips).withColumn("is_marker", F.lit(False))

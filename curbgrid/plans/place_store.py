@@ -41,9 +41,11 @@ def arrange_by_place(trips: DataFrame, level: int = ORDER_LEVEL) -> DataFrame:
     )
 
 
-def store_by_place(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
-    """Replace the table of all trips arranged by place."""
-    return warehouse.replace(TABLE, arrange_by_place(trips))
+def store_by_place(warehouse: Warehouse, trips: DataFrame, refresh: bool = False) -> DataFrame:
+    """The table of all trips arranged by place. It is written if absent, or anew on ``refresh``."""
+    if refresh:
+        return warehouse.replace(TABLE, arrange_by_place(trips))
+    return warehouse.create_if_absent(TABLE, lambda: arrange_by_place(trips))
 
 
 def picked_up_in(stored: DataFrame, window: Box) -> DataFrame:
@@ -52,9 +54,11 @@ def picked_up_in(stored: DataFrame, window: Box) -> DataFrame:
     return stored.where(x.between(window.west, window.east) & y.between(window.south, window.north))
 
 
-def trips_window_lookup(spark: SparkSession, data_dir: str, window: Box = DOWNTOWN) -> DataFrame:
+def trips_window_lookup(
+    spark: SparkSession, data_dir: str, window: Box = DOWNTOWN, refresh: bool = False
+) -> DataFrame:
     """The trips picked up in a map window, fetched from a store of all trips arranged by place."""
-    stored = store_by_place(Warehouse.of_session(spark), TRIPS.read(spark, data_dir))
+    stored = store_by_place(Warehouse.of_session(spark), TRIPS.read(spark, data_dir), refresh)
     return picked_up_in(stored, window).select(
         "trip_id", "pickup_datetime", *PICKUP.point, "trip_distance", "total_amount"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 
 def session_builder(app_name: str = "curbgrid") -> SparkSession.Builder:
@@ -18,13 +19,16 @@ def session_builder(app_name: str = "curbgrid") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
     )
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have new streams keep their state in RocksDB instead of on the heap, unless a store is chosen."""
+    if spark.conf.get(STATE_STORE_SETTING, None) is None:
+        provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        spark.conf.set(STATE_STORE_SETTING, provider)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -39,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="curbgrid-")
     if in_use is None:
         context.setCheckpointDir(folder)
-    return folder
+    return spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbgrid.sources import files
 
+MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -36,12 +38,19 @@ class Versions:
         """The number after the highest finished one."""
         return max(self.finished(), default=-1) + 1
 
+    def new_folder(self, number: int | None = None) -> str:
+        """An unused folder for an attempt at ``number``, by default the next one."""
+        number = self.next_number() if number is None else number
+        return f"{self.root}/v{number:010d}-{uuid.uuid4().hex[:12]}"
+
     def write(
-        self, frame: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
+        self,
+        frame: DataFrame,
+        number: int | None = None,
+        partition_by: Sequence[str] = (),
+        source: str = "parquet",
     ) -> str:
         """Store ``frame`` under ``number``, by default the next one, and return its folder."""
-        number = self.next_number() if number is None else number
-        folder = f"{self.root}/v{number:010d}-{uuid.uuid4().hex[:12]}"
-        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(folder)
+        folder = self.new_folder(number)
+        frame.write.option(MARKER_OPTION, "true").partitionBy(*partition_by).format(source).save(folder)
         return folder

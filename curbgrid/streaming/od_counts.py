@@ -46,7 +46,7 @@ class OdCounts:
         return self._counts.read()
 
     def compact(self) -> None:
-        """Fold the changes applied so far into the stored trips, which keeps later batches quick."""
+        """Fold the changes applied so far into the stored trips now, ahead of the regular turn."""
         self._trips.compact()
 
     def _apply(self, changes: DataFrame, batch: int) -> None:

@@ -3,15 +3,18 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.plans import silver
+from curbgrid.runtime import keep_state_on_disk
 from curbgrid.sources.tables import TRIP_COLUMNS, TRIPS
 from curbgrid.sources.warehouse import Warehouse
 from curbgrid.streaming.sinks import catch_up, resumable
+from curbgrid.trips import DROPOFF, PICKUP
 
 GOLD_JOB = "trips_gold_stream"
 SILVER_JOB = "trips_silver_stream"
@@ -26,6 +29,8 @@ GOLD_COLUMNS = (
 )
 SILVER_COLUMNS = ("trip_id", *silver.TRIP_COLUMNS)
 
+_RECORD_KEY = ["trip_id", "hash_1", "hash_2"]
+
 
 @dataclass(frozen=True)
 class GoldStream:
@@ -49,7 +54,7 @@ class SilverStream:
     """Builds silver from arriving trips, dropping records that are equal in every column.
 
     A copy may come any time later, so every record is remembered, but only by its ``trip_id`` and 128
-    bits of hash. At scale use the RocksDB state store, as ``curbgrid.runtime.session_builder`` does.
+    bits of hash. That state is kept in RocksDB unless the session has chosen another store.
     """
 
     spark: SparkSession
@@ -57,13 +62,14 @@ class SilverStream:
 
     def writer(self, trips: DataFrame) -> DataStreamWriter:
         """Append the arriving trips that have not been seen before."""
+        keep_state_on_disk(trips.sparkSession)
         # The hash skips nulls, so it is told where they are.
         content = ", ".join(f"{name}, {name} IS NULL" for name in TRIP_COLUMNS)
-        unseen = (
-            trips.mapInArrow(_one_of_each, trips.schema)
-            .selectExpr("*", f"xxhash64(1, {content}) AS hash_1", f"xxhash64(2, {content}) AS hash_2")
-            .dropDuplicates(["trip_id", "hash_1", "hash_2"])
+        hashed = trips.selectExpr(
+            *(name for name in (*SILVER_COLUMNS, *PICKUP.point, *DROPOFF.point) if name in TRIP_COLUMNS),
+            *(f"xxhash64({seed}, {content}) AS hash_{seed}" for seed in (1, 2)),
         )
+        unseen = hashed.mapInArrow(_one_of_each, hashed.schema).dropDuplicates(_RECORD_KEY)
         return _appending(silver.with_points(unseen).select(*SILVER_COLUMNS), self.folder)
 
     def read(self) -> DataFrame:
@@ -77,7 +83,9 @@ def _one_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     On a stream ``dropDuplicates`` has no partial step, and would send a flood of copies to one task.
     """
     for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+        keys = pa.table(batch.select(_RECORD_KEY)).append_column("row", [np.arange(len(batch))])
+        first = keys.group_by(_RECORD_KEY, use_threads=False).aggregate([("row", "min")])
+        yield batch.take(first["row_min"].combine_chunks())
 
 
 def _appending(rows: DataFrame, folder: str) -> DataStreamWriter:

@@ -58,6 +58,7 @@ def test_copies_are_recognised_across_restarts(spark, town, tmp_path):
     for stream in arrivals(spark, TRIPS, town, tmp_path):
         catch_up(job.writer(stream))
     assert_same_rows(job.read(), by_sql("stream_silver_dedup", town))
+    assert "RocksDB" in (tmp_path / "job" / "progress" / "offsets" / "0").read_text()
 
 
 @pytest.mark.parametrize(

@@ -143,10 +143,9 @@ def test_a_map_window_can_skip_most_files(spark, city, warehouse, setting):
 
 
 def test_the_map_export_round_trips_and_replaces_itself(spark, town, town_trips, town_zones, tmp_path):
-    (tmp_path / "legend.txt").write_text("kept")
-    map_export.export_map(town_trips.limit(1), town_zones, str(tmp_path), bytes_per_file=500)
-    assert len(list(tmp_path.glob(map_export.FILE_PATTERN))) > 1
-    map_export.export_map(town_trips, town_zones, str(tmp_path))
+    first = map_export.export_map(town_trips.limit(1), town_zones, str(tmp_path), bytes_per_file=500)
+    second = map_export.export_map(town_trips, town_zones, str(tmp_path))
+    assert len(list(Path(first).glob("part-*"))) > 1 == len(list(Path(second).glob("[!._]*")))
 
     sources = {row.objectid: row.geometry for row in town_zones.features.collect()}
     counts = {row["objectid"]: row for row in by_sql("trips_per_zone", town).to_pylist()}
@@ -157,4 +156,31 @@ def test_the_map_export_round_trips_and_replaces_itself(spark, town, town_trips,
         shape = {"type": sources[objectid].type, "coordinates": json.loads(sources[objectid].coordinates)}
         assert json.loads(line) == {"type": "Feature", "properties": properties, "geometry": shape}
         assert (pickups, dropoffs) == (properties["pickups"], properties["dropoffs"])
-    assert (tmp_path / "legend.txt").read_text() == "kept"
+
+
+def test_many_merges_read_a_bounded_number_of_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "MERGES_PER_SNAPSHOT", 2)
+    table = changes.MergedTable(spark, str(tmp_path), lambda trips: trips.select("trip_id", "change_id"))
+    table.create_if_absent(trips_frame(spark, [trip(0), trip(9)]))
+    for number in range(1, 6):
+        table.merge(changes_frame(spark, [change(number, "update", trip(number % 3))]))
+    assert len({Path(path).parent for path in table.read().inputFiles()}) <= 3
+    assert_same_rows(table.read(), [(0, 3), (1, 4), (2, 5), (9, None)])
+    assert [rows.collect() for rows in table.effect_of(5)] == [[(2, 2)], [(2, 5)]]
+
+
+def test_a_backfill_stopped_at_default_settings_keeps_its_finished_dates(
+    spark, town_zones, warehouse, monkeypatch
+):
+    trips = trips_frame(spark, [trip(day, at=datetime.datetime(2024, 1, day)) for day in range(1, 6)])
+    write = Versions.write
+
+    def stop_at_second_build(versions, *arguments, **options):
+        if versions.finished():
+            raise InterruptedError
+        return write(versions, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Versions, "write", stop_at_second_build)
+        backfill.DailyGold(warehouse, town_zones).backfill(trips)
+    assert backfill.DailyGold(warehouse, town_zones).backfill(trips) == [f"2024-01-0{n}" for n in (3, 4, 5)]
