@@ -4,12 +4,12 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from curbgrid.plans import declared, exploration, medallion
+from curbgrid.plans import declared, exploration, medallion, tuned
 from curbgrid.queries import all_queries
 from curbgrid.runtime import session_builder
 from curbgrid.sources.warehouse import DATABASE_SETTING, DEFAULT_DATABASE, ROOT_SETTING, Warehouse
 
-PIPELINES = {"medallion": medallion, "declared": declared, "explore": exploration}
+PIPELINES = {"medallion": medallion, "declared": declared, "explore": exploration, "tuned": tuned}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -34,8 +34,11 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, module in PIPELINES.items():
         pipeline = commands.add_parser(name, help=_summary(module))
-        pipeline.add_argument("--zones", required=True, help="GeoJSON files, or a .parquet table of them")
-        pipeline.add_argument("--trips", required=True, help="the raw trips, as Parquet")
+        zones = "a table of features" if module is tuned else "GeoJSON files, or a .parquet table of them"
+        pipeline.add_argument("--zones", required=True, help=zones)
+        pipeline.add_argument("--trips", required=True, help="the raw trips")
+        pipeline.add_argument("--source", default="parquet", help="their format: parquet, orc, csv or json")
+        pipeline.add_argument("--level", type=int, help="the level of the grid cells")
         _add_warehouse_options(pipeline, required=True)
         pipeline.set_defaults(action=_run_pipeline)
     return parser
@@ -69,7 +72,8 @@ def _run_query(options: argparse.Namespace) -> None:
 
 def _run_pipeline(options: argparse.Namespace) -> None:
     warehouse = Warehouse.open(session_builder().getOrCreate(), options.database, options.root)
-    outcome = PIPELINES[options.command].run(warehouse, options.zones, options.trips)
+    chosen = {"source": options.source} | ({} if options.level is None else {"level": options.level})
+    outcome = PIPELINES[options.command].run(warehouse, options.zones, options.trips, **chosen)
     if isinstance(outcome, exploration.Exploration):
         outcome.zone_measures.drop("geometry").show(truncate=40)
         outcome.level_metrics.show()

@@ -57,7 +57,7 @@ def level_metrics(
 
 
 def advise_level(layer: DataFrame, sample_fraction: float = SAMPLE_FRACTION) -> DataFrame:
-    """One row: the number of ``shapes``, and the ``level`` that suits a sample's median shape.
+    """One row: how many ``shapes`` there are and were ``sampled``, and the ``level`` for the median one.
 
     A shape's level falls as its area grows, so the median is taken over at most 30 distinct levels
     instead of over all areas. An unlucky sample, as of a very small layer, is held to the middle
@@ -70,6 +70,7 @@ def advise_level(layer: DataFrame, sample_fraction: float = SAMPLE_FRACTION) ->
     )
     return levels.selectExpr(
         "count(*) AS shapes",
+        "count(sampled_level) AS sampled",
         """int(least(greatest(
             percentile_disc(0.5) WITHIN GROUP (ORDER BY sampled_level),
             percentile_disc(0.35) WITHIN GROUP (ORDER BY level)),
@@ -124,8 +125,8 @@ def optimal_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advised grid level for the zones and for the parcels, each from a 75% sample."""
     zones = advise_level(ZoneMap.read(spark, data_dir).layer())
     parcels = advise_level(parcel_layer(PARCELS.read(spark, data_dir)))
-    return zones.selectExpr("'taxi_zones' AS layer", "*").union(
-        parcels.selectExpr("'land_parcels' AS layer", "*")
+    return zones.selectExpr("'taxi_zones' AS layer", "shapes", "level").union(
+        parcels.selectExpr("'land_parcels' AS layer", "shapes", "level")
     )
 
 

@@ -15,6 +15,8 @@ ZONES_TABLE = "zones_bronze"
 TRIPS_TABLE = "trips_bronze"
 RAW_ZONES = "raw_zones"
 MULTI_LINE_JSON = {"multiLine": "true", **STRICT_JSON}
+# Formats that don't carry the trips' types, with the options that they are read with.
+TEXT_FORMATS = {"csv": {"header": "true", "enforceSchema": "false"}, "json": {}}
 
 
 def read_downloads(spark: SparkSession, location: str) -> DataFrame:
@@ -66,7 +68,14 @@ def _read_texts(spark: SparkSession, location: str) -> DataFrame:
 
 def register_trips(warehouse: Warehouse, location: str, source: str = "parquet") -> DataFrame:
     """Enter the stored raw trips as the bronze trips table, if it is absent. Nothing is copied."""
-    return warehouse.register(TRIPS_TABLE, location, source=source)
+    schema = StructType.fromDDL(TRIPS.schema) if source in TEXT_FORMATS else None
+    return warehouse.register(TRIPS_TABLE, location, schema, source, **TEXT_FORMATS.get(source, {}))
+
+
+def read_trips(spark: SparkSession, location: str, source: str = "parquet") -> DataFrame:
+    """The raw trips from files of any format that Spark reads. CSV files need a header."""
+    schema = TRIPS.schema if source in TEXT_FORMATS else None
+    return spark.read.load(location, source, schema, **TEXT_FORMATS.get(source, {}))
 
 
 def delivery_report(downloads: DataFrame, collections: DataFrame) -> DataFrame:
@@ -85,6 +94,6 @@ def bronze_zones_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_trips_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw trips, registered as the bronze trips table of the current database."""
-    warehouse = Warehouse.of_session(spark)
+    warehouse = Warehouse.of_session(spark, only_for=TRIPS.path(data_dir))
     warehouse.use()
     return register_trips(warehouse, TRIPS.path(data_dir))

@@ -6,6 +6,7 @@ columns, and gold matches only the pickup end.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbgrid.functions import grid
 from curbgrid.operators.polygon_index import PolygonIndex
 from curbgrid.plans import bronze, gold, silver
 from curbgrid.sources.tables import TRIPS, ZONE_FILES
@@ -35,10 +36,12 @@ def wide_trips(bronze_trips: DataFrame) -> DataFrame:
     return silver.with_points(bronze_trips.drop(*unwanted))
 
 
-def pickup_gold(silver_trips: DataFrame, silver_zones: DataFrame) -> DataFrame:
+def pickup_gold(
+    silver_trips: DataFrame, silver_zones: DataFrame, level: int = grid.DEFAULT_LEVEL
+) -> DataFrame:
     """One row per trip and pickup zone; the dropoff needs no zone and may be missing."""
-    zones = PolygonIndex.build(gold.silver_zone_layer(silver_zones))
-    return gold.with_zone(gold.index_trips(silver_trips), zones, PICKUP).select(*GOLD_COLUMNS)
+    zones = PolygonIndex.build(gold.silver_zone_layer(silver_zones), level)
+    return gold.with_zone(gold.index_trips(silver_trips, level), zones, PICKUP).select(*GOLD_COLUMNS)
 
 
 def refresh_zones(warehouse: Warehouse, location: str) -> DataFrame:
@@ -50,15 +53,21 @@ def refresh_zones(warehouse: Warehouse, location: str) -> DataFrame:
 
 def refresh_trips(warehouse: Warehouse, location: str, source: str = "parquet") -> DataFrame:
     """Store the raw trips as the bronze dataset, and the wide silver dataset from that."""
-    warehouse.replace(TRIPS_BRONZE, warehouse.spark.read.format(source).load(location))
+    warehouse.replace(TRIPS_BRONZE, bronze.read_trips(warehouse.spark, location, source))
     return warehouse.replace(TRIPS_SILVER, wide_trips(warehouse.read(TRIPS_BRONZE)))
 
 
-def run(warehouse: Warehouse, zones_location: str, trips_location: str) -> DataFrame:
-    """Refresh all four datasets and return the pickup gold dataset."""
-    refresh_trips(warehouse, trips_location)
+def run(
+    warehouse: Warehouse,
+    zones_location: str,
+    trips_location: str,
+    level: int = grid.DEFAULT_LEVEL,
+    source: str = "parquet",
+) -> DataFrame:
+    """Refresh all four datasets from trips in the ``source`` format, and return gold at ``level``."""
+    refresh_trips(warehouse, trips_location, source)
     refresh_zones(warehouse, zones_location)
-    matched = pickup_gold(warehouse.read(TRIPS_SILVER), warehouse.read(ZONES_SILVER))
+    matched = pickup_gold(warehouse.read(TRIPS_SILVER), warehouse.read(ZONES_SILVER), level)
     return warehouse.replace(PICKUP_GOLD, matched)
 
 

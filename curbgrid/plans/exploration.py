@@ -5,13 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbgrid.functions import shapes, wkt
+from curbgrid.functions import grid, shapes, wkt
 from curbgrid.layers import resolution
 from curbgrid.operators.polygon_index import PolygonIndex
 from curbgrid.plans import bronze, gold, silver
 from curbgrid.sources.tables import TRIPS, ZONE_FILES
 from curbgrid.sources.warehouse import Warehouse
 
+GOLD_TABLE = "explored_trips_gold"
 TRIPS_VIEW = "explored_trips"
 ZONES_VIEW = "explored_zones"
 MEASURES_VIEW = "explored_zone_measures"
@@ -22,7 +23,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Exploration:
-    """What a run found. The advised level is only reported; it changes no row."""
+    """What a run found. To index at the advised level, pass it to a run as its ``level``."""
 
     zone_measures: DataFrame
     advised_level: int | None
@@ -31,11 +32,17 @@ class Exploration:
     gold: DataFrame
 
 
-def run(warehouse: Warehouse, zones_location: str, trips_location: str) -> Exploration:
+def run(
+    warehouse: Warehouse,
+    zones_location: str,
+    trips_location: str,
+    level: int = grid.DEFAULT_LEVEL,
+    source: str = "parquet",
+) -> Exploration:
     """Register bronze, offer every later step as a session view, and create gold if it is absent."""
     spark = warehouse.spark
     collections = bronze.load_zones(warehouse, bronze.read_downloads(spark, zones_location))
-    trips = silver.with_points(bronze.register_trips(warehouse, trips_location))
+    trips = silver.with_points(bronze.register_trips(warehouse, trips_location, source))
     _offer(trips.select(*silver.TRIP_COLUMNS), TRIPS_VIEW)
     zones = _offer(silver.zone_features(collections).drop("json_geometry"), ZONES_VIEW)
 
@@ -43,15 +50,15 @@ def run(warehouse: Warehouse, zones_location: str, trips_location: str) -> Explo
     advice = resolution.advise_level(layer).first()
     _log.info("Advised grid level for %d zones: %s", advice.shapes, advice.level)
 
-    index = PolygonIndex.build(layer)
-    gold.offer_views(trips, index)
+    index = PolygonIndex.build(layer, level)
+    gold.offer_views(trips, index, level)
     with_pickup_zone = spark.table(gold.PICKUP_ZONE_VIEW)
     return Exploration(
         zone_measures=_offer(_measures(zones), MEASURES_VIEW),
         advised_level=advice.level,
         level_metrics=_offer(resolution.level_metrics(layer), METRICS_VIEW),
         with_pickup_zone=with_pickup_zone,
-        gold=gold.store(warehouse, with_pickup_zone, index),
+        gold=warehouse.create_if_absent(GOLD_TABLE, lambda: gold.finish(with_pickup_zone, index, trips)),
     )
 
 

@@ -66,18 +66,18 @@ def silver_zone_layer(silver_zones: DataFrame) -> DataFrame:
     return with_row_ids(parsed, "feature")
 
 
-def with_zone(trips: DataFrame, zones: PolygonIndex, end: End) -> DataFrame:
+def with_zone(trips: DataFrame, zones: PolygonIndex, end: End, counted: DataFrame | None = None) -> DataFrame:
     """One row per trip and zone of that end, whose name is added, as in ``pickup_zone``."""
     named = zones.select(f"zone AS {end.column('zone')}")
-    return named.join(with_coordinates(trips, end), *end.point)
+    return named.join(with_coordinates(trips, end), *end.point, counted=counted)
 
 
-def offer_views(silver_trips: DataFrame, zones: PolygonIndex) -> DataFrame:
+def offer_views(silver_trips: DataFrame, zones: PolygonIndex, level: int = grid.DEFAULT_LEVEL) -> DataFrame:
     """Offer indexed trips, indexed zones and trips with their pickup zone as session views.
 
     Returns the rows of the last, with the coordinates still attached.
     """
-    indexed = index_trips(silver_trips)
+    indexed = index_trips(silver_trips, level)
     with_pickup = with_zone(indexed, zones, PICKUP)
     indexed.select(*INDEXED_COLUMNS).createOrReplaceTempView(INDEXED_TRIPS_VIEW)
     zones.pieces().createOrReplaceTempView(INDEXED_ZONES_VIEW)
@@ -85,19 +85,14 @@ def offer_views(silver_trips: DataFrame, zones: PolygonIndex) -> DataFrame:
     return with_pickup
 
 
-def store(warehouse: Warehouse, with_pickup: DataFrame, zones: PolygonIndex) -> DataFrame:
-    """Create the gold table from trips that have their pickup zone, unless it exists."""
-    return warehouse.create_if_absent(TABLE, lambda: finish(with_pickup, zones))
+def finish(with_pickup: DataFrame, zones: PolygonIndex, silver_trips: DataFrame) -> DataFrame:
+    """The gold rows of those ``silver_trips`` that have been given their pickup zone."""
+    return with_zone(with_pickup, zones, DROPOFF, with_coordinates(silver_trips, DROPOFF)).select(*COLUMNS)
 
 
-def finish(with_pickup: DataFrame, zones: PolygonIndex) -> DataFrame:
-    """The gold rows of trips that have their pickup zone."""
-    return with_zone(with_pickup, zones, DROPOFF).select(*COLUMNS)
-
-
-def gold_rows(silver_trips: DataFrame, zones: PolygonIndex) -> DataFrame:
-    """The gold rows of silver trips, for an index that has the attribute ``zone``."""
-    return finish(with_zone(index_trips(silver_trips), zones, PICKUP), zones)
+def gold_rows(silver_trips: DataFrame, zones: PolygonIndex, level: int = grid.DEFAULT_LEVEL) -> DataFrame:
+    """The gold rows of silver trips with cells of ``level``, for an index with the attribute ``zone``."""
+    return finish(with_zone(index_trips(silver_trips, level), zones, PICKUP), zones, silver_trips)
 
 
 def with_hexagons(trips: DataFrame, resolution: int = hexagons.DEFAULT_RESOLUTION) -> DataFrame:
@@ -116,8 +111,9 @@ def keyed_by_hexagon(gold: DataFrame, resolution: int = hexagons.DEFAULT_RESOLUT
 def gold_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table: each trip with its pickup zone, dropoff zone, grid cells and straight line."""
     zones = ZoneMap.read(spark, data_dir).index("zone")
-    with_pickup = offer_views(silver.with_points(TRIPS.read(spark, data_dir)), zones)
-    return store(Warehouse.of_session(spark), with_pickup, zones)
+    trips = silver.with_points(TRIPS.read(spark, data_dir))
+    with_pickup = offer_views(trips, zones)
+    return Warehouse.of_session(spark).create_if_absent(TABLE, lambda: finish(with_pickup, zones, trips))
 
 
 def gold_hex_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,24 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbgrid.functions import grid
 from curbgrid.operators.polygon_index import PolygonIndex
 from curbgrid.plans import bronze, gold, silver
 from curbgrid.sources.tables import TRIPS, ZONE_FILES
 from curbgrid.sources.warehouse import Warehouse
 
+GOLD_TABLE = "medallion_trips_gold"
 
-def run(warehouse: Warehouse, zones_location: str, trips_location: str) -> DataFrame:
+
+def run(
+    warehouse: Warehouse,
+    zones_location: str,
+    trips_location: str,
+    level: int = grid.DEFAULT_LEVEL,
+    source: str = "parquet",
+) -> DataFrame:
     """Build whichever tables ``warehouse`` lacks, and return the gold table.
 
     The zone files are landed afresh and the bronze zones table is replaced. A finished silver or
     gold table is kept as it is, so a run that was stopped can simply be started again.
+    ``level`` is that of gold's grid cells, and ``source`` the file format of the raw trips.
     """
     collections = bronze.load_zones(warehouse, bronze.read_downloads(warehouse.spark, zones_location))
-    bronze.register_trips(warehouse, trips_location)
+    bronze.register_trips(warehouse, trips_location, source)
     zones = silver.store_zones(warehouse, collections)
     trips = silver.store_trips(warehouse)
     return warehouse.create_if_absent(
-        gold.TABLE, lambda: gold.gold_rows(trips, PolygonIndex.build(gold.silver_zone_layer(zones)))
+        GOLD_TABLE,
+        lambda: gold.gold_rows(trips, PolygonIndex.build(gold.silver_zone_layer(zones), level), level),
     )
 
 

@@ -17,19 +17,20 @@ def parse_collections(documents: DataFrame) -> DataFrame:
 
     A body is readable if it is exactly one valid JSON object; otherwise the members are null.
     """
-    # Spark's parser stops at the end of the first value. The member that follows the body here is
-    # only reached if the body is complete and has nothing after it.
-    wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}'))
-    schema = f"body struct<{COLLECTION_SCHEMA}>, complete boolean"
+    # Spark's parser stops at the end of the first value. Here the body's own digest follows it in a
+    # list, and is the second element only if the body is one complete value with nothing after it.
+    digest = F.sha2("body", 256)
+    wrapped = F.concat(F.lit('{"listed":['), "body", F.lit(',{"type":"'), digest, F.lit('"}]}'))
+    parsed = F.from_json(wrapped, f"listed array<struct<{COLLECTION_SCHEMA}>>", geojson.STRICT_JSON)
     return documents.select(
         "file_name",
-        F.col("body").rlike(r"\A\s*+\{").alias("is_object"),
-        F.explode(F.array(F.from_json(wrapped, schema, geojson.STRICT_JSON))).alias("parsed"),
+        F.when(F.col("body").rlike(r"\A\s*+\{"), digest).alias("digest"),
+        F.explode(F.array(parsed)).alias("parsed"),
     ).selectExpr(
         "file_name",
-        "coalesce(is_object AND parsed.complete, false) AS readable",
-        "IF(readable, parsed.body.type, NULL) AS type",
-        "IF(readable, parsed.body.features, NULL) AS features",
+        "coalesce(get(parsed.listed, 1).type = digest, false) AS readable",
+        "IF(readable, get(parsed.listed, 0).type, NULL) AS type",
+        "IF(readable, get(parsed.listed, 0).features, NULL) AS features",
     )
 
 

@@ -1,16 +1,18 @@
 """A database of external tables, with the catalog operations that the lakehouse jobs need."""
 
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbgrid.runtime import scratch_folder
+from curbgrid.runtime import scratch_folder, shared_folder
 from curbgrid.sources import files
-from curbgrid.sources.versions import Versions
+from curbgrid.sources.versions import MARKER_OPTION, Versions
 
 ROOT_SETTING = "spark.curbgrid.warehouse.root"
 DATABASE_SETTING = "spark.curbgrid.warehouse.database"
@@ -40,20 +42,29 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, root: str) -> Self:
-        """Create the database if it is absent."""
+        """Create the database if it is absent. One that lies elsewhere holds other data, and is refused."""
         root = files.qualified(spark, root)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {sql_string(root)}")
+        found = spark.catalog.getDatabase(_identifier(database)).locationUri
+        if root not in (found, unquote(found)):
+            raise ValueError(f"database {database} lies in {found}; name another one for {root}")
         return cls(spark, database, root)
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> Self:
+    def of_session(cls, spark: SparkSession, only_for: str | None = None) -> Self:
         """The warehouse that the session's settings name, in which jobs resume and keep their tables.
 
         Without ``ROOT_SETTING`` it is a new, empty one in the shared folder, for a one-off run.
+        A job that stores nothing may instead ask for the one that is ``only_for`` its input location.
         """
         if root := spark.conf.get(ROOT_SETTING, None):
             return cls.open(spark, spark.conf.get(DATABASE_SETTING, DEFAULT_DATABASE), root)
-        root = scratch_folder(spark)
+        if only_for is None:
+            root = scratch_folder(spark)
+        else:
+            shared = shared_folder(spark).rstrip("/")
+            digest = hashlib.sha256(f"{shared} {files.qualified(spark, only_for)}".encode())
+            root = f"{shared}/curbgrid_{digest.hexdigest()[:32]}"
         return cls.open(spark, root.rpartition("/")[2], root)
 
     def use(self) -> None:
@@ -106,6 +117,17 @@ class Warehouse:
             return self.register(table, finished)
         return self.replace(table, build())
 
+    def create_by_sql(self, table: str, query: str) -> DataFrame:
+        """Run ``CREATE TABLE IF NOT EXISTS ... AS query``, with the table's files kept like any others."""
+        if finished := self.versions(table).latest():
+            return self.register(table, finished)
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {self.full_name(table)} USING parquet
+            OPTIONS ('{MARKER_OPTION}' 'true') LOCATION {sql_string(self.versions(table).new_folder())}
+            AS {query}"""
+        )
+        return self.read(table)
+
     def replace(self, table: str, frame: DataFrame) -> DataFrame:
         """Store ``frame`` as the table's new content. The old stays readable until that is done."""
         return self._point_at(table, self.versions(table).write(frame), frame.schema)
