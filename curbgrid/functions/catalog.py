@@ -1,23 +1,36 @@
-"""Spatial functions for use from SQL. Geometries are passed as well-known text."""
+"""Spatial functions for use from SQL. Geometries are passed as well-known text.
+
+An argument of the wrong kind, such as a line for a point or a level that the grid lacks, gives null.
+"""
 
 from pyspark.sql import SparkSession
 
 from curbgrid.functions import chips, geojson, grid, hexagons, pieces, shapes, wkt
 from curbgrid.functions.scalars import let
+from curbgrid.operators.tessellation import fitted_level
 
 _X, _Y = wkt.point_x("point"), wkt.point_y("point")
 _SHAPE = shapes.well_formed_or_null(wkt.to_shape("geom"))
+_HAS_LEVEL = f"level >= {grid.MIN_LEVEL} AND level <= {grid.MAX_LEVEL}"
+
+
+def _of_point(formula: str) -> str:
+    return f"CASE WHEN {wkt.is_point('point')} THEN {formula} END"
+
+
+def _on_grid(formula: str) -> str:
+    return let("shape", _SHAPE, f"CASE WHEN shape IS NOT NULL AND {_HAS_LEVEL} THEN {formula} END")
 
 
 def _encloses_point(edges: str) -> str:
-    return let("at", f"struct({_X} AS x, {_Y} AS y)", shapes.encloses(edges, "at.x", "at.y"))
+    return _of_point(let("at", f"struct({_X} AS x, {_Y} AS y)", shapes.encloses(edges, "at.x", "at.y")))
 
 
 # Each function's signature and body.
 SQL_FUNCTIONS = {
     "st_point(x DOUBLE, y DOUBLE) RETURNS STRING": wkt.point("x", "y"),
-    "st_x(point STRING) RETURNS DOUBLE": _X,
-    "st_y(point STRING) RETURNS DOUBLE": _Y,
+    "st_x(point STRING) RETURNS DOUBLE": _of_point(_X),
+    "st_y(point STRING) RETURNS DOUBLE": _of_point(_Y),
     "st_makeline(points ARRAY<STRING>) RETURNS STRING": wkt.line_through("points"),
     "st_geomfromgeojson(text STRING) RETURNS STRING": let(
         "given", geojson.parse_geometry("text"), geojson.to_wkt("given")
@@ -29,15 +42,20 @@ SQL_FUNCTIONS = {
         f"coalesce({_SHAPE}, {wkt.line_to_shape('geom')})"
     ),
     "st_contains(geom STRING, point STRING) RETURNS BOOLEAN": _encloses_point(shapes.edges(_SHAPE)),
-    "grid_cell(point STRING, level INT) RETURNS BIGINT": grid.point_cell(_X, _Y, "level"),
+    "grid_cell(point STRING, level INT) RETURNS BIGINT": _of_point(
+        f"CASE WHEN {_HAS_LEVEL} THEN {grid.point_cell(_X, _Y, 'level')} END"
+    ),
+    "grid_level(geom STRING, level INT) RETURNS INT": _on_grid(fitted_level("level")),
     f"grid_chips(geom STRING, level INT) RETURNS TABLE ({chips.CHIP_COLUMNS})": (
-        f"SELECT inline({let('shape', _SHAPE, chips.split('shape', 'level'))})"
+        f"SELECT inline({_on_grid(chips.split('shape', 'level'))})"
     ),
     f"chip_contains(edges {chips.EDGES_TYPE}, point STRING) RETURNS BOOLEAN": _encloses_point("edges"),
-    f"piece_contains(piece {pieces.PIECE_TYPE}, point STRING) RETURNS BOOLEAN": pieces.contains(
-        "piece", _X, _Y
+    f"piece_contains(piece {pieces.PIECE_TYPE}, point STRING) RETURNS BOOLEAN": _of_point(
+        pieces.contains("piece", _X, _Y)
+    ),
+    "h3_cell(point STRING, resolution INT) RETURNS BIGINT": (
+        f"h3_locate({_of_point(_X)}, {_Y}, resolution).id"
     ),
-    "h3_cell(point STRING, resolution INT) RETURNS BIGINT": f"h3_locate({_X}, {_Y}, resolution).id",
 }
 
 

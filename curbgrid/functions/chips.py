@@ -1,7 +1,8 @@
 """Split a shape along the grid within its own row, for spatial joins written in plain SQL.
 
 A *chip* is a shape's part of one cell. Every point of a core chip lies in the shape. Any other chip
-keeps just the edges that a ray from within the cell can cross on its way east.
+keeps just the edges that a ray from within the cell can cross on its way east. Whatever a
+shape has outside the world is one more chip, under the cell ``OUTSIDE_CELL``.
 
 A single task works through the whole shape here. For very large shapes, and for the fastest joins,
 use ``curbgrid.operators.polygon_index``.
@@ -12,6 +13,7 @@ from curbgrid.functions.scalars import clamp, let
 
 EDGES_TYPE = "array<struct<x1: double, y1: double, x2: double, y2: double>>"
 CHIP_COLUMNS = f"cell BIGINT, is_core BOOLEAN, edges {EDGES_TYPE}"
+OUTSIDE_CELL = -1
 
 
 def split(shape: str, level: grid.Level) -> str:
@@ -25,7 +27,10 @@ def split(shape: str, level: grid.Level) -> str:
     in_row = f"filter(outline, e -> greatest(e.y1, e.y2) >= {south} AND least(e.y1, e.y2) <= {north})"
     row = let("in_row", in_row, f"transform({columns}, x -> {_chip(south, north, level)})")
     chips = f"filter(flatten(transform({rows}, y -> {row})), chip -> chip IS NOT NULL)"
-    return let("box", shapes.bounds(shape), let("outline", shapes.edges(shape), chips))
+    strays = "box.min_x < -180D OR box.max_x > 180D OR box.min_y < -90D OR box.max_y > 90D"
+    outside = f"struct({OUTSIDE_CELL}L AS cell, false AS is_core, outline AS edges)"
+    all_chips = f"concat({chips}, array_repeat({outside}, int({strays})))"
+    return let("box", shapes.bounds(shape), let("outline", shapes.edges(shape), all_chips))
 
 
 def _chip(south: str, north: str, level: grid.Level) -> str:

@@ -20,6 +20,11 @@ def point(x: str, y: str) -> str:
     return f"concat('POINT (', {fixed_decimals(x, y)}, ')')"
 
 
+def is_point(text: str) -> str:
+    """True for a two-dimensional point. The other formulas on points assume that this holds."""
+    return rf"({text} RLIKE r'(?i)\A\s*+POINT\s*+\( *+{_NUMBER} ++{_NUMBER} *+\)\s*+\z')"
+
+
 def _point_body(text: str) -> str:
     return f"trim(substring_index(substring_index({text}, '(', -1), ')', 1))"
 
@@ -40,9 +45,9 @@ def line_between(start: str, end: str) -> str:
 
 
 def line_through(points: str) -> str:
-    """The ``LINESTRING`` through an array of two or more WKT points; null if any is null."""
+    """The ``LINESTRING`` through an array of two or more WKT points; null if any is not one."""
     body = _joined(points, "vertex", _point_body("vertex"))
-    return f"""CASE WHEN size({points}) > 1 AND forall({points}, vertex -> vertex IS NOT NULL)
+    return f"""CASE WHEN size({points}) > 1 AND forall({points}, vertex -> {is_point("vertex")})
         THEN concat('LINESTRING ', {body}) END"""
 
 

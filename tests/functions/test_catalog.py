@@ -35,6 +35,12 @@ def registered(spark):
         (f"st_contains({DONUT}, st_point(1.5, 1.5))", False),
         ("grid_cell(st_point(0, 0), 16)", (16 << 58) + (2**15 << 29) + 2**15),
         ("grid_cell(st_point(180, 0), 16)", None),
+        (f"st_contains({DONUT}, 'LINESTRING (3 99, 99 3)')", None),
+        ("st_y('POINT Z (1 2 3)')", None),
+        ("st_makeline(array('POINT EMPTY', 'junk'))", None),
+        ("grid_cell(st_point(1, 2), 40)", None),
+        (f"array(grid_level({DONUT}, 16), grid_level('junk', 16))", [13, None]),
+        ("h3_cell('MULTIPOINT (1 2)', 9)", None),
         ("h3_cell(st_point(-74.044444, 40.689167), 10)", 0x8A2A1072B59FFFF),
     ],
 )

@@ -10,14 +10,15 @@ from pyspark.errors import PySparkException
 
 from curbgrid import cli
 from curbgrid.layers.zone_map import ZoneMap
-from curbgrid.plans import bronze, declared, exploration, gold, medallion, silver
+from curbgrid.plans import bronze, declared, exploration, gold, medallion, silver, tuned
 from curbgrid.queries import all_queries
+from curbgrid.sources.feature_files import parse_collections
 from curbgrid.sources.files import safe_name
-from curbgrid.sources.tables import TRIPS, ZONE_FILES
+from curbgrid.sources.tables import TRIPS, ZONE_FILES, ZONES
 from curbgrid.sources.warehouse import DATABASE_SETTING, ROOT_SETTING, Warehouse
 from tests import town as made_up_town
 from tests.comparing import assert_same_rows, by_sql
-from tests.frames import plan_of
+from tests.frames import frame, plan_of
 
 
 def local(folder: str) -> Path:
@@ -71,7 +72,7 @@ def test_a_warehouse_may_lie_in_an_oddly_named_folder(spark, town, tmp_path):
 
 def test_the_medallion_run_resumes_after_a_stop(spark, town, warehouse, monkeypatch):
     inputs = ZONE_FILES.path(town), TRIPS.path(town)
-    stored = silver.ZONES_TABLE, silver.TRIPS_TABLE, gold.TABLE
+    stored = silver.ZONES_TABLE, silver.TRIPS_TABLE, medallion.GOLD_TABLE
 
     def stop(*_):
         raise InterruptedError
@@ -115,7 +116,7 @@ def test_declared_zones_keep_each_geometry_as_json(spark, request, tables):
 
 def test_exploration_reports_and_builds_gold(spark, town, warehouse):
     found = exploration.run(warehouse, ZONE_FILES.path(town), TRIPS.path(town))
-    assert_same_rows(warehouse.read(gold.TABLE), by_sql("medallion_full_run", town))
+    assert_same_rows(warehouse.read(exploration.GOLD_TABLE), by_sql("medallion_full_run", town))
     assert_same_rows(spark.table(exploration.ZONES_VIEW), by_sql("silver_zones_table", town))
     west = spark.table(exploration.MEASURES_VIEW).where("zone = 'West'").first()
     assert (west.area, west.length) == pytest.approx((0.0004, 0.08))
@@ -147,7 +148,15 @@ def test_gold_is_one_stage_that_the_jvm_can_compile(spark, city, setting, capsys
 
 
 @pytest.mark.parametrize(
-    "name", ["silver_trips_table", "gold_trips_table", "gold_daily_backfill", "stream_gold_trips"]
+    "name",
+    [
+        "silver_trips_table",
+        "gold_trips_table",
+        "sql_gold_run",
+        "gold_daily_backfill",
+        "trips_window_lookup",
+        "stream_gold_trips",
+    ],
 )
 def test_a_rerun_in_a_named_warehouse_writes_nothing(spark, town, tmp_path, setting, name):
     setting(ROOT_SETTING, tmp_path)
@@ -172,3 +181,48 @@ def test_the_command_line_runs_a_pipeline_on_plain_files(spark, town, tmp_path,
     assert_same_rows(spark.read.parquet(str(tmp_path / "measures")), by_sql("zone_measures", town))
     cli.main(["list"])
     assert "od_matrix" in capsys.readouterr().out
+
+
+def test_each_pipeline_stores_its_own_gold_in_a_shared_warehouse(spark, town, tmp_path, setting):
+    setting(ROOT_SETTING, tmp_path)
+    setting(DATABASE_SETTING, "shared_by_all")
+    inputs = ZONE_FILES.path(town), TRIPS.path(town)
+    explored = exploration.run(Warehouse.of_session(spark), *inputs, level=12).gold
+    assert {row.pickup_cell >> 58 for row in explored.collect()} == {12}
+    for name in ("gold_trips_table", "medallion_full_run"):
+        assert_same_rows(all_queries()[name](spark, town), by_sql(name, town))
+
+
+def test_a_database_is_not_reused_under_another_root(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="lies in"):
+        Warehouse.open(spark, warehouse.database, str(tmp_path / "elsewhere"))
+
+
+def test_registering_the_trips_again_changes_nothing(spark, town):
+    def after_registering() -> tuple:
+        bronze.bronze_trips_register(spark, town)
+        return spark.catalog.currentDatabase(), spark.sql("SHOW DATABASES").count()
+
+    assert after_registering() == after_registering()
+
+
+def test_only_a_whole_json_object_is_readable(spark):
+    whole = '{"type":"FeatureCollection","features":[{}]}'
+    # Made-up damage after the end of the object.
+    tails = [',"crs":null', ",{}", "]", "]}", ',{"type":"x"}]}', ',"complete":true}', "x"]
+    readable = {whole: True, f" {whole}\n": True, "{}": True, '{"type":"T","features":5}': True}
+    expected = readable | {whole + tail: False for tail in tails}
+    bodies = frame(spark, [(body, body) for body in expected], ZONE_FILES.schema)
+    assert dict(parse_collections(bodies).select("file_name", "readable").collect()) == expected
+
+
+@pytest.mark.parametrize(("source", "level", "used"), [("csv", None, 16), ("json", 0, 0), ("orc", 21, 21)])
+def test_tuned_gold_takes_any_format_and_level(town, town_trips, warehouse, tmp_path, source, level, used):
+    town_trips.write.save(str(tmp_path / "raw"), source, header=True)
+    stored = tuned.run(warehouse, ZONES.path(town), str(tmp_path / "raw"), level, source)
+    cells = ["pickup_cell", "dropoff_cell"]
+    assert_same_rows(stored.drop("level", *cells), by_sql("gold_trips_table", town).drop_columns(cells))
+    for row in stored.collect():
+        x, y = map(float, row.pickup_geom[7:-1].split())
+        cell = (used << 58) + (int((x + 180) * 2**used / 360) << 29) + int((y + 90) * 2**used / 180)
+        assert (row.level, row.pickup_cell) == (used, cell)
