@@ -8,6 +8,8 @@ the numbers of the edge they come from, so the grid has no influence on which si
 None of these formulas loops, so joins on pieces stay within whole-stage code generation.
 """
 
+from curbgrid.functions.shapes import ROUNDING
+
 PIECE_TYPE = """struct<bottom: double, top: double,
     west_x: double, west_y: double, west_slope: double,
     east_x: double, east_y: double, east_slope: double>"""
@@ -26,6 +28,21 @@ def contains(piece: str, x: str, y: str) -> str:
     )
 
 
+def to_shape(piece: str) -> str:
+    """The piece as a shape of one counter-clockwise ring. Walls that meet give a single corner."""
+
+    def corner(wall: str, side: str) -> str:
+        return f"array({wall_at(piece, wall, f'{piece}.{side}')}, {piece}.{side})"
+
+    def east_corner(side: str) -> str:
+        width = _gap(piece, "east", piece, "west", f"{piece}.{side}")
+        return f"IF({width} > {ROUNDING}D, array({corner('east', side)}), array())"
+
+    start, last = corner("west", "bottom"), corner("west", "top")
+    ring = f"concat(array({start}), {east_corner('bottom')}, {east_corner('top')}, array({last}, {start}))"
+    return f"array(array({ring}))"
+
+
 def _gap(piece: str, wall: str, other: str, other_wall: str, y: str) -> str:
     """How far one wall lies east of another. Subtracting the large terms first keeps precision."""
     return (

@@ -45,7 +45,8 @@ def repair(parcels: DataFrame) -> DataFrame:
     Open rings are closed, and repeated positions and rings too short to enclose anything are dropped.
     A shape that crosses itself or has a ring without area is redrawn around the ground that is
     inside it by the even-odd rule. The action is ``kept`` (the text is unchanged), ``repaired``, or
-    ``discarded`` with a null geometry: cut-off text is not guessed at.
+    ``discarded`` with a null geometry: cut-off text is not guessed at, and a shape that encloses no
+    ground can't be mended.
     """
     flat = f"{shapes.ring_area('r')} <= {shapes.rounding_area('array(array(r))')}"
     mended = checkpoint(
@@ -73,7 +74,8 @@ def repair(parcels: DataFrame) -> DataFrame:
         CASE WHEN crosses THEN 'self_crossing' WHEN has_flat_ring THEN 'flat_ring' END, fault)"""
     return (
         redrawn.join(examined, ["parcel_id"], how="left")
-        .withColumns({"shape": F.coalesce("redrawn", "shape"), "fault": F.expr(worst_fault)})
+        .withColumn("shape", F.expr("IF(crosses OR has_flat_ring, redrawn, shape)"))
+        .withColumn("fault", F.expr(worst_fault))
         .selectExpr(
             "parcel_id",
             "land_use",
