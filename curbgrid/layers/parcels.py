@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbgrid.functions import shapes, wkb, wkt
+from curbgrid.functions import pieces, shapes, wkb, wkt
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.operators.compact_cover import compact_cover
+from curbgrid.operators.dissolve import dissolve
 from curbgrid.operators.lookup import Lookup
-from curbgrid.operators.overlay import area_shares, overlapping_pairs
+from curbgrid.operators.overlay import COMMON_AREA, CutLayer, area_shares, overlapping_pairs
 from curbgrid.operators.polygon_index import PolygonIndex
 from curbgrid.operators.self_crossing import self_crossing
 from curbgrid.runtime import checkpoint
@@ -21,6 +22,8 @@ PARCEL_LEVEL = 20
 COVER_LEVELS = (14, 21)
 METRES_PER_DEGREE = 111_195.0
 SQUARE_METRES_PER_HECTARE = 10_000
+# About one square decimetre, in square degrees.
+MIN_USE_AREA = 1e-12
 
 
 def parcel_layer(parcels: DataFrame, *attributes: str) -> DataFrame:
@@ -98,6 +101,25 @@ def trip_rates(trips: DataFrame, parcels: DataFrame) -> DataFrame:
     )
 
 
+def use_by_zone(parcels: DataFrame, zones: ZoneMap) -> DataFrame:
+    """The ``area`` in square degrees that each land use takes in each zone, and its ``share`` of the zone.
+
+    Ground under several parcels of one use counts once; ground with several uses counts for each.
+    """
+    tidy = parcels.withColumn("land_use", F.expr("coalesce(nullif(lower(trim(land_use)), ''), 'unknown')"))
+    ground = CutLayer.build(zones.layer(), zones.level)
+    sizes = ground.table.rows.groupBy("objectid").agg(F.expr(f"sum({pieces.area('piece')}) AS zone_area"))
+    return (
+        dissolve(parcel_layer(tidy, "land_use"), "land_use", PARCEL_LEVEL)
+        .overlay(ground)
+        .groupBy("objectid", "land_use")
+        .agg(F.expr(f"sum({COMMON_AREA}) AS area"))
+        .where(F.col("area") > MIN_USE_AREA)
+        .join(sizes, "objectid")
+        .selectExpr("objectid", "land_use", "area", "least(area / zone_area, 1D) AS share")
+    )
+
+
 def parcel_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size on the ground, the complexity and the bounding box of every parcel's shape."""
     return measure_parcels(PARCELS.read(spark, data_dir))
@@ -123,6 +145,11 @@ def land_use_trip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_rates(TRIPS.read(spark, data_dir), PARCELS.read(spark, data_dir))
 
 
+def land_use_dissolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ground that each land use takes in every zone, with overlapping parcels counted once."""
+    return use_by_zone(PARCELS.read(spark, data_dir), ZoneMap.read(spark, data_dir))
+
+
 def parcel_zone_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel apportioned to zones by area, so that figures can pass between the layers."""
     zones = ZoneMap.read(spark, data_dir)

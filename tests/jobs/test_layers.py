@@ -12,6 +12,7 @@ from curbgrid.plans import releases
 from curbgrid.sources.tables import PARCELS
 from tests import geometry
 from tests.comparing import assert_same_rows, by_sql
+from tests.frames import frame
 
 
 def column_by(name: str, data_dir: str, key: str, value: str) -> dict:
@@ -177,3 +178,34 @@ def test_repaired_parcels_are_valid_and_keep_their_ground(spark, request, tables
             mended = geometry.from_wkt(row.geometry) if row.geometry else []
             assert geometry.shoelace(mended) == ground
             assert not mended or float(geometry.common_area(mended, closed)) == ground
+
+
+def test_a_flat_ring_is_discarded_whichever_way_it_lies(spark):
+    texts = ["POLYGON ((1 1, 1.1 1, 1.2 1, 1 1))", "POLYGON ((1 1, 1 1.1, 1 1.2, 1 1))"]
+    flat = frame(spark, [(n, None, text) for n, text in enumerate(texts)], PARCELS.schema)
+    assert parcel_quality.repair(flat).select("action", "geometry").collect() == [("discarded", None)] * 2
+
+
+def test_the_advice_draws_the_same_three_quarters_in_any_order(spark):
+    layer = geometry.layer_of(spark, [[[geometry.box(0, 0, 0.01, 0.01)]]] * 2000)
+    first, again = (resolution.advise_level(rows).first() for rows in (layer, layer.repartition(5)))
+    assert first == again and first.sampled == pytest.approx(1500, abs=60)
+    assert resolution.advise_level(layer, 0.1).first().sampled == pytest.approx(200, abs=45)
+
+
+def test_dissolved_uses_count_their_ground_once(spark, town_zones):
+    def near(*positions) -> list:
+        return [[geometry.ring(*((round(40 + x * 1e-4, 6), round(y * 1e-4, 6)) for x, y in positions))]]
+
+    one, other = near((0, 0), (9, 1), (4, 8)), near((0, 6), (5, -2), (9, 7))
+    wide, on_its_edge = near((100, 0), (9000, 0), (100, 9000)), near((95, 10), (108, 12), (99, 19))
+    uses = [(" Park", one), ("PARK", one), ("park", other), ("park", near((4, 3), (5, 3), (5, 4)))]
+    uses += [("farm", wide), ("farm", on_its_edge), ("", one), (None, other)]
+    rows = [(n, use, geometry.to_wkt(shape)) for n, (use, shape) in enumerate(uses)]
+
+    def union(a: list, b: list) -> float:
+        return geometry.shoelace(a) + geometry.shoelace(b) - float(geometry.common_area(a, b))
+
+    areas = {"park": union(one, other), "farm": union(wide, on_its_edge), "unknown": union(one, other)}
+    found = parcels.use_by_zone(frame(spark, rows, PARCELS.schema), town_zones)
+    assert_same_rows(found, [(8, use, area, area / 2837.5) for use, area in areas.items()])
