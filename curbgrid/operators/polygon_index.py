@@ -13,7 +13,7 @@ from curbgrid.operators.segments import ENDS, WORLD, Box, walk_grid
 from curbgrid.operators.tessellation import fitted_level, tessellate
 
 # A cell with more pieces is split into strips of latitude for the points that fall in it.
-CROWDED_PIECES = 64
+CROWDED_PIECES = 128
 STRIPS_PER_CELL = 512
 # Strips can't part shapes that lie on top of each other, so they may list a piece only so often.
 MAX_STRIPS_PER_PIECE = 16
@@ -97,8 +97,9 @@ class PolygonIndex:
         table, cells = self.keyed_for_points(), self._cells(x, y)
 
         def probe(rows: DataFrame, cell: str, kind: str) -> DataFrame:
-            keyed, like = (self._keyed(frame, cell, y) for frame in (rows, counted or points))
-            return table.join(keyed, ["_cell"], inside, kind, counted=like).drop("_cell", "_piece")
+            like = None if table.is_small else self._keyed(counted or points, cell, y)
+            joined = table.join(self._keyed(rows, cell, y), ["_cell"], inside, kind, counted=like)
+            return joined.drop("_cell", "_piece")
 
         if how not in ("inner", "left_semi", "left_anti"):
             raise ValueError(f"unsupported kind of join: {how}")
@@ -129,9 +130,9 @@ class PolygonIndex:
         found = f"coalesce(filter(_pieces, _p -> {pieces.contains('_p', x, y)}).value, array())"
         counted = counted or points
         for number, cell in enumerate(self._cells(x, y)):
-            keyed, like = (self._keyed(frame, cell, y) for frame in (points, counted))
+            like = None if by_cell.is_small else self._keyed(counted, cell, y)
             points = (
-                by_cell.join(keyed, ["_cell"], how="left", counted=like)
+                by_cell.join(self._keyed(points, cell, y), ["_cell"], how="left", counted=like)
                 .withColumn(name, F.expr(f"concat({name}, {found})" if number else found))
                 .drop("_cell", "_pieces")
             )

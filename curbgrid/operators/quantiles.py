@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbgrid.functions.scalars import is_finite
 from curbgrid.operators.lookup import Lookup
+from curbgrid.runtime import checkpoint
 
 # Buckets per factor of e in each narrowing pass. The last separates neighbouring doubles.
 RESOLUTIONS = (2**4, 2**14, 2**24, 2**34, 2**44, 2**53)
@@ -53,6 +54,7 @@ def exact_quantiles(
         undecided = wanted.join(undecided, [*keys, "_bucket"], how="left_semi", nulls_match=True)
         if (buckets.totals["largest"] or 0) <= max_bucket_rows:
             break
+        undecided = checkpoint(undecided)
 
     fractions = ", ".join(f"{fraction}D" for fraction in quantiles.values())
     return (
