@@ -10,18 +10,17 @@ from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property, lru_cache, partial
 from heapq import heapify, heappop, heappush
-from itertools import batched
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from curbgrid.llm.batches import Ragged, batch_function, bytes_of, items_of, offsets_of, share
 from curbgrid.llm.columns import restore, set_aside
 from curbgrid.llm.hashing import PerfectHash
+from curbgrid.llm.pre_tokens import split_texts
 from curbgrid.llm.tables import tokenizer_file
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -43,7 +42,7 @@ class Vocabulary:
     ) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
-        self.ranks, self.pattern = ranks, regex.compile(pattern)
+        self.ranks, self.pattern = ranks, pattern
         self.whole_tokens = PerfectHash(ranks)
         self.special_ids = {text: n for n, text in enumerate(special, max(ranks.values()) + 1)}
         by_id = {n: token for token, n in ranks.items()}
@@ -89,12 +88,7 @@ class Vocabulary:
     def _split(self, texts: pa.Array) -> Iterator[tuple[list[str], list[int], list[int]]]:
         """The pre-tokens in steps of bounded size, with the rows in a step and where each one ends."""
         pre_tokens, rows, ends = [], [], []
-        for row, data in enumerate(texts.cast(pa.large_binary()).to_pylist()):
-            text = (data or b"").decode(errors="replace")
-            if len(text) <= PRE_TOKENS_PER_STEP:
-                parts = [self.pattern.findall(text, concurrent=False)]
-            else:
-                parts = batched((match[0] for match in self.pattern.finditer(text)), PRE_TOKENS_PER_STEP)
+        for row, parts in enumerate(split_texts(texts, self.pattern, PRE_TOKENS_PER_STEP)):
             for part in parts:
                 pre_tokens += part
                 rows.append(row)

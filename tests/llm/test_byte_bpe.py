@@ -2,9 +2,12 @@
 
 import hashlib
 import struct
+import sys
+from itertools import batched
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,6 +54,21 @@ def test_any_text_encodes_like_the_library(vocabulary, library, texts):
     assert vocabulary.decode(ids).to_binary().to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_letter_and_number_splits_like_the_library(vocabulary, library):
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe joins a character that is neither a letter nor a number, and "'s" is one token.
+    texts = ["'s".join(group) + "'s" for group in batched(characters, 100)]
+    ids = vocabulary.encode(pa.array(texts))
+    assert ids.to_lists().to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
+def test_broken_bytes_are_read_as_replacement_characters(vocabulary, library):
+    # Corrupted on purpose: a stray byte and a cut-off character, beside a very recent letter.
+    broken = b"a\xff's \xe6\x97" + "\u088f's".encode()
+    ids = vocabulary.encode(pa.array([b"skipped", broken]).slice(1))
+    assert ids.values.tolist() == library.encode_ordinary(broken.decode(errors="replace"))
+
+
 def test_another_vocabulary_and_small_steps_give_the_library_ids(monkeypatch):
     monkeypatch.setattr(byte_bpe, "PRE_TOKENS_PER_STEP", 7)
     vocabulary = Vocabulary.read(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
