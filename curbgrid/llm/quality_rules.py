@@ -87,11 +87,29 @@ def _measures() -> str:
 
 def _repeated_words(words: str) -> str:
     """Sorting puts equal runs of three words side by side; their places are then counted once each."""
-    runs = f"""sort_array(transform(sequence(0, size({words}) - 3), n -> struct(
-        concat_ws(' ', {words}[n], {words}[n + 1], {words}[n + 2]) AS run, n AS place)))"""
-    repeats = "filter(sequence(1, size(runs) - 1), n -> runs[n].run = runs[n - 1].run)"
-    places = ", ".join(f"runs[{run}].place + {word}" for run in ("n - 1", "n") for word in range(3))
-    return let("runs", runs, f"size(array_distinct(flatten(transform({repeats}, n -> array({places})))))")
+    runs = f"""sort_array(transform({_suspected_runs(words)}, n -> struct(
+        concat_ws(' ', {_run_at(words, "n")}) AS run, n AS place)))"""
+    repeats = "filter(runs, (r, n) -> r.run = get(runs, n - 1).run OR r.run = get(runs, n + 1).run)"
+    places = f"transform({repeats}.place, place -> array(place, place + 1, place + 2))"
+    return let("runs", runs, f"size(array_distinct(flatten({places})))")
+
+
+def _suspected_runs(words: str) -> str:
+    """The places of the runs that share 32 bits of hash with another; only these are sorted as text."""
+    key = f"shiftleft(xxhash64({_run_at(words, 'n')}), 32) | n"
+    keys = f"sort_array(transform(sequence(0, size({words}) - 3), n -> {key}))"
+    shared = " OR ".join(f"shiftright(key ^ get(keys, n {side} 1), 32) = 0" for side in "-+")
+    return let("keys", keys, f"transform(filter(keys, (key, n) -> {shared}), key -> int(key & {2**32 - 1}))")
+
+
+def _run_at(words: str, place: str) -> str:
+    return f"{words}[{place}], {words}[{place} + 1], {words}[{place} + 2]"
+
+
+def _single_spaced(line: str) -> str:
+    """Most lines are single-spaced already, which plain searches tell much faster than a pattern."""
+    is_uneven = " OR ".join(f"contains({line}, '{blank}')" for blank in ("  ", *"\t\v\f\r"))
+    return rf"trim(IF({is_uneven}, regexp_replace({line}, r'\s\s++|[^\S ]', ' '), {line}))"
 
 
 def _boilerplate(rows: DataFrame, limits: Limits) -> DataFrame:
@@ -100,8 +118,7 @@ def _boilerplate(rows: DataFrame, limits: Limits) -> DataFrame:
     Lines are compared in lower case, with any number as 0 and any white space as one blank, so that
     dates and counters don't hide a template.
     """
-    spaced = r"trim(regexp_replace(line, r'\s\s++|[^\S ]', ' '))"
-    normalised = f"lower(regexp_replace({spaced}, '[0-9]++', '0'))"
+    normalised = f"lower(regexp_replace({_single_spaced('line')}, '[0-9]++', '0'))"
     lines = checkpoint(
         numbered_lines(rows, *_HOSTED_DOCUMENT)
         .where(r"line RLIKE r'\S'")

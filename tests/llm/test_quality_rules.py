@@ -41,6 +41,17 @@ def test_measures_are_those_of_plain_counting(spark):
     assert in_order(result, *MEASURES, "base_failed") == [by_counting(text or "") for text in texts]
 
 
+def test_runs_that_share_only_a_hash_are_no_repeats(spark):
+    # Among 400,000 different runs, some twenty pairs agree in 32 bits of hash.
+    rows = frame(spark, [(0, "host", " ".join(map(str, range(400_000))))], SCHEMA)
+    assert in_order(apply_quality_rules(rows), "n_words", "n_repeat_words") == [(400_000, 0)]
+
+
+def test_any_white_space_counts_as_one_blank(spark):
+    rows = [(n, "host", f"all{blank}rights") for n, blank in enumerate([" ", "  ", *"\t\v\f\r", ""])]
+    assert in_order(apply_quality_rules(frame(spark, rows, SCHEMA)), "n_dropped") == [1] * 6 + [0]
+
+
 def test_a_line_goes_only_where_its_host_repeats_it(spark, either_join):
     body = [prose(n, 20) for n in range(9)]
     rows = [
