@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from curbgrid.functions.geojson import STRICT_JSON
 from curbgrid.sources import files
-from curbgrid.sources.feature_files import COLLECTION_SCHEMA, parse_collections
+from curbgrid.sources.feature_files import COLLECTION_SCHEMA, parse_collections, readable_files
 from curbgrid.sources.tables import TRIPS, ZONE_FILES
 from curbgrid.sources.warehouse import Warehouse
 
@@ -46,9 +46,8 @@ def load_zones(warehouse: Warehouse, downloads: DataFrame) -> DataFrame:
 
 
 def read_zone_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The readable collections in a folder of GeoJSON files, without registering a table."""
-    documents = spark.read.schema(COLLECTION_SCHEMA).options(**MULTI_LINE_JSON).json(folder)
-    return _only_readable(documents, folder)
+    """The readable collections in a folder of multi-line GeoJSON files, each read and parsed once."""
+    return parse_collections(_read_texts(spark, folder)).where("readable").drop("readable")
 
 
 def _only_readable(documents: DataFrame, folder: str) -> DataFrame:
@@ -56,7 +55,7 @@ def _only_readable(documents: DataFrame, folder: str) -> DataFrame:
 
     The JSON reader alone also accepts a list of objects, and ignores whatever follows the first.
     """
-    readable = parse_collections(_read_texts(documents.sparkSession, folder)).where("readable")
+    readable = readable_files(_read_texts(documents.sparkSession, folder))
     named = documents.selectExpr(f"{files.original_name()} AS file_name", "type", "features")
     return named.join(readable, "file_name", "left_semi")
 

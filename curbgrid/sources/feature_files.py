@@ -17,11 +17,20 @@ def parse_collections(documents: DataFrame) -> DataFrame:
 
     A body is readable if it is exactly one valid JSON object; otherwise the members are null.
     """
+    return _parse_objects(documents, COLLECTION_SCHEMA).select("file_name", "readable", "members.*")
+
+
+def readable_files(documents: DataFrame) -> DataFrame:
+    """The ``file_name`` of each readable body. Its features are skipped over, not built."""
+    return _parse_objects(documents, "type string").where("readable").select("file_name")
+
+
+def _parse_objects(documents: DataFrame, schema: str) -> DataFrame:
     # Spark's parser stops at the end of the first value. Here the body's own digest follows it in a
     # list, and is the second element only if the body is one complete value with nothing after it.
     digest = F.sha2("body", 256)
     wrapped = F.concat(F.lit('{"listed":['), "body", F.lit(',{"type":"'), digest, F.lit('"}]}'))
-    parsed = F.from_json(wrapped, f"listed array<struct<{COLLECTION_SCHEMA}>>", geojson.STRICT_JSON)
+    parsed = F.from_json(wrapped, f"listed array<struct<{schema}>>", geojson.STRICT_JSON)
     return documents.select(
         "file_name",
         F.when(F.col("body").rlike(r"\A\s*+\{"), digest).alias("digest"),
@@ -29,8 +38,7 @@ def parse_collections(documents: DataFrame) -> DataFrame:
     ).selectExpr(
         "file_name",
         "coalesce(get(parsed.listed, 1).type = digest, false) AS readable",
-        "IF(readable, get(parsed.listed, 0).type, NULL) AS type",
-        "IF(readable, get(parsed.listed, 0).features, NULL) AS features",
+        "IF(readable, get(parsed.listed, 0), NULL) AS members",
     )
 
 

@@ -12,7 +12,7 @@ from curbgrid import cli
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.plans import bronze, declared, exploration, gold, medallion, silver, tuned
 from curbgrid.queries import all_queries
-from curbgrid.sources.feature_files import parse_collections
+from curbgrid.sources.feature_files import parse_collections, readable_files
 from curbgrid.sources.files import safe_name
 from curbgrid.sources.tables import TRIPS, ZONE_FILES, ZONES
 from curbgrid.sources.warehouse import DATABASE_SETTING, ROOT_SETTING, Warehouse
@@ -212,8 +212,11 @@ def test_only_a_whole_json_object_is_readable(spark):
     tails = [',"crs":null', ",{}", "]", "]}", ',{"type":"x"}]}', ',"complete":true}', "x"]
     readable = {whole: True, f" {whole}\n": True, "{}": True, '{"type":"T","features":5}': True}
     expected = readable | {whole + tail: False for tail in tails}
+    # Corrupted on purpose, deep inside a feature.
+    expected |= {f'{{"features":[{{"a":[{value}]}}]}}': False for value in ("01", "NaN", "1,", r'"\q"')}
     bodies = frame(spark, [(body, body) for body in expected], ZONE_FILES.schema)
     assert dict(parse_collections(bodies).select("file_name", "readable").collect()) == expected
+    assert_same_rows(readable_files(bodies), [(body,) for body in readable])
 
 
 @pytest.mark.parametrize(("source", "level", "used"), [("csv", None, 16), ("json", 0, 0), ("orc", 21, 21)])
