@@ -1,6 +1,6 @@
 """What the streaming jobs share: running a stream to its end, and a table of running totals."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +52,11 @@ class RunningTotals:
             rows = rows.union(self._rows(earlier))
         self._batches.write(self._summed(rows), number)
 
-    def read(self) -> DataFrame:
-        """The totals after all finished batches."""
+    def read(self, choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The totals after all finished batches. ``choose_keys`` filters rows before they are shuffled."""
         folders = self._folders()
-        return self._summed(self._rows(folders)) if len(folders) > 1 else self._rows(folders)
+        rows = choose_keys(self._rows(folders))
+        return self._summed(rows) if len(folders) > 1 else rows
 
     def _folders(self) -> list[str]:
         finished = self._batches.finished()

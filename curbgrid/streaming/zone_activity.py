@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from curbgrid.functions import clock
 from curbgrid.layers.zone_map import ZoneMap
-from curbgrid.runtime import checkpoint_with_totals
+from curbgrid.operators.lookup import Lookup
+from curbgrid.runtime import checkpoint
 from curbgrid.sources.tables import TRIPS
 from curbgrid.sources.warehouse import Warehouse
 from curbgrid.streaming.sinks import RunningTotals, catch_up, resumable
@@ -19,6 +20,8 @@ BURSTS_JOB = "pickup_bursts"
 WINDOW_LENGTH = "60 minutes"
 WINDOW_STEP = "15 minutes"
 BURST_GAP_SECONDS = 600
+# Stored bursts are looked up by stretches of this many gaps: six hours by default.
+GAPS_PER_STRETCH = 36
 
 
 def _timed_pickups(trips: DataFrame, zones: ZoneMap, *columns: str) -> DataFrame:
@@ -81,24 +84,33 @@ class PickupBursts:
             return
         # The pickups of one period as long as the gap all belong to one burst. Summing them first
         # leaves a zone at most one row per period, however busy it is.
-        spells, found = checkpoint_with_totals(
+        spells = checkpoint(
             batch.groupBy("objectid", F.expr(clock.period("pickup_datetime", gap_seconds)).alias("period"))
             .agg(
                 F.min("pickup_datetime").alias("first_pickup"),
                 F.max("pickup_datetime").alias("last_pickup"),
                 F.count("*").alias("pickups"),
-            ),
-            first="coalesce(min(period), 0)",
-            last="coalesce(max(period), 0)",
-        )
-        touched = self.read().where(
-            f"""{clock.period("last_pickup", gap_seconds)} >= {found["first"] - 1}
-            AND {clock.period("first_pickup", gap_seconds)} <= {found["last"] + 1}"""
+            )
+            .drop("period")
         )
-        merged = join_spells(touched.unionByName(spells.drop("period")), gap_seconds)
+        touched = self._totals.read(partial(bursts_near, spells=spells, gap_seconds=gap_seconds))
+        merged = join_spells(touched.unionByName(spells), gap_seconds)
         self._totals.add(number, merged.union(touched.withColumn("pickups", -F.col("pickups"))))
 
 
+def bursts_near(bursts: DataFrame, spells: DataFrame, gap_seconds: int) -> DataFrame:
+    """The bursts in or beside a stretch of time in which their zone has one of the ``spells``.
+
+    A pickup that is years off thus brings in its own neighbours, and nothing in between.
+    """
+    first, last = (
+        clock.period(end, GAPS_PER_STRETCH * gap_seconds) for end in ("first_pickup", "last_pickup")
+    )
+    active = Lookup.of(spells.groupBy("objectid").agg(F.expr(f"collect_set({first}) AS stretches")))
+    is_near = f"exists(stretches, stretch -> stretch >= {first} - 1 AND stretch <= {last} + 1)"
+    return active.join(bursts, ["objectid"], is_near, "left_semi")
+
+
 def join_spells(spells: DataFrame, gap_seconds: int) -> DataFrame:
     """Merge each zone's ``first_pickup, last_pickup, pickups`` rows that no longer gap separates."""
     in_order = "PARTITION BY objectid ORDER BY first_pickup, last_pickup"

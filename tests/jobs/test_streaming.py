@@ -1,5 +1,6 @@
 """Streams end with the batch answer, however their input is cut up and wherever they are stopped."""
 
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from curbgrid.streaming import sinks
 from curbgrid.streaming.od_counts import OdCounts
 from curbgrid.streaming.sinks import RunningTotals, catch_up
 from curbgrid.streaming.tables import GoldStream, SilverStream
-from curbgrid.streaming.zone_activity import PickupBursts, ZoneWindows
+from curbgrid.streaming.zone_activity import PickupBursts, ZoneWindows, bursts_near
 from tests.comparing import assert_same_rows, by_sql
 from tests.frames import frame
 
@@ -71,6 +72,22 @@ def test_late_rows_update_zone_activity(spark, town, town_zones, tmp_path, run_w
     assert_same_rows(job.read(), by_sql(name, town))
 
 
+def test_a_far_off_pickup_reopens_only_its_own_neighbours(spark):
+    def spans(*rows: tuple):
+        timed = [(zone, *map(datetime.fromisoformat, ends), name) for zone, *ends, name in rows]
+        schema = "objectid bigint, first_pickup timestamp_ntz, last_pickup timestamp_ntz, name string"
+        return frame(spark, timed, schema)
+
+    arriving = spans((1, "1970-01-01", "1970-01-01", "far off"), (1, "2024-03-01", "2024-03-01", "new"))
+    stored = spans(
+        (1, "1970-01-01 00:10", "1970-01-01 00:10", "just after"),
+        (1, "2024-01-20", "2024-01-21", "in between"),
+        (1, "2024-02-01", "2024-02-29 23:50", "just before"),
+        (2, "2024-03-01", "2024-03-01", "elsewhere"),
+    )
+    assert_same_rows(bursts_near(stored, arriving, 600).select("name"), [("just after",), ("just before",)])
+
+
 def test_no_change_is_applied_twice(spark, town, town_trips, town_zones, tmp_path, run_with_a_stop):
     job = OdCounts(spark, str(tmp_path / "job"), town_zones)
     for stream in arrivals(spark, TRIP_CHANGES, town, tmp_path):
