@@ -19,6 +19,12 @@ def session_builder(app_name: str = "curbgrid") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Iterative jobs come back to the same generated classes, more of them than the 100 kept by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # A class loader per session would have each session, and so each stream, compile its own.
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        # Recording the Python line of every column expression costs several calls to the JVM each.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
