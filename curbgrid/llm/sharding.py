@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from curbgrid.llm.columns import restore, set_aside
 from curbgrid.runtime import checkpoint, checkpoint_with_totals
 
-# A group is numbered in this many parts, so that a mass of copies is shared among tasks.
 GROUP_PARTS = 512
 # Running totals are summed within this many stretches of the order per shuffle partition.
 STRETCHES_PER_PARTITION = 16
@@ -26,7 +25,7 @@ STRETCHES_PER_PARTITION = 16
 GROUPS_PER_CUT = 1024
 
 
-def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
+def assign_shards(documents: DataFrame, shards: int, group_parts: int = GROUP_PARTS) -> DataFrame:
     """Add ``size`` (the text's UTF-8 bytes plus 1), the ``shard`` from 0 and the ``slot`` within it.
 
     Slots are gapless from 0, and equal texts have neighbouring ones. The result depends only on texts
@@ -34,14 +33,17 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     A text or group larger than an even share sets the capacity, and with fewer groups than shards the
     last shards stay empty. Other columns are kept unless named like a result, and an empty table
     gives no rows.
+
+    A mass of copies is numbered by up to ``group_parts`` tasks. Raise that where one text fills
+    terabytes; it changes only the order of the slots within a group.
     """
-    if shards < 1:
-        raise ValueError("there must be at least one shard")
+    if shards < 1 or group_parts < 1:
+        raise ValueError("there must be at least one shard, and one part to a group")
     rows = set_aside(documents, "doc_id", "text").selectExpr(
         "*",
         "coalesce(octet_length(text), 0) + 1L AS size",
         "xxhash64(coalesce(text, '')) AS text_hash",
-        f"pmod(xxhash64(doc_id), {GROUP_PARTS}) AS part",
+        f"pmod(xxhash64(doc_id), {group_parts}) AS part",
     )
     parts, totals = checkpoint_with_totals(
         _laid_out(rows), size="coalesce(max(group_end), 0L)", groups="count_if(opens_group)"
@@ -61,9 +63,9 @@ def assign_shards(documents: DataFrame, shards: int) -> DataFrame:
     return restore(slotted, documents, "size", "shard", "slot")
 
 
-def write_shards(documents: DataFrame, shards: int, path: str) -> None:
+def write_shards(documents: DataFrame, shards: int, path: str, group_parts: int = GROUP_PARTS) -> None:
     """Write a new folder with one ``shard=N`` folder per shard, whose files follow the slots by name."""
-    assigned = checkpoint(assign_shards(documents, shards))
+    assigned = checkpoint(assign_shards(documents, shards, group_parts))
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 

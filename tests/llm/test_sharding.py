@@ -85,3 +85,9 @@ def test_the_shared_corpus_fills_eight_even_shards_without_python(spark, city):
     assert in_order(result, "text_crc32") == [zlib.crc32(text.encode()) for text in texts]
     loads = dict(result.groupBy("shard").sum("size").collect())
     assert sorted(loads) == list(range(8)) and max(loads.values()) < 1.1 * min(loads.values())
+
+
+def test_more_parts_only_reorder_the_copies_of_a_text(spark):
+    rows = documents(spark, ["copy"] * 40 + [str(n) * n for n in range(20)])
+    few, many = (in_order(assign_shards(rows, 3, parts), "text", "shard", "slot") for parts in (1, 100_000))
+    assert few != many and sorted(few) == sorted(many)
