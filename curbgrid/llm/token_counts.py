@@ -5,12 +5,13 @@ spliced at an *anchor*: a token that both have at the same place, clear of their
 
 - A SentencePiece BPE encoding is the one sequence in which every two neighbouring tokens would also
   stay apart on their own. Joining two encodings at a shared token makes no new neighbours, so any
-  shared token is an anchor.
+  shared token is an anchor. That doesn't hold for a unigram model, which therefore has none.
 - A ``tokenizers`` model encodes each pre-token by itself, and its splitter starts afresh after each
   one. There an anchor must begin a pre-token in both chunks.
 
 If some seam has no anchor, as in a long run of one character, the text is cut again with a wider
-overlap, at worst until it is a single chunk.
+overlap, at worst until it is a single chunk. Such texts are stored apart, so that further attempts
+don't read the corpus again.
 """
 
 from functools import cached_property, reduce
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from curbgrid.llm.batches import batch_function, share
 from curbgrid.llm.columns import restore, set_aside
 from curbgrid.operators.lookup import Lookup
+from curbgrid.runtime import checkpoint
 
 CHUNK_CHARS = 16_384
 OVERLAP_CHARS = 256
@@ -44,7 +46,7 @@ _SEAMS_TYPE = ", ".join(f"{name} {'bigint' if name == 'n_tokens' else 'array<big
 def count_tokens(
     documents: DataFrame, tokenizer: str | Path, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS
 ) -> DataFrame:
-    """Add ``n_tokens`` by a SentencePiece BPE ``.model`` or a ``tokenizers`` ``.json`` file.
+    """Add ``n_tokens`` by a SentencePiece ``.model`` or a ``tokenizers`` ``.json`` file.
 
     No begin, end or padding tokens are added, and nothing is truncated. ``chunk`` and ``overlap`` are in
     characters and never change a count. Null and empty texts have no tokens. Copies of a long text are
@@ -79,6 +81,14 @@ class _PieceModel:
     def library(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.serialised)
 
+    @cached_property
+    def is_unigram(self) -> bool:
+        """The library doesn't name a model's kind, but ranks alternative encodings for this one only."""
+        try:
+            return bool(self.library.nbest_encode_as_ids("a", nbest_size=2))
+        except RuntimeError:
+            return False
+
     def count(self, text: str) -> int:
         return len(self.library.encode(text))
 
@@ -86,7 +96,7 @@ class _PieceModel:
         """The ids, their spans, and which may be anchors: of a character's bytes only the last."""
         encoded = self.library.encode_as_offset_mapping(text)
         spans = _spans(encoded["offsets"])
-        return np.array(encoded["ids"], np.int64), spans, spans[:, 0] < spans[:, 1]
+        return np.array(encoded["ids"], np.int64), spans, (spans[:, 0] < spans[:, 1]) & (not self.is_unigram)
 
 
 class _PreTokenModel:
@@ -145,7 +155,8 @@ def _count_long_texts(texts: DataFrame, model: Broadcast, chunk: int, overlap: i
         attempts.append(latest)
         if not latest.totals["failed"]:
             break
-        pending = latest.where("spliced IS NULL").join(texts, ["digest"], how="left_semi")
+        failed = latest.where("spliced IS NULL").join(pending, ["digest"], how="left_semi")
+        pending = checkpoint(failed.dropDuplicates(["digest"]))
         overlap *= WIDENING
         chunk = max(chunk, 2 * overlap)
     counts = reduce(DataFrame.union, (attempt.rows for attempt in attempts)).where("spliced IS NOT NULL")

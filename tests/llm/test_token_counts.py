@@ -1,10 +1,12 @@
 """Counts from spliced chunks equal the libraries' counts of whole texts."""
 
 import random
+import struct
 
 import pytest
 import sentencepiece
 import tokenizers
+from pyspark.sql import functions as F
 
 from curbgrid.llm.queries import PIECE_MODEL_FILE, token_counts
 from curbgrid.llm.tables import DOCUMENTS, tokenizer_file
@@ -45,6 +47,41 @@ def test_a_huge_text_is_counted_without_broadcasts(spark, nothing_is_small):
     assert in_order(result, "n_tokens") == by_library(PIECE_MODEL_FILE, texts)
 
 
+def test_further_widenings_do_not_read_the_corpus_again(spark):
+    def reads_beside(run: int) -> int:
+        reads = spark.sparkContext.accumulator(0)
+
+        @F.udf("string")
+        def noted(text):
+            reads.add(int(text == "short"))
+            return text
+
+        texts = ["short", f"x{'a' * run} end"]
+        table = documents(spark, texts).withColumn("text", noted.asNondeterministic()("text"))
+        result = count_tokens(table, tokenizer_file("byte_bpe_50k.json"), chunk=211, overlap=120)
+        assert in_order(result, "n_tokens") == by_library("byte_bpe_50k.json", texts)
+        return reads.value
+
+    assert reads_beside(run=1_000) == reads_beside(run=10_000)
+
+
+def test_a_unigram_model_is_counted_exactly(spark, tmp_path):
+    # Made up for the test: the text is best read as "xa ba ... by", but both chunks prefer "ab ab ...".
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int = 1) -> bytes:
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    scores = dict.fromkeys(["▁", "x", "y", "xa", "by", "ab", "ba"], -1) | {"a": -100, "b": -100}
+    model = piece("<unk>", 0, kind=2) + b"".join(piece(*entry) for entry in scores.items())
+    (tmp_path / "unigram.model").write_bytes(model)
+    texts = [f"x{'ab' * 250}y", None]
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    result = count_tokens(documents(spark, texts), tmp_path / "unigram.model", chunk=211, overlap=120)
+    assert in_order(result, "n_tokens") == [len(library.encode(text or "")) for text in texts]
+
+
 def test_the_counts_of_the_shared_corpus(spark, city):
     texts = in_order(DOCUMENTS.read(spark, city), "text")
     counts = by_library(PIECE_MODEL_FILE, texts)
