@@ -1,14 +1,17 @@
 """Turn raw documents into training tokens: filter by language, deduplicate, decontaminate, encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but
-the last return the columns of the documents. ``run`` stores each stage's result as Parquet in the
-session's shared folder, so a lost executor never sends a stage back to the one before.
+the last return the columns of the documents. Each stage's result is stored as Parquet in a shared
+folder, so neither a lost executor nor a stopped run sends a stage back to the one before.
 
 Null and empty texts go in the first stage, and a repeated row in the third. Rows without an id pass
 through near-duplicate removal. Texts are processed whole at any length, further columns of any name are
 carried along, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,8 @@ from curbgrid.llm.language import LanguageModel, identify_languages
 from curbgrid.llm.line_dedup import dedup_lines
 from curbgrid.llm.near_duplicates import drop_near_duplicates
 from curbgrid.llm.tables import BENCHMARK, DOCUMENTS
-from curbgrid.runtime import scratch_folder
+from curbgrid.runtime import scratch_folder, session_builder
+from curbgrid.sources.versions import Versions
 
 MIN_LANGUAGE_SCORE = 0.05
 
@@ -76,10 +80,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The tokens of the documents that pass all stages."""
-    docs, folder = DOCUMENTS.read(spark, sf_dir), scratch_folder(spark)
+def store_stages(spark: SparkSession, sf_dir: str, root: str) -> dict[str, str]:
+    """Build under ``root`` the stages that are not finished there, and return the folder of each.
+
+    Results are filed by the state of the input files, so a run on other or changed input starts afresh.
+    """
+    docs, state, folders = DOCUMENTS.read(spark, sf_dir), _input_state(spark, sf_dir), {}
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        stored = Versions(spark, f"{root}/input-{state}/{name}")
+        if not stored.finished():
+            stored.write(stage(spark, docs, sf_dir))
+        folders[name] = stored.latest()
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tokens of the documents that pass all stages, built anew in the session's shared folder."""
+    *_, tokens = store_stages(spark, sf_dir, scratch_folder(spark)).values()
+    return spark.read.parquet(tokens)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage kept and where they lie."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder that holds the documents and the benchmark")
+    parser.add_argument("--root", required=True, help="shared folder that keeps the stages between runs")
+    options = parser.parse_args(arguments)
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    for name, folder in store_stages(spark, options.data_dir, options.root).items():
+        print(f"{name:16}{spark.read.parquet(folder).count():>14}  {folder}")
+
+
+def _input_state(spark: SparkSession, sf_dir: str) -> str:
+    """A hash of the input files' names, sizes and times; their content is not read."""
+    tables = [table.path(sf_dir) for table in (DOCUMENTS, BENCHMARK)]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline removes what it should and hands on the rest."""
 
+import pytest
+
 import corpus_pipeline
 from curbgrid.llm.tables import BENCHMARK, DOCUMENTS
 from tests.frames import frame
@@ -63,3 +65,28 @@ def test_without_any_label_only_texts_without_letters_go(spark):
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, stored(spark, tmp_path, [])).collect() == []
+
+
+def test_a_stopped_run_resumes_and_changed_input_starts_afresh(spark, tmp_path, monkeypatch, capsys):
+    folder, built = stored(spark, tmp_path, CLEAN), []
+
+    def first_half(spark, docs, sf_dir):
+        built.append(docs.count())
+        return docs.where("doc_id < 10")
+
+    def stopping(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id != 7, 'stopped') IS NULL")
+
+    def report(*stages) -> list[list[str]]:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("filter", "encode"), stages, strict=True)))
+        corpus_pipeline.main([folder, "--root", f"{folder}/stages"])
+        return [line.split()[:2] for line in capsys.readouterr().out.splitlines()]
+
+    with pytest.raises(Exception, match="stopped"):
+        report(first_half, stopping)
+    assert report(first_half, corpus_pipeline.encode_tokens) == [["filter", "10"], ["encode", "10"]]
+    assert built == [20]
+
+    frame(spark, CLEAN[:1], DOCUMENTS.schema).write.mode("append").parquet(DOCUMENTS.path(folder))
+    assert report(first_half, corpus_pipeline.encode_tokens) == [["filter", "11"], ["encode", "11"]]
+    assert built == [20, 21]
