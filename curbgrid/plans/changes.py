@@ -1,6 +1,8 @@
 """Keep a table derived from trips current as trips are inserted, corrected and deleted."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ GOLD_COLUMNS = (
 )
 # The most merges that a read has to resolve; then they are folded into a new snapshot.
 MERGES_PER_SNAPSHOT = 16
+# The ids of a merge are looked for in at most 2 ** ID_RANGE_BITS + 1 ranges.
+ID_RANGE_BITS = 6
 
 
 class MergedTable:
@@ -62,7 +66,8 @@ class MergedTable:
         if len(self._folders()) > MERGES_PER_SNAPSHOT:
             self.compact()
         latest = changes.groupBy("trip_id").agg(F.max_by(F.struct("*"), "change_id").alias("change"))
-        applied = self._stored().where("is_marker").selectExpr("trip_id AS id", "change_id AS applied")
+        earlier = _rows_of_trips(self._stored().where("is_marker"), changes)
+        applied = earlier.selectExpr("trip_id AS id", "change_id AS applied")
         outdated = F.expr("trip_id = id AND change_id <= applied")
         fresh = checkpoint(latest.select("change.*").join(applied, outdated, "left_anti"))
         markers = fresh.selectExpr("trip_id", "change_id", "true AS is_marker")
@@ -76,12 +81,7 @@ class MergedTable:
     def effect_of(self, number: int) -> tuple[DataFrame, DataFrame]:
         """The rows that a finished merge took out, and those it put in."""
         merged = self._spark.read.parquet(self._merges.finished()[number])
-        changed = Lookup.of(
-            merged.where("is_marker").select("trip_id"), low="min(trip_id)", high="max(trip_id)"
-        )
-        # Ids rise with arrival, so the range lets the scan skip files when changes are recent.
-        in_range = F.col("trip_id").between(changed.totals["low"], changed.totals["high"])
-        replaced = changed.join(self._current(number).where(in_range), ["trip_id"], how="left_semi")
+        replaced = _rows_of_trips(self._current(number), merged)
         return _without_markers(replaced), _without_markers(merged)
 
     def compact(self) -> None:
@@ -121,6 +121,20 @@ class MergedTable:
         return untouched.union(winners.join(merged, ["trip_id"], "change_id = winner", "left_semi"))
 
 
+def _rows_of_trips(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``stored`` rows of the changed trips.
+
+    Ids rise with arrival, so the scan can skip the files between the ranges in which there are changes:
+    a late correction among recent ones doesn't make it read all that came in between.
+    """
+    changed = Lookup.of(changes.select("trip_id").distinct(), low="min(trip_id)", high="max(trip_id)")
+    span = (changed.totals["high"] or 0) - (changed.totals["low"] or 0)
+    block = F.shiftright("trip_id", max(span.bit_length() - ID_RANGE_BITS, 0))
+    ranges = changed.rows.groupBy(block).agg(F.min("trip_id"), F.max("trip_id")).collect()
+    in_range = reduce(or_, (F.col("trip_id").between(low, high) for _, low, high in ranges), F.lit(False))
+    return changed.join(stored.where(in_range), ["trip_id"], how="left_semi")
+
+
 def _without_markers(stored: DataFrame) -> DataFrame:
     return stored.where("NOT is_marker").drop("is_marker")
 

@@ -55,6 +55,16 @@ def test_changes_may_come_in_any_order_and_again(spark, town, town_trips, town_z
     assert_same_rows(table.read(), expected)
 
 
+def test_a_late_correction_does_not_scan_the_trips_that_came_after_it(spark, tmp_path):
+    table = changes.MergedTable(spark, str(tmp_path), lambda trips: trips.select("trip_id", "change_id"))
+    table.create_if_absent(spark.range(10_000).toDF("trip_id"))
+    table.merge(changes_frame(spark, [change(n, "update", trip(n)) for n in (5, 9_990, 9_995)]))
+    removed, _ = table.effect_of(1)
+    assert_same_rows(removed, [(5, None), (9_990, None), (9_995, None)])
+    for low, high in ((5, 5), (9_990, 9_995)):
+        assert f"And(GreaterThanOrEqual(trip_id,{low}),LessThanOrEqual(trip_id,{high}))" in plan_of(removed)
+
+
 def test_a_stopped_merge_changes_nothing_and_a_delete_outlasts_older_changes(spark, tmp_path):
     def open_table(stop: bool) -> changes.MergedTable:
         check = F.assert_true(F.col("trip_id") > 99 * stop, "stopped").isNull()
