@@ -5,9 +5,11 @@ from its ``west`` wall (included) to its ``east`` wall (excluded). A wall is the
 (``<wall>_x``, ``<wall>_y``) that moves ``<wall>_slope`` degrees east per degree north. Walls keep
 the numbers of the edge they come from, so the grid has no influence on which side a point falls.
 
-None of these formulas loops, so joins on pieces stay within whole-stage code generation.
+Only the formulas on stacks loop, so joins on pieces stay within whole-stage code generation.
 """
 
+from itertools import product
+
 from curbgrid.functions.shapes import ROUNDING
 
 PIECE_TYPE = """struct<bottom: double, top: double,
@@ -28,19 +30,34 @@ def contains(piece: str, x: str, y: str) -> str:
     )
 
 
-def to_shape(piece: str) -> str:
-    """The piece as a shape of one counter-clockwise ring. Walls that meet give a single corner."""
+def is_stack(pieces: str) -> str:
+    """True if each of an array of pieces, sorted upward, stands on the one before it."""
+    widths = ", ".join(_gap(a, "east", b, "west", "_p.bottom") for a, b in product(("_p", "_q"), repeat=2))
+    upper, lower = (f"slice({pieces}, {start}, size({pieces}) - 1)" for start in (2, 1))
+    joints = f"zip_with({upper}, {lower}, (_p, _q) -> _p.bottom = _q.top AND least({widths}) > {ROUNDING}D)"
+    return f"(NOT array_contains({joints}, false))"
+
+
+def stack_to_shape(stack: str) -> str:
+    """A stack of pieces as a shape of one ring, up its east walls and down its west walls.
+
+    A wall that several pieces share is one side, and walls that meet give a single corner.
+    """
+    below, above = f"get({stack}, _n - 1)", f"get({stack}, _n + 1)"
 
-    def corner(wall: str, side: str) -> str:
-        return f"array({wall_at(piece, wall, f'{piece}.{side}')}, {piece}.{side})"
+    def corner(wall: str, side: str, neighbour: str, is_turn: str) -> str:
+        is_apart = f"{_gap('_p', 'east', '_p', 'west', f'_p.{side}')} > {ROUNDING}D"
+        needed = f"IF({neighbour} IS NULL, {is_apart if wall == 'east' else 'true'}, {is_turn})"
+        return f"IF({needed}, array(array({wall_at('_p', wall, f'_p.{side}')}, _p.{side})), array())"
 
-    def east_corner(side: str) -> str:
-        width = _gap(piece, "east", piece, "west", f"{piece}.{side}")
-        return f"IF({width} > {ROUNDING}D, array({corner('east', side)}), array())"
+    def upward(wall: str) -> str:
+        steps = f"abs({_gap('_p', wall, below, wall, '_p.bottom')}) > {ROUNDING}D"
+        ends = " OR ".join(f"_p.{wall}_{part} != {above}.{wall}_{part}" for part in ("x", "y", "slope"))
+        corners = f"concat({corner(wall, 'bottom', below, steps)}, {corner(wall, 'top', above, ends)})"
+        return f"flatten(transform({stack}, (_p, _n) -> {corners}))"
 
-    start, last = corner("west", "bottom"), corner("west", "top")
-    ring = f"concat(array({start}), {east_corner('bottom')}, {east_corner('top')}, array({last}, {start}))"
-    return f"array(array({ring}))"
+    start = f"array({wall_at(f'{stack}[0]', 'west', f'{stack}[0].bottom')}, {stack}[0].bottom)"
+    return f"array(array(concat(array({start}), {upward('east')}, reverse({upward('west')}))))"
 
 
 def _gap(piece: str, wall: str, other: str, other_wall: str, y: str) -> str:

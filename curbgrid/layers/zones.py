@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbgrid.functions import geojson, grid, pieces, shapes, wkb
 from curbgrid.layers.zone_map import ZoneMap
 from curbgrid.operators.hexagon_cover import hexagon_cover
-from curbgrid.operators.outlines import outline
+from curbgrid.operators.outlines import with_outlines
 from curbgrid.operators.overlay import overlapping_pairs
 from curbgrid.operators.tessellation import cover
 
@@ -30,14 +30,11 @@ def cut_into_chips(layer: DataFrame, level: int = grid.DEFAULT_LEVEL) -> DataFra
     """Each shape clipped to each grid cell: ``cell, is_core, chip_area`` and the chip as ``wkb``."""
     keys = [name for name in layer.columns if name != "shape"]
     area = f"aggregate(pieces, 0D, (total, piece) -> total + {pieces.area('piece')})"
-    # Core cells and other single pieces are their own outline, and need not be traced.
-    traced = outline("IF(size(pieces) = 1, array(), pieces)")
-    chip = F.when(F.size("pieces") == 1, F.expr(pieces.to_shape("pieces[0]"))).otherwise(traced)
-    return (
-        cover(layer, level)
-        .selectExpr("*", f"explode(filter(array({area}), a -> a > {MIN_CHIP_AREA}D)) AS chip_area")
-        .withColumn("chip", chip)
-        .select(*keys, "cell", "is_core", "chip_area", wkb.from_shape("chip").alias("wkb"))
+    cells = cover(layer, level).selectExpr(
+        "*", f"explode(filter(array({area}), a -> a > {MIN_CHIP_AREA}D)) AS chip_area"
+    )
+    return with_outlines(cells).select(
+        *keys, "cell", "is_core", "chip_area", wkb.from_shape("shape").alias("wkb")
     )
 
 

@@ -1,7 +1,8 @@
 """Join the pieces of one chip back into ordinary polygons, for export to other spatial tools.
 
-Spark does the cutting and gathers the few pieces of each chip. Following their sides around into
-rings is the one step that built-in functions can't express, so it runs as an Arrow function.
+Spark does the cutting and gathers the few pieces of each chip. Most chips are a single stack of pieces,
+whose ring is a formula. Following sides around bays, holes and islands is the one step that built-in
+functions can't express, so it runs as an Arrow function.
 """
 
 import math
@@ -11,9 +12,10 @@ from itertools import chain, islice, pairwise, product
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbgrid.functions.pieces import is_stack, stack_to_shape
 from curbgrid.functions.shapes import ROUNDING, SHAPE_TYPE
 
 _Position = tuple[float, float]
@@ -37,6 +39,16 @@ class _Piece(NamedTuple):
     east: _Wall
 
 
+def with_outlines(chips: DataFrame) -> DataFrame:
+    """Add the ``shape`` made up by each row's ``pieces``, and whether that ``is_traced`` in Python."""
+    traced = outline("IF(is_traced, pieces, NULL)")
+    return (
+        chips.withColumn("pieces", F.sort_array("pieces"))
+        .withColumn("is_traced", ~F.expr(is_stack("pieces")))
+        .withColumn("shape", F.when(F.col("is_traced"), traced).otherwise(F.expr(stack_to_shape("pieces"))))
+    )
+
+
 def outline(pieces: str) -> Column:
     """The shape made up by an array of pieces; outer rings run counter-clockwise."""
     return F.arrow_udf(_outlines, SHAPE_TYPE)(F.expr(pieces))

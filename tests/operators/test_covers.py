@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbgrid.functions import hexagons
 from curbgrid.operators.compact_cover import compact_cover
 from curbgrid.operators.hexagon_cover import hexagon_cover
-from curbgrid.operators.outlines import common_outline, outline
+from curbgrid.operators.outlines import common_outline, outline, with_outlines
 from curbgrid.operators.overlay import COMMON_AREA, CutLayer
 from curbgrid.operators.self_crossing import self_crossing
 from curbgrid.operators.tessellation import cover
@@ -44,8 +44,13 @@ def test_cover_lists_the_cells_that_share_area(layer, shares):
     assert_same_rows(cover(layer, LEVEL).select("id", "cell", "is_core"), expected)
 
 
-def test_chips_are_sound_polygons_around_the_common_ground(spark, layer, shares):
-    chips = cover(layer, LEVEL).select("id", "x", "y", outline("pieces").alias("shape")).collect()
+def all_traced(cells):
+    return cells.withColumn("shape", outline("pieces"))
+
+
+@pytest.mark.parametrize("outlined", [with_outlines, all_traced])
+def test_chips_are_sound_polygons_around_the_common_ground(spark, layer, shares, outlined):
+    chips = outlined(cover(layer, LEVEL)).select("id", "x", "y", "shape").collect()
     for number, x, y, chip in chips:
         area = pytest.approx(float(shares[number, x, y] * CELL_AREA), abs=1e-15)
         assert geometry.shoelace(chip) == area
@@ -54,6 +59,12 @@ def test_chips_are_sound_polygons_around_the_common_ground(spark, layer, shares)
     assert self_crossing(geometry.layer_of(spark, [chip.shape for chip in chips])).isEmpty()
 
 
+def test_no_chip_of_a_convex_shape_needs_python(spark):
+    kite = [[geometry.ring((0.0011, 0.0003), (0.0213, 0.0052), (0.0172, 0.0131), (-0.0031, 0.0077))]]
+    chips = with_outlines(cover(geometry.layer_of(spark, [kite]), LEVEL)).collect()
+    assert any(len(chip.pieces) > 1 for chip in chips) and not any(chip.is_traced for chip in chips)
+
+
 @pytest.mark.parametrize("coarsest", [LEVEL, LEVEL - 2, LEVEL - 5])
 def test_compact_cover_merges_full_cells_as_far_as_allowed(layer, shares, coarsest):
     expected = [(n, LEVEL, x, y, False) for (n, x, y), share in shares.items() if share < 1]
