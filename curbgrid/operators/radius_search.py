@@ -60,10 +60,11 @@ class RadiusSearch:
         asking = cubes.rows.withColumn("known", F.expr("0L"))
         pair_up = partial(self.nearby_cubes, others=cubes.where("weight > 0"), condition=condition)
         asked_by, answers = _PATCH, []
-        for depth in range(1, MAX_DEPTH + 2):
-            verdicts = self._judge(pair_up(asking), needed)
+        left = {name: f"sum(IF(known < {needed!r}D, {name}, 0))" for name in ("open_pairs", "comparisons")}
+        for depth in range(1, MAX_DEPTH + 1):
+            verdicts = Lookup.of(self._judge(pair_up(asking), needed), **left)
             enough = verdicts.where(f"known >= {needed!r}D").select(*_QUESTION)
-            answers.append(enough.join(members, _PATCH).select(*locations.columns, "other_group"))
+            answers.append(enough.join(members, _PATCH))
             if not verdicts.totals["open_pairs"]:
                 break
 
@@ -75,20 +76,22 @@ class RadiusSearch:
                 .where(f"other_group = open_group AND NOT {self._all_near}")
                 .select(*_QUESTION, "known", *_OTHER_PATCH)
             )
+            members = _involved(members, open_pairs)
             few_left = verdicts.totals["comparisons"] <= FEW_COMPARISONS * verdicts.totals["open_pairs"]
-            finer = "id" if few_left or depth == MAX_DEPTH else self._patch(depth)
-            members = _involved(members, open_pairs).withColumns(
-                {"parent": F.col("patch"), "patch": F.expr(finer)}
-            )
+            if few_left or depth == MAX_DEPTH:
+                answers.append(self._compare(Lookup.of(members), open_pairs.rows, needed))
+                break
+
+            members = members.withColumns({"parent": F.col("patch"), "patch": F.expr(self._patch(depth))})
             patches = _summarise(members)
             parents = open_pairs.rows.withColumnsRenamed({"patch": "parent", "other_patch": "other_parent"})
             asking = patches.join(spread(parents, "cube", "parent"), ["cube", "parent"])
             pair_up, asked_by = partial(self._nearby_patches, others=patches.where("weight > 0")), _QUESTION
-        return reduce(lambda some, more: some.union(more), answers)
+        return reduce(DataFrame.union, (rows.select(*locations.columns, "other_group") for rows in answers))
 
-    def _judge(self, pairs: DataFrame, needed: float) -> Lookup:
+    def _judge(self, pairs: DataFrame, needed: float) -> DataFrame:
         """The weight ``known`` to be within reach, for the questions that may still get a yes."""
-        verdicts = (
+        return (
             pairs.withColumn("is_open", F.expr(f"NOT {self._all_near}"))
             .groupBy(*_QUESTION)
             .agg(
@@ -99,8 +102,19 @@ class RadiusSearch:
             )
             .where(f"at_most >= {needed!r}D")
         )
-        left = {name: f"sum(IF(known < {needed!r}D, {name}, 0))" for name in ("open_pairs", "comparisons")}
-        return Lookup.of(verdicts, **left)
+
+    def _compare(self, members: Lookup, open_pairs: DataFrame, needed: float) -> DataFrame:
+        """Settle the open pairs location by location. Nothing can stay open, so no verdict is stored."""
+        own = members.select(*_PATCH, "id", "point")
+        others = members.where("weight > 0").select(*_PATCH, "point", "weight").prefixed("other_")
+        near = f"{sphere.chord('point', 'other_point')} <= {self._reach}"
+        return (
+            others.join(own.join(spread(open_pairs, *_PATCH), _PATCH), _OTHER_PATCH, near)
+            .groupBy("id", "other_group")
+            .agg(F.expr("max(known) + sum(other_weight) AS known"))
+            .where(f"known >= {needed!r}D")
+            .join(members.rows, "id")
+        )
 
     def _nearby_patches(self, patches: DataFrame, others: Lookup) -> DataFrame:
         """Join each patch to the parts of its ``other_parent`` that come within reach."""
