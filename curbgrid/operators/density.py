@@ -9,6 +9,8 @@ from curbgrid.operators.lookup import Lookup
 from curbgrid.operators.radius_search import RadiusSearch
 from curbgrid.runtime import checkpoint
 
+_LOCATION = ["longitude", "latitude"]
+
 
 def density_clusters(locations: DataFrame, metres: float, min_weight: float) -> DataFrame:
     """Add ``role`` and ``cluster`` to distinct, valid ``longitude, latitude, weight`` rows.
@@ -18,28 +20,29 @@ def density_clusters(locations: DataFrame, metres: float, min_weight: float) ->
     and joins the lowest such cluster; the rest is ``noise``. A cluster is named by its smallest core
     location, as ``struct<longitude, latitude>``.
 
-    Pairs of neighbours are never listed; see ``curbgrid.operators.radius_search``.
+    Pairs of neighbours are never listed; see ``curbgrid.operators.radius_search``. The locations are
+    read several times, so costly ones should be checkpointed.
     """
     search = RadiusSearch(metres)
-    placed = search.place(locations)
-    core = search.reaching(placed.withColumn("group", F.lit(0)), min_weight)
-    flagged = checkpoint(placed.join(core.selectExpr("id", "true AS is_core"), "id", "left"))
+    placed = search.place(locations.selectExpr(*_LOCATION, "weight", "0 AS group"))
+    core = search.reaching(placed, min_weight).selectExpr(*_LOCATION, "true AS is_core")
+    flagged = search.place(checkpoint(locations.join(core, _LOCATION, "left")))
 
     groups = _core_groups(search, flagged.where("is_core"))
     grouped = groups.select("cube", "group").join(flagged, ["cube"], how="left")
-    asked = grouped.selectExpr("id", "point", "cube", "group", "IF(is_core, 1L, 0L) AS weight")
-    contacts = checkpoint(search.reaching(asked, 1, "NOT group <=> other_group").drop("point"))
+    asked = grouped.selectExpr(*_LOCATION, "point", "cube", "group", "IF(is_core, 1L, 0L) AS weight")
+    contacts = checkpoint(search.reaching(asked, 1, "NOT group <=> other_group").drop("point", "cube"))
 
     names = _cluster_names(groups, contacts.where("weight > 0").select("group", "other_group"))
     touched = (
         names.select("group AS other_group", "cluster")
         .join(contacts.where("weight = 0"), ["other_group"])
-        .groupBy("id")
+        .groupBy(*_LOCATION)
         .agg(F.min("cluster").alias("touched"))
     )
     return (
         names.join(grouped, ["group"], how="left")
-        .join(touched, "id", "left")
+        .join(touched, _LOCATION, "left")
         .withColumn("cluster", F.least("cluster", "touched"))
         .selectExpr(
             *locations.columns,

@@ -4,9 +4,14 @@ Listing them would be quadratic wherever the data is dense. Locations are instea
 *cubes*, so small that all locations of one are neighbours, and the question is put to whole cubes,
 by their weights and bounding balls. Only the pairs of cubes that straddle the radius, and on which an
 answer still depends, are split into *patches* and asked again; and so on down to single locations.
-This is a dual-tree search (Gray and Moore, 2000) with one join per level of the tree.
+This is a dual-tree search (Gray and Moore, 2000).
+
+Its upper levels are joins. As soon as few enough locations bear on a question, they are sent to the
+question's *tile*, where a task walks through the remaining levels. So what is shuffled is a few
+copies of each location, not the pairs of small patches, whose number grows with the density.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -16,14 +21,20 @@ from pyspark.sql import functions as F
 from curbgrid.functions import sphere
 from curbgrid.operators.lookup import Lookup
 from curbgrid.operators.proximity import along_axes, around, bucket_of, with_buckets
-from curbgrid.runtime import spread, with_row_ids
+from curbgrid.operators.tile_search import settle_tile
+from curbgrid.runtime import spread
 
 CUBES_PER_BUCKET = 4
-# Each level splits a patch this many ways along every axis.
+# Each join splits a patch this many ways along every axis.
 SPLITS = 4
 MAX_DEPTH = 9
-# Below this many pairs of locations per pair of patches, comparing them all beats another level.
-FEW_COMPARISONS = 1000
+# A question on which more locations bear is split by another join, which bounds the size of a tile.
+MAX_LOCATIONS_PER_QUESTION = 250_000
+# A tile is this many patches wide, so that most locations are needed by only two or three tiles.
+PATCHES_PER_TILE = 8
+LOCATIONS_PER_TASK = 1_000_000
+# Below this many pairs of locations per pair of patches, comparing them all beats another level in a tile.
+FEW_COMPARISONS = 32
 
 _PATCH = ("cube", "patch")
 _OTHER_PATCH = ("other_cube", "other_patch")
@@ -37,9 +48,13 @@ class RadiusSearch:
     metres: float
 
     def place(self, locations: DataFrame) -> DataFrame:
-        """Add an ``id``, the ``point`` and the ``cube`` to valid ``longitude, latitude`` rows."""
+        """Add the ``point`` and the ``cube`` to valid ``longitude, latitude`` rows.
+
+        Both are cheaper to work out again than to store or shuffle.
+        """
         located = locations.withColumn("point", F.expr(sphere.vector("longitude", "latitude")))
-        return with_row_ids(located.withColumn("cube", F.expr(sphere.cube("point", self._side))), "id")
+        # A key that can't be null spares the filter that Spark would infer and evaluate twice.
+        return located.withColumn("cube", F.expr(f"coalesce({sphere.cube('point', self._side)}, -1L)"))
 
     def nearby_cubes(self, cubes: DataFrame, others: Lookup, condition: str = "true") -> DataFrame:
         """Join each cube to the ``other_`` cubes whose ``ball`` comes within reach of its own."""
@@ -54,37 +69,46 @@ class RadiusSearch:
 
         ``locations`` are placed, and have a ``weight`` and a ``group`` that is the same throughout a
         cube. Only the groups for which ``condition`` on ``group`` and ``other_group`` holds are asked.
+        The locations are read several times, so costly ones should be checkpointed before they are placed.
         """
         members = locations.selectExpr("*", "0L AS parent", "0L AS patch")
         cubes = _summarise(members, "group")
         asking = cubes.rows.withColumn("known", F.expr("0L"))
         pair_up = partial(self.nearby_cubes, others=cubes.where("weight > 0"), condition=condition)
         asked_by, answers = _PATCH, []
-        left = {name: f"sum(IF(known < {needed!r}D, {name}, 0))" for name in ("open_pairs", "comparisons")}
-        for depth in range(1, MAX_DEPTH + 1):
-            verdicts = Lookup.of(self._judge(pair_up(asking), needed), **left)
+        is_open = f"known < {needed!r}D"
+        for depth in range(MAX_DEPTH):
+            fits = f"(involved <= {MAX_LOCATIONS_PER_QUESTION})" if depth + 1 < MAX_DEPTH else "true"
+            verdicts = Lookup.of(
+                self._judge(pair_up(asking), needed),
+                fitting=f"count_if({is_open} AND {fits})",
+                crowded=f"count_if({is_open} AND NOT {fits})",
+            )
             enough = verdicts.where(f"known >= {needed!r}D").select(*_QUESTION)
             answers.append(enough.join(members, _PATCH))
-            if not verdicts.totals["open_pairs"]:
+            if not any(verdicts.totals.values()):
                 break
 
-            undecided = verdicts.where(f"known < {needed!r}D").select(
-                *asked_by, "known", "other_group AS open_group"
+            undecided = verdicts.where(is_open).select(
+                *asked_by, "known", "other_group AS open_group", f"{fits} AS fits"
             )
+            tile = bucket_of(along_axes("ball", PATCHES_PER_TILE * self._side / SPLITS**depth))
             open_pairs = Lookup.of(
-                pair_up(undecided.join(asking.drop("known"), asked_by))
+                pair_up(undecided.join(asking.drop("known"), asked_by).withColumn("tile", F.expr(tile)))
                 .where(f"other_group = open_group AND NOT {self._all_near}")
-                .select(*_QUESTION, "known", *_OTHER_PATCH)
+                .select(*_QUESTION, "known", *_OTHER_PATCH, "members", "other_members", "fits", "tile")
             )
-            members = _involved(members, open_pairs)
-            few_left = verdicts.totals["comparisons"] <= FEW_COMPARISONS * verdicts.totals["open_pairs"]
-            if few_left or depth == MAX_DEPTH:
-                answers.append(self._compare(Lookup.of(members), open_pairs.rows, needed))
+            if verdicts.totals["fitting"]:
+                answers.append(self._settle_in_tiles(members, open_pairs.rows.where("fits"), depth, needed))
+            if not verdicts.totals["crowded"]:
                 break
 
-            members = members.withColumns({"parent": F.col("patch"), "patch": F.expr(self._patch(depth))})
+            crowded = open_pairs.where("NOT fits").select(*_QUESTION, "known", *_OTHER_PATCH)
+            members = _involved(members, crowded).withColumns(
+                {"parent": F.col("patch"), "patch": F.expr(self._patch(depth + 1))}
+            )
             patches = _summarise(members)
-            parents = open_pairs.rows.withColumnsRenamed({"patch": "parent", "other_patch": "other_parent"})
+            parents = crowded.rows.withColumnsRenamed({"patch": "parent", "other_patch": "other_parent"})
             asking = patches.join(spread(parents, "cube", "parent"), ["cube", "parent"])
             pair_up, asked_by = partial(self._nearby_patches, others=patches.where("weight > 0")), _QUESTION
         return reduce(DataFrame.union, (rows.select(*locations.columns, "other_group") for rows in answers))
@@ -97,23 +121,37 @@ class RadiusSearch:
             .agg(
                 F.expr("max(known) + sum(other_weight) AS at_most"),
                 F.expr("max(known) + sum(IF(is_open, 0L, other_weight)) AS known"),
-                F.expr("count_if(is_open) AS open_pairs"),
-                F.expr("sum(IF(is_open, double(members) * other_members, 0D)) AS comparisons"),
+                F.expr("max(members) + sum(IF(is_open, other_members, 0L)) AS involved"),
             )
             .where(f"at_most >= {needed!r}D")
         )
 
-    def _compare(self, members: Lookup, open_pairs: DataFrame, needed: float) -> DataFrame:
-        """Settle the open pairs location by location. Nothing can stay open, so no verdict is stored."""
-        own = members.select(*_PATCH, "id", "point")
-        others = members.where("weight > 0").select(*_PATCH, "point", "weight").prefixed("other_")
-        near = f"{sphere.chord('point', 'other_point')} <= {self._reach}"
-        return (
-            others.join(own.join(spread(open_pairs, *_PATCH), _PATCH), _OTHER_PATCH, near)
-            .groupBy("id", "other_group")
-            .agg(F.expr("max(known) + sum(other_weight) AS known"))
-            .where(f"known >= {needed!r}D")
-            .join(members.rows, "id")
+    def _settle_in_tiles(self, members: DataFrame, pairs: DataFrame, depth: int, needed: float) -> DataFrame:
+        """Answer the questions of these open pairs from one copy per tile of the locations they involve."""
+        sides = "stack(2, cube, patch, members, other_cube, other_patch, other_members)"
+        wanted = Lookup.of(
+            pairs.selectExpr("tile AS _tile", f"{sides} AS (cube, patch, members)").distinct(),
+            copies="sum(members)",
+        )
+        tasks = math.ceil(wanted.totals["copies"] / LOCATIONS_PER_TASK)
+        kept = members.drop("point", "parent", *_PATCH)
+        copies = wanted.select("_tile", *_PATCH).join(members, _PATCH).select("_tile", *kept.columns)
+        held = self.place(spread(copies, "_tile", at_least=tasks)).selectExpr(
+            *copies.columns,
+            "cube",
+            f"{self._patch(depth)} AS patch",
+            *(f"point.{axis} AS _{axis}" for axis in sphere.AXES),
+        )
+        asked = spread(pairs.select("tile", *_QUESTION, "known", *_OTHER_PATCH), "tile", at_least=tasks)
+        limits = (self._side / SPLITS**depth, sphere.chord_for(self.metres), needed, FEW_COMPARISONS)
+        columns = [*kept.dtypes, *pairs.select("other_group").dtypes]
+        return self.place(
+            asked.groupBy("tile")
+            .cogroup(held.groupBy("_tile"))
+            .applyInArrow(
+                lambda open_pairs, locations: settle_tile(open_pairs, locations, *limits),
+                ", ".join(f"`{name}` {kind}" for name, kind in columns),
+            )
         )
 
     def _nearby_patches(self, patches: DataFrame, others: Lookup) -> DataFrame:
@@ -121,6 +159,8 @@ class RadiusSearch:
         return others.prefixed("other_").join(patches, ["other_cube", "other_parent"], self._some_near)
 
     def _patch(self, depth: int) -> str:
+        if depth == 0:
+            return "0L"
         within_cube = (f"pmod(point.{axis} / {self._side!r}D, 1D)" for axis in sphere.AXES)
         return sphere.cube_id(*(f"floor({share} * {SPLITS**depth}D)" for share in within_cube))
 

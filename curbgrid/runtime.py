@@ -76,17 +76,18 @@ def with_row_ids(frame: DataFrame, name: str) -> DataFrame:
     return checkpoint(frame.select(F.monotonically_increasing_id().alias(name), "*"))
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
+def spread(frame: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Partition by ``keys`` ahead of work that costs far more than the rows' size suggests.
 
     The count is explicit because adaptive execution would merge such partitions by their bytes.
+    Callers that have measured the work ask for ``at_least`` as many as keep each task small.
     """
     spark = frame.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A cluster may yet grow to fit the setting, but a single machine gains nothing from more.
     if _is_local(spark):
         partitions = min(partitions, 4 * spark.sparkContext.defaultParallelism)
-    return frame.repartition(partitions, *keys)
+    return frame.repartition(max(partitions, at_least), *keys)
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -13,6 +13,7 @@ from curbgrid.operators.k_means import k_means
 from curbgrid.operators.proximity import join_within, with_nearest_site
 from tests.brute_force import dbscan
 from tests.comparing import assert_same_rows
+from tests.disk import bytes_written
 from tests.frames import frame
 from tests.geometry import metres
 
@@ -77,6 +78,34 @@ def test_radius_search_is_exact_through_several_levels(spark, monkeypatch, eithe
     assert_same_rows(search.reaching(placed, 350).select("longitude", "latitude", "weight"), expected)
 
 
+def test_radius_search_writes_only_a_few_copies_of_dense_locations(spark):
+    draw = random.Random(6)
+    rows = [(draw.uniform(-73.752, -73.748), draw.uniform(40.748, 40.751), 1) for _ in range(40_000)]
+    search = radius_search.RadiusSearch(50)
+    placed = search.place(frame(spark, rows, LOCATIONS)).withColumn("group", F.lit(0))
+    found = []
+    # About as much as lies around a typical location, so that few are decided at a coarse level.
+    needed = 2800
+    written = bytes_written(spark, lambda: found.extend(search.reaching(placed, needed).collect()))
+    assert written < 150 * len(rows)
+
+    reached = {(row.longitude, row.latitude) for row in found}
+    assert 5000 < len(reached) == len(found) < 35_000
+    for a in rows[:40]:
+        assert (a[:2] in reached) == (sum(metres(a[:2], b[:2]) <= 50 for b in rows) >= needed)
+
+
+def test_density_clusters_where_crowds_are_split_before_tiling(spark, monkeypatch):
+    monkeypatch.setattr(radius_search, "MAX_LOCATIONS_PER_QUESTION", 150)
+    draw = random.Random(7)
+    weights = Counter(scattered(draw, 300, 0.003) + scattered(draw, 1500, 0.0003))
+    rows = [(*spot, weight) for spot, weight in weights.items()]
+    found = density_clusters(frame(spark, rows, LOCATIONS), 50, 250)
+    labels = {(r.longitude, r.latitude): (r.role, r.cluster and tuple(r.cluster)) for r in found.collect()}
+    assert labels == dbscan(weights, 50, 250)
+    assert {role for role, _ in labels.values()} == {"core", "border", "noise"}
+
+
 @pytest.mark.parametrize("min_weight", [5, 400])
 def test_density_clusters(spark, min_weight):
     draw = random.Random(3)
