@@ -113,12 +113,13 @@ def detours(trips: DataFrame, zones: ZoneMap) -> DataFrame:
 def line_crossings(trips: DataFrame, zones: ZoneMap) -> DataFrame:
     """Per zone, the straight trip lines that pass over it, and those with neither end in it."""
     points = [*PICKUP.point, *DROPOFF.point]
-    # Equal lines are walked once. Grouping also partitions by line, which the join then keeps.
-    lines = trips.where(f"{PICKUP.is_valid} AND {DROPOFF.is_valid}").groupBy(*points).count()
-    segments = lines.withColumns(dict(zip(ENDS, map(F.col, points), strict=True)))
+    ends = dict(zip(ENDS, map(F.col, points), strict=True))
+    valid = trips.where(f"{PICKUP.is_valid} AND {DROPOFF.is_valid}")
+    # Equal lines are walked once.
+    lines = valid.groupBy(*points).count()
     crossings = (
         zones.index()
-        .join_segments(segments)
+        .join_segments(lines.withColumns(ends), counted=valid.withColumns(ends))
         .groupBy("objectid")
         .agg(
             F.sum("count").alias("crossing_trips"),

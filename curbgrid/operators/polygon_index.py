@@ -1,5 +1,6 @@
 """The indexed spatial join: match points and lines to polygons by an equi-join on grid cells."""
 
+import math
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from curbgrid.functions import grid, pieces
 from curbgrid.operators.lookup import Lookup
-from curbgrid.operators.segments import ENDS, WORLD, Box, walk_grid
+from curbgrid.operators.segments import ENDS, WORLD, Box, cells_walked, walk_grid
 from curbgrid.operators.tessellation import fitted_level, tessellate
+from curbgrid.runtime import spread
 
 # A cell with more pieces is split into strips of latitude for the points that fall in it.
 CROWDED_PIECES = 128
@@ -19,6 +21,8 @@ STRIPS_PER_CELL = 512
 MAX_STRIPS_PER_PIECE = 16
 # The most crowded cells are named in the join's key; points in any others just meet more pieces.
 MAX_CROWDED_CELLS = 10_000
+# A task holds all matches of its segments at once, so it gets only as many as pass this many cells.
+CELLS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -138,16 +142,22 @@ class PolygonIndex:
             )
         return points
 
-    def join_segments(self, segments: DataFrame) -> DataFrame:
+    def join_segments(self, segments: DataFrame, counted: DataFrame | None = None) -> DataFrame:
         """One row per straight segment and shape that it has a point in.
 
         ``segments`` has finite ends ``x1, y1, x2, y2``, which are dropped; its other columns must
         identify a row. ``holds_end`` tells whether the shape contains one of the ends.
+
+        The segments' length is measured first, and decides how many tasks share them. Where they are
+        costly, pass as ``counted`` the cheaper segments they came from.
         """
         keys = [name for name in segments.columns if name not in ENDS]
         attributes = [name for name in self.table.rows.columns if name not in ("_cell", "_piece")]
         levels = f"explode(array({', '.join(map(str, self.levels))})) AS level"
-        steps = walk_grid(segments.selectExpr("*", levels), self.extent).selectExpr(
+        cells = " + ".join(cells_walked(level, self.extent) for level in self.levels)
+        (walked,) = (counted or segments).selectExpr(f"coalesce(sum({cells}), 0D)").first()
+        shared_out = spread(segments, *keys, at_least=math.ceil(walked / CELLS_PER_TASK))
+        steps = walk_grid(shared_out.selectExpr("*", levels), self.extent).selectExpr(
             *keys, *ENDS, "slope", f"{grid.cell_id('x', 'y', 'level')} AS _cell"
         )
         end_inside = " OR ".join(pieces.contains("_piece", *end) for end in (ENDS[:2], ENDS[2:]))

@@ -24,6 +24,15 @@ WORLD = Box(-180.0, -90.0, 180.0, 90.0)
 PLANE = Box(-sys.float_info.max, -sys.float_info.max, sys.float_info.max, sys.float_info.max)
 
 
+def cells_walked(level: int, window: Box) -> str:
+    """SQL for about how many rows ``walk_grid`` makes of a segment."""
+    west, south, east, north = (f"{side!r}D" for side in window)
+    across = f"abs({clamp('x2', west, east)} - {clamp('x1', west, east)})"
+    along = f"abs({clamp('y2', south, north)} - {clamp('y1', south, north)})"
+    return f"""(1D + least({across}, {2 * grid.X_REACH}D) / {grid.cell_width(level)}
+        + least({along}, {2 * grid.Y_REACH}D) / {grid.cell_height(level)})"""
+
+
 def walk_grid(segments: DataFrame, window: Box = PLANE) -> DataFrame:
     """List the cells through which each segment passes.
 

@@ -116,6 +116,18 @@ def test_segments_meet_the_shapes_they_pass_over(spark, points, either_join):
     assert_same_rows(PolygonIndex.build(geometry.layer_of(spark, simple)).join_segments(segments), expected)
 
 
+def test_more_segments_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("curbgrid.operators.polygon_index.CELLS_PER_TASK", 1000, raising=False)
+    square = [[ring((10.0, 10.0), (10.1, 10.0), (10.1, 10.1), (10.0, 10.1))]]
+    index = PolygonIndex.build(geometry.layer_of(spark, [square]))
+    for count in (500, 5000):
+        rows = [(line, 9.9, 10.01, 10.2, 10.01 + 0.08 * line / count) for line in range(count)]
+        segments = frame(spark, rows, "line bigint, x1 double, y1 double, x2 double, y2 double")
+        found = index.join_segments(segments).selectExpr("line", "spark_partition_id() AS task").toPandas()
+        assert sorted(found.line) == list(range(count))
+        assert found.task.value_counts().max() < 150
+
+
 def test_slanted_shapes_far_beyond_the_world_hold_their_points(spark):
     draw = random.Random(9)
     places = [(draw.uniform(-2e3, 2e3), draw.uniform(-1e3, 1e3)) for _ in range(2018)]
