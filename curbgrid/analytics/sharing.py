@@ -1,33 +1,48 @@
 """Which trips could have shared a cab with another one, close in time and at both ends.
 
-Only the existence of a partner matters, so pairs of trips are not listed. Trips are grouped into
+Only the existence of a partner matters, so pairs of trips are not listed. Trips are shuffled once, into
+*blocks* of time with a margin on either side, and a task looks for each trip's first partner there.
+
+A block that is too crowded for one task is settled by joins instead. Its trips are grouped into
 *cells* so small that any two trips in one are partners. A cell with two different trips is settled
 by that alone, however many it holds, which disposes of every crowd. The lonely cells are compared
 with the bounding balls of the limited number of cells around them, and single trips only where a
 ball straddles a limit.
 """
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbgrid.functions import clock, sphere
 from curbgrid.operators.lookup import Lookup
+from curbgrid.operators.partners import have_partner
 from curbgrid.operators.proximity import along_axes, around, bucket_of, with_buckets
-from curbgrid.runtime import checkpoint_with_totals
+from curbgrid.runtime import checkpoint, checkpoint_with_totals, spread
 from curbgrid.sources.tables import TRIPS
 from curbgrid.trips import DROPOFF, PICKUP
 
 PARTNER_SECONDS = 300
 PARTNER_METRES = 200.0
+# A slot lasts as long as partners may be apart, so a block's margins are one slot each.
+SLOTS_PER_BLOCK = 12
+TRIPS_PER_TASK = 1_000_000
+# A block with more trips, or whose trips take more comparisons on average, counts as crowded.
+MAX_BLOCK_TRIPS = 1_000_000
+MAX_COMPARISONS_PER_TRIP = 1000
 # Buckets hold this many cells along each axis: few enough to search, and a search reaches only few.
 CELLS_PER_BUCKET = 16
 SLOTS_PER_BUCKET = 8
 
-_CELL = ("pickup_date", "slot", "start_cube", "end_cube")
+_CELL = ("block", "pickup_date", "slot", "start_cube", "end_cube")
 _OTHER_CELL = tuple(f"other_{name}" for name in _CELL)
 _BALLS = ("starts", "ends")
+# Trips in the margins of a block serve as partners only; they are counted in their own block.
+_IS_OWN = f"(slot DIV {SLOTS_PER_BLOCK} = block)"
 
 
 def count_shareable(
@@ -39,10 +54,59 @@ def count_shareable(
     ``metres`` of the trip's own ends.
     """
     limits = _Limits(seconds, metres)
-    rows = limits.place_in_cells(trips)
+    dealt = limits.deal_to_blocks(trips)
+    sizes = Lookup.of(dealt.groupBy("block").count(), trips="coalesce(sum(count), 0L)")
+    oversized = sizes.where(f"count > {MAX_BLOCK_TRIPS}").select("block")
+    tasks = math.ceil(sizes.totals["trips"] / TRIPS_PER_TASK)
+    fitting = spread(oversized.join(dealt, ["block"], how="left_anti"), "block", at_least=tasks)
+    tried = checkpoint(_count_in_blocks(limits.place_in_cells(fitting), limits))
+    counts = tried.where("shareable IS NOT NULL").drop("block")
+    given_up = tried.where("shareable IS NULL").select("block")
+    crowded = Lookup.of(oversized.rows.union(given_up), blocks="count(*)")
+    if crowded.totals["blocks"]:
+        rows = limits.place_in_cells(crowded.join(dealt, ["block"], how="left_semi"))
+        counts = counts.union(_count_by_cells(rows, limits))
+    return counts.groupBy("pickup_date").agg(
+        F.sum("trips").alias("trips"), F.sum("shareable").alias("shareable")
+    )
+
+
+def _count_in_blocks(rows: DataFrame, limits: "_Limits") -> DataFrame:
+    """``trips`` and ``shareable`` per block and date; the latter is null where a block proves crowded."""
+    search = (limits.seconds * 10**6, sphere.chord_for(limits.metres), MAX_COMPARISONS_PER_TRIP)
+    axes = {f"{end}_{axis}": f"{end}.{axis}" for end in ("origin", "destination") for axis in sphere.AXES}
+
+    def count(block: pa.Table) -> pa.Table:
+        has_id = block["trip_id"].is_valid()
+        known = block.filter(has_id)
+        ends = np.stack([known[name].to_numpy() for name in axes]).reshape(2, 3, len(known))
+        found = have_partner(known["trip_id"].to_numpy(), known["time"].to_numpy(), ends, *search)
+        shareable = pa.nulls(len(block), pa.int64())
+        if found is not None:
+            flags = np.zeros(len(block), np.int64)
+            flags[has_id.to_numpy()] = found
+            shareable = pa.array(flags)
+        keys = ["block", "pickup_date"]
+        own = block.select(keys).append_column("shareable", shareable).filter(block["is_own"])
+        counts = own.group_by(keys, use_threads=False).aggregate([([], "count_all"), ("shareable", "sum")])
+        return counts.select([*keys, "count_all", "shareable_sum"]).rename_columns(
+            [*keys, "trips", "shareable"]
+        )
+
+    coordinates = (f"{value} AS {name}" for name, value in axes.items())
+    return (
+        rows.selectExpr("block", "pickup_date", "trip_id", "time", f"{_IS_OWN} AS is_own", *coordinates)
+        .groupBy("block")
+        .applyInArrow(count, "block bigint, pickup_date date, trips bigint, shareable bigint")
+    )
+
+
+def _count_by_cells(rows: DataFrame, limits: "_Limits") -> DataFrame:
+    """Rows of ``pickup_date, trips, shareable`` that add up to the counts of blocks of any size."""
     cells = Lookup.of(_summarise(rows, *_CELL))
+    own = cells.rows.where(_IS_OWN)
     others = cells.prefixed("other_").select("*", f"{limits.bucket_of_other} AS _bucket")
-    lonely = limits.with_buckets_around(cells.rows.where("low_id = high_id"))
+    lonely = limits.with_buckets_around(own.where("low_id = high_id"))
     verdicts, found = checkpoint_with_totals(
         others.join(lonely, ["_bucket"], limits.may_hold_partner)
         .groupBy(*_CELL, "trips")
@@ -55,12 +119,8 @@ def count_shareable(
         around_doubtful = Lookup.of(limits.with_buckets_around(doubtful))
         doubts = around_doubtful.join(others.rows, ["_bucket"], limits.may_hold_partner)
         partnered = partnered.union(_compare_trips(rows, doubts, limits))
-    return (
-        cells.rows.selectExpr("pickup_date", "trips", "IF(low_id < high_id, trips, 0L) AS shareable")
-        .union(partnered.selectExpr("pickup_date", "0L", "trips"))
-        .groupBy("pickup_date")
-        .agg(F.sum("trips").alias("trips"), F.sum("shareable").alias("shareable"))
-    )
+    settled = own.selectExpr("pickup_date", "trips", "IF(low_id < high_id, trips, 0L) AS shareable")
+    return settled.union(partnered.selectExpr("pickup_date", "0L", "trips"))
 
 
 @dataclass(frozen=True)
@@ -70,10 +130,19 @@ class _Limits:
     seconds: int
     metres: float
 
-    def place_in_cells(self, trips: DataFrame) -> DataFrame:
+    def deal_to_blocks(self, trips: DataFrame) -> DataFrame:
+        """Each usable trip once for its own ``block``, and again if it lies in the margin of another."""
         usable = trips.where(f"{PICKUP.is_valid} AND {DROPOFF.is_valid} AND pickup_datetime IS NOT NULL")
-        side = sphere.cube_side_within(self.metres)
+        slot = clock.period("pickup_datetime", self.seconds)
+        blocks = f"sequence(({slot} - 1) DIV {SLOTS_PER_BLOCK}, ({slot} + 1) DIV {SLOTS_PER_BLOCK})"
         return usable.selectExpr(
+            "trip_id", "pickup_datetime", *PICKUP.point, *DROPOFF.point, f"explode({blocks}) AS block"
+        )
+
+    def place_in_cells(self, dealt: DataFrame) -> DataFrame:
+        side = sphere.cube_side_within(self.metres)
+        return dealt.selectExpr(
+            "block",
             "trip_id",
             f"{clock.microseconds('pickup_datetime')} AS time",
             f"{sphere.vector(*PICKUP.point)} AS origin",
